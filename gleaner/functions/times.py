@@ -42,7 +42,7 @@ def parse_rfc3339(text: Column) -> Column:
 
 def utc_text(ts: Column, pattern: str) -> Column:
     """Format an instant in UTC whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), pattern)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), pattern)
 
 
 def floor_to_seconds(ts: Column, seconds: int) -> Column:
