@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,22 +54,25 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v{committed[-1]:08d}")
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], earliest: bool = False) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],
+                   earliest: bool = False) -> DataFrame:
     """One row per ``key``: the row with the largest (or, with ``earliest``, the
     smallest) ``order`` tuple. A partial aggregate, so a hot key is reduced
     map-side before the shuffle."""
     cols = df.columns
     pick = F.min_by if earliest else F.max_by
     best = df.groupBy(*key).agg(pick(F.struct(*[F.col(f"`{c}`") for c in cols]),
-                                     F.struct(*[F.col(o) for o in order])).alias("_best"))
+                                     F.struct(*[o if isinstance(o, Column) else F.col(o) for o in order])
+                                     ).alias("_best"))
     return best.select(*[F.col("_best").getField(c).alias(c) for c in cols])
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str],
-                 order: Sequence[str], earliest: bool = False) -> DataFrame:
+                 order: Sequence[str | Column], earliest: bool = False) -> DataFrame:
     """Merge ``updates`` into the versioned table at ``path`` and return the new
     version. ``order`` columns decide which row of a key wins (largest, or
-    smallest with ``earliest``); they must make the order total up to equal rows."""
+    smallest with ``earliest``); they may be expressions over the table's
+    columns and must make the order total up to equal rows."""
     current = read_current(spark, path, updates.schema)
     merged = latest_per_key(current.unionByName(updates), key, order, earliest)
     _, every = list_versions(spark, path)
