@@ -83,7 +83,7 @@ def enrich_by_key(left: DataFrame, right: DataFrame, key: str, fields: Sequence[
 
 def json_value(c: Column) -> Column:
     """JSON text of any value (``null`` for null), via a one-element array."""
-    arr = F.to_json(F.array(c))
+    arr = F.to_json(F.array(c), {"ignoreNullFields": "false"})
     return F.regexp_extract(arr, r"(?s)^\[(.*)\]$", 1)
 
 
