@@ -239,3 +239,25 @@ SELECT country, continent, year, pop,
        CASE WHEN isnan(gdpPercap) THEN NULL ELSE gdpPercap END AS gdpPercap
 FROM indicators
 """
+
+
+# Spark setting that names the bucket (any file-system URI) holding published CSV objects.
+BUCKET_CONF = "spark.gleaner.bucketUri"
+# Strings that mean "missing" in a published CSV object.
+OBJECT_CSV_MISSING = ("", "NA")
+
+
+def publish_bucket_csv(spark: SparkSession, name: str = "indicators.csv",
+                       schema: str = INDICATORS_SCHEMA, bucket_uri: str | None = None) -> DataFrame:
+    """Read the CSV object ``name`` from the configured bucket with a declared
+    schema and publish each row as a JSON object text (null fields kept).
+
+    The bucket comes from the ``spark.gleaner.bucketUri`` setting unless given.
+    """
+    from gleaner.sources.csv import object_csv_scan
+    from gleaner.sources.json import row_json
+    bucket = bucket_uri or spark.conf.get(BUCKET_CONF, None)
+    if not bucket:
+        raise ValueError(f"set {BUCKET_CONF} to the bucket that holds {name}")
+    table = object_csv_scan(spark, bucket, name, schema, OBJECT_CSV_MISSING)
+    return table.select(row_json(df=table).alias("json"))
