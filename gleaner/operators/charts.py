@@ -130,7 +130,8 @@ def nearest_points(df: DataFrame, probes: DataFrame, x: str, y: str, keys: Seque
         (F.floor(F.col("_px") / r) + F.col("_o.dx")).alias("_cx"),
         (F.floor(F.col("_py") / r) + F.col("_o.dy")).alias("_cy"))
     near = (pts.join(F.broadcast(cells) if broadcast_probes else cells, ["_cx", "_cy"])
-            .withColumn("distance", F.sqrt((F.col("_x") - F.col("_px")) ** 2 + (F.col("_y") - F.col("_py")) ** 2))
+            .withColumn("distance", F.sqrt((F.col("_x") - F.col("_px")) * (F.col("_x") - F.col("_px"))
+                                           + (F.col("_y") - F.col("_py")) * (F.col("_y") - F.col("_py"))))
             .filter(F.col("distance") <= r))
     best = near.groupBy(probe_key).agg(F.min_by(
         F.struct(*keys, "distance"), F.struct("distance", *keys)).alias("_b"))

@@ -172,4 +172,10 @@ def extract_cards(pages: DataFrame, page_id: str = "page_id", html: str = "html"
     """
     _ship_by_value()
     slim = pages.select(F.col(page_id).cast("bigint").alias("page_id"), F.col(html).alias("html"))
+    # Parsing is CPU-bound Python: when the scan yields fewer tasks than there
+    # are cores (a few large files), spread the pages round-robin first. Large
+    # inputs already arrive in many splits and skip this shuffle.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if slim.rdd.getNumPartitions() < cores:
+        slim = slim.repartition(cores)
     return slim.mapInArrow(_card_batches, CARD_SCHEMA)

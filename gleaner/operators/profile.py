@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleaner.operators.ordering import ordered_index
+from gleaner.operators.ordering import indexed_with_sizes
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -112,14 +112,14 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
     vals = df.select(*by, F.col(value).cast("double").alias("_pv")).filter(
         F.col("_pv").isNotNull() & ~F.isnan("_pv"))
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_pn"))
+    indexed, sizes = indexed_with_sizes(vals, [F.col("_pv").asc()], by, out="_pidx")
+    counts = sizes.withColumnRenamed("_size", "_pn")
     wanted = counts.select(*by, "_pn", F.explode(F.array(*[
         F.struct(F.lit(k).alias("_pk"), (F.lit(float(p)) * (F.col("_pn") - 1)).alias("_ph"))
         for k, p in enumerate(ps)])).alias("_w")).select(
         *by, "_pn", "_w._pk", "_w._ph",
         F.floor("_w._ph").cast("bigint").alias("_plo"), F.ceil("_w._ph").cast("bigint").alias("_phi"))
     ranks = wanted.select(*by, "_pk", F.explode(F.array_distinct(F.array("_plo", "_phi"))).alias("_pi"))
-    indexed = ordered_index(vals, [F.col("_pv").asc()], by, out="_pidx")
     # Two rows per group and percentile: small next to the values.
     ranks = ranks.select(*[F.col(b).alias(f"_r_{b}") for b in by], "_pk", "_pi")
     cond = F.col("_pidx") == F.col("_pi")

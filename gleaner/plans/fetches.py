@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.times import parse_local_datetime
 from gleaner.operators import profile
-from gleaner.session import work_dir
+from gleaner.session import run_concurrently, work_dir
 from gleaner.sources.csv import csv_sink
 from gleaner.sources.responses import flatten_json_records, ingest_responses
 from gleaner.sources.tables import read_table
@@ -90,20 +90,24 @@ def open_data_job(spark: SparkSession, responses: DataFrame, out_dir: str) -> di
     (``schema``, ``describe``, ``nulls``). Returns those tables plus ``counts``.
     """
     records, invalid, rejects = fetched_records(responses)
+    # Bodies are parsed once; the CSV, the profiles and the counts all read
+    # the flattened records back from the all_records table.
+    run_concurrently(lambda: rejects.write.parquet(f"{out_dir}/rejects"),
+                     lambda: invalid.write.parquet(f"{out_dir}/invalid"),
+                     lambda: records.write.parquet(f"{out_dir}/all_records"))
+    records = spark.read.parquet(f"{out_dir}/all_records")
     start = parse_local_datetime(F.col("location_start_date"))
     kept = records.filter(F.col("naic_code").startswith("51") &
                           (start > F.lit("2018-01-01T00:00:00").cast("timestamp_ntz")))
-    rejects.write.parquet(f"{out_dir}/rejects")
-    invalid.write.parquet(f"{out_dir}/invalid")
-    csv_sink(kept, f"{out_dir}/records")
     saved = spark.read.parquet(f"{out_dir}/rejects"), spark.read.parquet(f"{out_dir}/invalid")
     profiles = {
         "schema": profile.schema_profile(kept),
         "describe": profile.describe_categorical(kept, RECORD_FIELDS),
         "nulls": profile.null_counts(kept),
     }
-    for name, df in profiles.items():
-        df.write.parquet(f"{out_dir}/profile_{name}")
+    run_concurrently(lambda: csv_sink(kept, f"{out_dir}/records"),
+                     *[(lambda n=name, d=df: d.write.parquet(f"{out_dir}/profile_{n}"))
+                       for name, df in profiles.items()])
     counts = information_sector_by_year(records)
     return {"rejects": saved[0], "invalid": saved[1], "records": kept, "counts": counts,
             **{f"profile_{k}": spark.read.parquet(f"{out_dir}/profile_{k}") for k in profiles}}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleaner.operators.markup import extract_cards
 from gleaner.operators.reconcile import content_digest
-from gleaner.session import work_dir
+from gleaner.session import run_concurrently, work_dir
 from gleaner.sources.csv import csv_scan, csv_sink
 from gleaner.sources.responses import ingest_responses
 from gleaner.sources.tables import read_table
@@ -32,9 +32,9 @@ def scrape_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict:
     ``rejects`` (non-200 pages and status), ``cards`` (headed CSV of page_id,
     card_index, name, no index column). Returns the tables and ``n_cards``."""
     good, rejects = ok_pages(pages)
-    rejects.write.parquet(f"{out_dir}/rejects")
     cards = extract_cards(good.select("page_id", "html")).select("page_id", "card_index", "name")
-    csv_sink(cards, f"{out_dir}/cards")
+    run_concurrently(lambda: rejects.write.parquet(f"{out_dir}/rejects"),
+                     lambda: csv_sink(cards, f"{out_dir}/cards"))
     saved = csv_scan(spark, f"{out_dir}/cards", CARD_CSV_SCHEMA, missing_tokens=())
     return {"cards": saved, "rejects": spark.read.parquet(f"{out_dir}/rejects"), "n_cards": saved.count()}
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback.rstrip("/")
+
+
+def run_concurrently(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions from parallel driver threads.
+
+    Each action is its own Spark job; submitting them together lets small
+    jobs share the cluster instead of queueing one after another. Results are
+    returned in order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
