@@ -23,15 +23,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CARD_SCHEMA = ("page_id bigint, card_index int, featured boolean, data_id string, "
-               "name string, location string, first_tag string")
-
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                            "param", "source", "track", "wbr"})
 # Elements whose content is raw text, not markup.
 RAW_TEXT_ELEMENTS = frozenset({"script", "style"})
 
+# The startup directory's cards and fields.
+STARTUP_CARD = "div.startup-card"
+STARTUP_FIELDS = {"name": "h4.startup-name", "location": "span.startup-location", "first_tag": "ul.tags li"}
+STARTUP_ATTRS = {"data_id": "data-id"}
+STARTUP_FLAGS = {"featured": "featured"}
+
+
+def parse_selector(selector: str) -> list[tuple[str | None, str | None]]:
+    """``tag.class`` steps separated by spaces (descendant); tag or class may be omitted."""
+    steps = []
+    for part in selector.split():
+        tag, _, cls = part.partition(".")
+        steps.append((tag.lower() or None, cls or None))
+    if not steps or len(steps) > 2:
+        raise ValueError(f"selector {selector!r}: use 'tag.class' or 'ancestor.class tag.class'")
+    return steps
+
+
+def _matches(step: tuple[str | None, str | None], tag: str, classes: frozenset[str]) -> bool:
+    want_tag, want_cls = step
+    return (want_tag is None or want_tag == tag) and (want_cls is None or want_cls in classes)
+
 
 class _Element:
     __slots__ = ("tag", "classes", "card", "captures", "text")
@@ -45,40 +64,43 @@ class _Element:
 
 
 class CardParser(HTMLParser):
-    """Collects one dict per card: featured, data_id, name, location, first_tag."""
-
-    # field -> (tag, class token); the first matching descendant wins.
-    FIELDS = {"name": ("h4", "startup-name"), "location": ("span", "startup-location")}
+    """Collects one dict per card: its flags, attributes and the stripped text
+    of the first descendant matching each field selector."""
 
-    def __init__(self):
+    def __init__(self, card: str = STARTUP_CARD, fields: dict[str, str] | None = None,
+                 attrs: dict[str, str] | None = None, flags: dict[str, str] | None = None):
         super().__init__(convert_charrefs=True)
+        (self.card_step,) = parse_selector(card)
+        self.fields = {k: parse_selector(v) for k, v in (STARTUP_FIELDS if fields is None else fields).items()}
+        self.attrs = STARTUP_ATTRS if attrs is None else attrs
+        self.flags = STARTUP_FLAGS if flags is None else flags
         self.cards: list[dict] = []
         self.stack: list[_Element] = []
 
     def handle_starttag(self, tag, attrs):
         classes = frozenset()
-        data_id = None
+        values: dict[str, str] = {}
         for k, v in attrs:
             if k == "class" and v:
                 classes = frozenset(v.split())
-            elif k == "data-id" and data_id is None:
-                data_id = v if v is not None else ""
+            if k not in values:
+                values[k] = v if v is not None else ""
         el = _Element(tag, classes)
         open_cards = [e.card for e in self.stack if e.card is not None]
-        for field, (want_tag, token) in self.FIELDS.items():
-            if tag == want_tag and token in classes:
+        if open_cards:
+            for field, steps in self.fields.items():
+                if not _matches(steps[-1], tag, classes):
+                    continue
+                if len(steps) == 2 and not any(_matches(steps[0], e.tag, e.classes) for e in self.stack):
+                    continue
                 for card in open_cards:
                     if field not in card["_seen"]:
                         card["_seen"].add(field)
                         el.captures.append((card, field))
-        if tag == "li" and any(e.tag == "ul" and "tags" in e.classes for e in self.stack):
-            for card in open_cards:
-                if "first_tag" not in card["_seen"]:
-                    card["_seen"].add("first_tag")
-                    el.captures.append((card, "first_tag"))
-        if tag == "div" and "startup-card" in classes:
-            el.card = {"featured": "featured" in classes, "data_id": data_id, "name": None,
-                       "location": None, "first_tag": None, "_seen": set()}
+        if _matches(self.card_step, tag, classes):
+            el.card = {"_seen": set(), **{f: None for f in self.fields},
+                       **{a: values.get(attr) for a, attr in self.attrs.items()},
+                       **{f: token in classes for f, token in self.flags.items()}}
             self.cards.append(el.card)
         if tag not in VOID_ELEMENTS:
             self.stack.append(el)
@@ -116,9 +138,10 @@ class CardParser(HTMLParser):
             self._finish(self.stack.pop())
 
 
-def parse_cards(html: str) -> list[dict]:
+def parse_cards(html: str, card: str = STARTUP_CARD, fields: dict[str, str] | None = None,
+                attrs: dict[str, str] | None = None, flags: dict[str, str] | None = None) -> list[dict]:
     """Cards of one page, in start-tag order."""
-    parser = CardParser()
+    parser = CardParser(card, fields, attrs, flags)
     parser.feed(html)
     parser.close()
     for card in parser.cards:
@@ -126,33 +149,32 @@ def parse_cards(html: str) -> list[dict]:
     return parser.cards
 
 
-def _card_batches(batches):
-    out = {k: [] for k in ("page_id", "card_index", "featured", "data_id", "name", "location", "first_tag")}
-    for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        pages = batch.column("html").to_pylist()
-        for page_id, html in zip(ids, pages):
-            if html is None:
-                continue
-            for i, card in enumerate(parse_cards(html)):
-                out["page_id"].append(page_id)
-                out["card_index"].append(i)
-                for k in ("featured", "data_id", "name", "location", "first_tag"):
-                    out[k].append(card[k])
-        if len(out["page_id"]) >= 4096:
-            yield _to_batch(out)
-            out = {k: [] for k in out}
-    if out["page_id"]:
-        yield _to_batch(out)
-
-
-_ARROW_SCHEMA = pa.schema([("page_id", pa.int64()), ("card_index", pa.int32()), ("featured", pa.bool_()),
-                           ("data_id", pa.string()), ("name", pa.string()), ("location", pa.string()),
-                           ("first_tag", pa.string())])
-
-
-def _to_batch(cols: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+def _card_batches_for(keep: list[str], arrow_schema: pa.Schema, card: str, fields: dict[str, str],
+                      attrs: dict[str, str], flags: dict[str, str]):
+    names = [f.name for f in arrow_schema]
+    extracted = [*flags, *attrs, *fields]
+
+    def run(batches):
+        out = {k: [] for k in names}
+        for batch in batches:
+            kept = {k: batch.column(k).to_pylist() for k in keep}
+            pages = batch.column("_html").to_pylist()
+            for row, html in enumerate(pages):
+                if html is None:
+                    continue
+                for i, c in enumerate(parse_cards(html, card, fields, attrs, flags)):
+                    for k in keep:
+                        out[k].append(kept[k][row])
+                    out["card_index"].append(i)
+                    for k in extracted:
+                        out[k].append(c[k])
+            if len(out["card_index"]) >= 4096:
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                out = {k: [] for k in names}
+        if out["card_index"]:
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return run
 
 
 def _ship_by_value():
@@ -162,20 +184,52 @@ def _ship_by_value():
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def extract_cards(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> DataFrame:
-    """One row per startup card of each page: ``page_id``, ``card_index``,
-    ``featured``, ``data_id``, ``name``, ``location``, ``first_tag``.
-
-    Field text is all descendant text joined, entities decoded, with leading
-    and trailing white space removed; a missing field is null, an element with
-    only spaces gives ''. Pages with null html give no rows.
+def html_extract_fields(pages: DataFrame, html: str, card: str, fields: dict[str, str],
+                        keep: list[str], attrs: dict[str, str] | None = None,
+                        flags: dict[str, str] | None = None) -> DataFrame:
+    """One row per element matching ``card`` (``tag.class``) in each page, in
+    start-tag order: the ``keep`` columns, ``card_index``, one boolean per
+    class-token flag, one text per attribute, and per field the stripped text
+    of the first descendant matching its selector (``tag.class`` or
+    ``ancestor.class tag``); no match gives null and the card is kept.
+    Pages with null html give no rows.
     """
+    from pyspark.sql import types as T
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    attrs, flags = attrs or {}, flags or {}
     _ship_by_value()
-    slim = pages.select(F.col(page_id).cast("bigint").alias("page_id"), F.col(html).alias("html"))
+    in_types = {f.name: f.dataType for f in pages.schema.fields}
+    schema = T.StructType([T.StructField(k, in_types[k]) for k in keep]
+                          + [T.StructField("card_index", T.IntegerType())]
+                          + [T.StructField(f, T.BooleanType()) for f in flags]
+                          + [T.StructField(a, T.StringType()) for a in attrs]
+                          + [T.StructField(f, T.StringType()) for f in fields])
+    slim = pages.select(*[F.col(k) for k in keep], F.col(html).alias("_html"))
     # Parsing is CPU-bound Python: when the scan yields fewer tasks than there
     # are cores (a few large files), spread the pages round-robin first. Large
     # inputs already arrive in many splits and skip this shuffle.
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if slim.rdd.getNumPartitions() < cores:
         slim = slim.repartition(cores)
-    return slim.mapInArrow(_card_batches, CARD_SCHEMA)
+    fn = _card_batches_for(list(keep), to_arrow_schema(schema), card, dict(fields), dict(attrs), dict(flags))
+    return slim.mapInArrow(fn, schema)
+
+
+def html_extract_cards(pages: DataFrame, html: str, card: str, keep: list[str]) -> DataFrame:
+    """One row per element matching ``card`` with its zero-based ``card_index``."""
+    return html_extract_fields(pages, html, card, {}, keep)
+
+
+def extract_cards(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> DataFrame:
+    """Startup cards: ``page_id``, ``card_index``, ``featured``, ``data_id``,
+    ``name``, ``location`` and ``first_tag`` per card of each page.
+
+    Field text is all descendant text joined, entities decoded, with leading
+    and trailing white space removed; a missing field is null, an element with
+    only spaces gives ''.
+    """
+    slim = pages.select(F.col(page_id).cast("bigint").alias("page_id"), F.col(html).alias("html"))
+    return html_extract_fields(slim, "html", STARTUP_CARD, STARTUP_FIELDS, ["page_id"],
+                               STARTUP_ATTRS, STARTUP_FLAGS).select(
+        "page_id", "card_index", "featured", "data_id", "name", "location", "first_tag")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,3 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The scan is lazy: Catalyst prunes columns and pushes filters into it.
     """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Append batches by column name, keeping duplicates; a column missing
+    from a batch is null there. Columns appear in first-seen order."""
+    if not batches:
+        raise ValueError("no batches to append")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
