@@ -141,7 +141,7 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
 
 
 # Group counts above which the rank table is joined by shuffle, not broadcast.
-_BROADCAST_GROUPS = 200_000
+_BROADCAST_GROUPS = 50_000
 
 
 def _small(counts: DataFrame) -> bool:

@@ -118,9 +118,9 @@ def diff_records(before: DataFrame, after: DataFrame, key: str, columns: Sequenc
 
 
 def nest_children(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str,
-                  cols: Sequence[str], sort_first: str, out: str = "children",
-                  count_out: str = "n_children") -> DataFrame:
-    """Attach to each parent the sorted array of its children's ``cols`` and their count.
+                  cols: Sequence[str], out: str = "children", count_out: str = "n_children") -> DataFrame:
+    """Attach to each parent the array of its children's ``cols`` (sorted by
+    the first column, then the rest) and their count.
 
     Children are first cut to those whose key matches a parent (a semi join),
     then grouped once by key; a childless parent gets ``[]`` and 0. The array

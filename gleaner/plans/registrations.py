@@ -229,7 +229,9 @@ def active_registrations_by_sector(spark: SparkSession, data_dir: str) -> DataFr
     The industry lookup is a fixed small table; the planner broadcasts it by
     its measured file size.
     """
-    current = latest_per_key(registrations(spark, data_dir), ["location_id"], current_order())
+    versions = registrations(spark, data_dir).select(
+        "location_id", "naic_code", "location_end_date", "data_as_of", "loaded_at", "record_id")
+    current = latest_per_key(versions, ["location_id"], current_order())
     codes = read_table(spark, data_dir, "industry_codes").select(
         F.col("naic_code").alias("_code"), "sector")
     joined = current.select(strip_whitespace(F.col("naic_code")).alias("_key"), "location_end_date").join(

@@ -271,7 +271,7 @@ def resource_operations_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     operations that targeted it, and their count."""
     parents = snapshot(spark, data_dir, CURRENT_SNAPSHOT).select("resource_id", "name")
     ops = read_table(spark, data_dir, "operations").select("target", "op_id", "op_type", "status")
-    out = nest_children(parents, ops, "name", "target", ["op_id", "op_type", "status"], "op_id",
+    out = nest_children(parents, ops, "name", "target", ["op_id", "op_type", "status"],
                         out="operations", count_out="n_operations")
     return out.select("resource_id", "name", "n_operations", "operations")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -39,13 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor can reach them; a machine-local folder would break on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with, so a fresh
+        # local folder is as good as any; clusters must name a shared one.
+        root = tempfile.mkdtemp(prefix="gleaner-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store or HDFS path) before running jobs "
             "that write working tables")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
