@@ -99,19 +99,30 @@ def _long_values(df: DataFrame, cols: Sequence[str], value: Column) -> DataFrame
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),
-                      names: Sequence[str] | None = None, count_name: str = "n") -> DataFrame:
+                      names: Sequence[str] | None = None, count_name: str = "n",
+                      in_memory_limit: int = 100_000) -> DataFrame:
     """Exact percentiles of ``value`` per ``by`` group, by linear interpolation at
-    position ``p * (n - 1)`` of the sorted non-null values (``p`` a fraction).
+    position ``p * (n - 1)`` of the sorted non-null, non-NaN values (``p`` a fraction).
 
     Returns ``by``, ``count_name`` and one column per ``p`` for groups with at
-    least one value. The values are range-sorted across the cluster and
-    numbered (:func:`ordered_index`); only the two neighbouring values of each
+    least one value. One aggregate first measures the largest group. Groups
+    that all fit ``in_memory_limit`` values use Spark's exact ``percentile``.
+    Otherwise the values are range-sorted across the cluster and numbered
+    (:func:`ordered_index`), and only the two neighbouring values of each
     requested position are joined back, so no task ever holds a whole group.
     """
     by = list(by)
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
     vals = df.select(*by, F.col(value).cast("double").alias("_pv")).filter(
         F.col("_pv").isNotNull() & ~F.isnan("_pv"))
+    # Size check: when no group holds more than in_memory_limit values, each
+    # group's values fit one task's memory and the built-in exact percentile
+    # (same interpolation) is cheaper than a cluster-wide sort.
+    biggest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if biggest is None or biggest <= in_memory_limit:
+        agg = vals.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name),
+                                    F.percentile("_pv", [float(p) for p in ps]).alias("_pq"))
+        return agg.select(*by, count_name, *[F.col("_pq")[i].alias(nm) for i, nm in enumerate(names)])
     indexed, sizes = indexed_with_sizes(vals, [F.col("_pv").asc()], by, out="_pidx")
     counts = sizes.withColumnRenamed("_size", "_pn")
     wanted = counts.select(*by, "_pn", F.explode(F.array(*[

@@ -56,14 +56,21 @@ FROM indicators WHERE year = 2007 GROUP BY continent
 """
 
 
-def country_population_trend(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+# Stands for "no country chosen yet": the chart then shows the first country.
+FIRST_COUNTRY = "<first country>"
+
+
+def country_population_trend(spark: SparkSession, data_dir: str, country: str | None = FIRST_COUNTRY) -> DataFrame:
     """Line chart data: (year, pop) rows of one country, ordered by year.
 
-    Without ``country``, the first country in binary order is chosen by a
-    one-row aggregate joined back (a broadcast of exactly one row).
+    By default the first country in binary order is chosen by a one-row
+    aggregate joined back (a broadcast of exactly one row). A null (cleared)
+    or unknown country gives no rows.
     """
     df = indicators(spark, data_dir)
     if country is None:
+        return charts.line_series(df.filter(F.lit(False)), "year", "pop")
+    if country is FIRST_COUNTRY:
         first = df.agg(F.min("country").alias("_chosen"))
         picked = df.join(F.broadcast(first), F.col("country") == F.col("_chosen")).drop("_chosen")
         return charts.line_series(picked, "year", "pop")

@@ -58,3 +58,9 @@ def test_toggle_twice_is_identity(spark, data_root):
     c = df.filter("gdpPercap >= 10000").select("country", "year")
     twice = toggle_selection(toggle_selection(s, c, ["country", "year"]), c, ["country", "year"])
     assert sorted(twice.collect()) == sorted(s.distinct().collect())
+
+
+def test_cleared_country_gives_no_rows(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    assert ind.country_population_trend(spark, data_dir, None).count() == 0
+    assert ind.country_population_trend(spark, data_dir, "No Such Country").count() == 0

@@ -201,3 +201,18 @@ def test_pages_partition(spark, size):
     for p in range(0, 24 // size + 2):
         seen += [r.k for r in page_rows(df, ["k"], p, size).collect()]
     assert seen == list(range(23))
+
+
+def test_exact_percentiles_both_paths_agree(spark):
+    import random
+    rnd = random.Random(7)
+    # Made-up values: one hot group and a few small ones, with ties and nulls.
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3000)] + \
+           [("small", float(v)) for v in (1, 2, 3, 4)] + [("one", 9.0), ("none", None), (None, 5.0), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    fast = profile.exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.9, 0.99, 1.0], ["g"])
+    slow = profile.exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.9, 0.99, 1.0], ["g"], in_memory_limit=10)
+    norm = lambda d: sorted((r.g or "", *[round(x, 9) for x in tuple(r)[1:]]) for r in d.collect())
+    assert norm(fast) == norm(slow)
+    small = [r for r in fast.collect() if r.g == "small"][0]
+    assert (small.n, small.p25, small.p50) == (4, 1.75, 2.5)
