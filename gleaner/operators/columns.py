@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.functions.text import after_marker, segment, url_path_segments
 from gleaner.functions.times import (duration_label, parse_local_datetime, parse_rfc3339, utc_text,
                                      whole_seconds_between)
 
@@ -139,3 +140,23 @@ def update_label_map(df: DataFrame, col: str, updates: Mapping[str, str], remove
         c = F.map_entries(c)
         c = F.transform(c, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
     return df.withColumn(out or col, update_labels(c, updates, removes))
+
+
+def split_paths(df: DataFrame, col: str, parts: Mapping[str, tuple[str, object]]) -> DataFrame:
+    """Decompose a path or URL column into named pieces.
+
+    Each part is ``("segment", i)`` (zero-based; negative counts from the end)
+    or ``("after", marker)`` (the piece right after the first piece equal to
+    ``marker``); ``("segment", -1)`` is the basename. Scheme and host of a URL
+    are dropped first. Out-of-range pieces and absent markers give null.
+    """
+    pieces = url_path_segments(F.col(f"`{col}`"))
+    exprs = {}
+    for out, (kind, arg) in parts.items():
+        if kind == "segment":
+            exprs[out] = segment(pieces, int(arg))
+        elif kind == "after":
+            exprs[out] = after_marker(pieces, str(arg))
+        else:
+            raise ValueError(f"unknown path part {kind!r}; use 'segment' or 'after'")
+    return df.withColumns(exprs)

@@ -11,7 +11,7 @@ from gleaner.operators import profile
 from gleaner.session import run_concurrently, work_dir
 from gleaner.sources.csv import csv_sink
 from gleaner.sources.responses import flatten_json_records, ingest_responses
-from gleaner.sources.tables import read_table
+from gleaner.sources.tables import read_table, union_batches
 
 # The keys of an open-data registration record, in the service's order.
 RECORD_FIELDS = ["location_id", "dba_name", "naic_code", "naic_code_description", "location_start_date",
@@ -136,7 +136,7 @@ def registration_batches_append(spark: SparkSession, data_dir: str) -> DataFrame
     name (missing columns null), duplicates kept, with their ``source``."""
     loaded = read_table(spark, data_dir, "registrations").withColumn("source", F.lit("registrations"))
     fetched = fetch_records_flatten(spark, data_dir).drop("fetch_id", "record_index").withColumn("source", F.lit("fetch"))
-    both = loaded.unionByName(fetched, allowMissingColumns=True)
+    both = union_batches([loaded, fetched])
     reg_cols = [c for c in loaded.columns if c != "source"]
     return both.select("source", *reg_cols, "supervisor_district", "location")
 

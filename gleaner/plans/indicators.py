@@ -85,7 +85,7 @@ WHERE country = (SELECT min(country) FROM indicators)
 
 def country_dropdown_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct country name, in binary order."""
-    return indicators(spark, data_dir).select("country").distinct().orderBy("country")
+    return profile.distinct_values(indicators(spark, data_dir), "country").orderBy("country")
 
 
 COUNTRY_OPTIONS_SQL = "SELECT DISTINCT country FROM indicators ORDER BY country"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.functions.times import duration_label, parse_rfc3339, whole_seconds_between
+from gleaner.functions.times import parse_rfc3339
+from gleaner.operators import columns
 from gleaner.operators.ordering import ordered_index
 from gleaner.operators.profile import exact_percentiles
 from gleaner.sources.tables import read_table
@@ -16,15 +17,14 @@ def operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_elapsed(df: DataFrame) -> DataFrame:
-    """Add ``elapsed_seconds`` (floored; null when a time is missing or invalid)."""
-    return df.withColumn("elapsed_seconds", whole_seconds_between(
-        parse_rfc3339(F.col("start_time")), parse_rfc3339(F.col("end_time"))))
+    """Add ``elapsed_seconds`` (floored; null when a time is missing or invalid)
+    and its readable ``label``."""
+    return columns.elapsed_time(df, "start_time", "end_time", "elapsed_seconds", "label")
 
 
 def operation_elapsed_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole seconds each operation took and a readable label (``2 hours``)."""
-    df = with_elapsed(operations(spark, data_dir))
-    return df.select("op_id", "elapsed_seconds", duration_label(F.col("elapsed_seconds")).alias("label"))
+    return with_elapsed(operations(spark, data_dir)).select("op_id", "elapsed_seconds", "label")
 
 
 # RFC 3339 with a mandatory zone, as a DuckDB check.
@@ -48,19 +48,20 @@ FROM e
 """
 
 
-def waiter_status(done, error_code):
-    """Ordered rules, first match wins: not done -> WAITING; no error ->
-    SUCCESS; error 4 (deadline exceeded) -> TIMEOUT; else FAILURE."""
-    return (F.when(~F.coalesce(done, F.lit(False)), "WAITING")
-            .when(error_code.isNull(), "SUCCESS")
-            .when(error_code == 4, "TIMEOUT")
-            .otherwise("FAILURE"))
+def waiter_rules() -> list:
+    """Waiter status rules in order, first match wins: not done -> WAITING; no
+    error -> SUCCESS; error 4 (deadline exceeded) -> TIMEOUT; else FAILURE."""
+    return [
+        (~F.coalesce(F.col("done"), F.lit(False)), "WAITING"),
+        (F.col("error_code").isNull(), "SUCCESS"),
+        (F.col("error_code") == 4, "TIMEOUT"),
+    ]
 
 
 def operation_status_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation's waiter status derived from ``done`` and ``error_code``."""
-    df = operations(spark, data_dir)
-    return df.select("op_id", waiter_status(F.col("done"), F.col("error_code")).alias("waiter_status"))
+    df = operations(spark, data_dir).select("op_id", "done", "error_code")
+    return columns.classify_rows(df, "waiter_status", waiter_rules(), "FAILURE").select("op_id", "waiter_status")
 
 
 WAITER_STATUS_SQL = """

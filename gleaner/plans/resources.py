@@ -9,9 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.functions.text import after_marker, collapse_whitespace, segment, truncate_marked, url_path_segments
-from gleaner.functions.times import parse_rfc3339, utc_text
-from gleaner.operators import nested
+from gleaner.functions.text import collapse_whitespace, truncate_marked
+from gleaner.operators import columns, nested
 from gleaner.operators.reconcile import diff_records, enrich_by_key, nest_children
 from gleaner.sources.tables import read_table
 
@@ -33,19 +32,10 @@ def normalize_times(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Add ``valid``, ``create_utc``, ``create_epoch_us``, ``create_minute``,
     ``expire_utc`` (creation + ttl) and ``expired`` (expiry strictly before
     ``as_of``; false without a ttl; null with a ttl but an invalid time)."""
-    created = parse_rfc3339(F.col("create_time"))
-    as_of_ts = F.lit(as_of).cast("timestamp")
-    expire = F.timestamp_micros(F.unix_micros(created) + F.col("ttl_seconds") * F.lit(1_000_000))
-    return df.withColumns({
-        "valid": created.isNotNull(),
-        "create_utc": created,
-        "create_epoch_us": F.unix_micros(created),
-        "create_minute": utc_text(created, "yyyy-MM-dd'T'HH:mm'Z'"),
-        "expire_utc": expire,
-        "expired": F.when(F.col("ttl_seconds").isNull(), F.lit(False))
-                    .when(created.isNull(), F.lit(None).cast("boolean"))
-                    .otherwise(expire < as_of_ts),
-    })
+    out = columns.normalize_rfc3339(df, "create_time", as_of, "ttl_seconds", prefix="_t_")
+    return out.withColumnsRenamed({"_t_valid": "valid", "_t_utc": "create_utc", "_t_epoch_us": "create_epoch_us",
+                                   "_t_minute": "create_minute", "_t_expire_utc": "expire_utc",
+                                   "_t_expired": "expired"})
 
 
 def resource_time_normalize(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -69,14 +59,15 @@ FROM t
 """
 
 
+LINK_PARTS = {"basename": ("segment", -1), "first_segment": ("segment", 0), "kind_segment": ("segment", -2),
+              "project": ("after", "projects"), "zone": ("after", "zones")}
+
+
 def resource_link_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self links decomposed: basename, first and second-to-last segments, and
     the values after the ``projects`` and ``zones`` markers."""
-    parts = url_path_segments(F.col("self_link"))
-    return resources(spark, data_dir).select(
-        *KEYS, segment(parts, -1).alias("basename"), segment(parts, 0).alias("first_segment"),
-        segment(parts, -2).alias("kind_segment"), after_marker(parts, "projects").alias("project"),
-        after_marker(parts, "zones").alias("zone"))
+    out = columns.split_paths(resources(spark, data_dir).select(*KEYS, "self_link"), "self_link", LINK_PARTS)
+    return out.select(*KEYS, *LINK_PARTS)
 
 
 LINK_SPLIT_SQL = """
@@ -111,7 +102,8 @@ FROM c
 
 def resource_memory_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memory in gibibytes (mebibytes / 1024), rounded half away from zero to 2 places."""
-    return resources(spark, data_dir).select(*KEYS, F.round(F.col("memory_mb") / F.lit(1024.0), 2).alias("memory_gib"))
+    return columns.scale_units(resources(spark, data_dir).select(*KEYS, "memory_mb"), "memory_mb", "MiB", "GiB", 2,
+                               out="memory_gib").drop("memory_mb")
 
 
 MEMORY_UNITS_SQL = "SELECT resource_id, snapshot_date, round(memory_mb / 1024.0, 2) AS memory_gib FROM resources"
