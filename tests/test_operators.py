@@ -216,3 +216,13 @@ def test_exact_percentiles_both_paths_agree(spark):
     assert norm(fast) == norm(slow)
     small = [r for r in fast.collect() if r.g == "small"][0]
     assert (small.n, small.p25, small.p50) == (4, 1.75, 2.5)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(-20, 20)), min_size=1, max_size=30))
+def test_prefix_max_brute_force(spark, rows):
+    from gleaner.operators.ordering import prefix_max
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    got = sorted((r.k, r.v, r.m) for r in prefix_max(df, "k", "v", "m").collect())
+    want = sorted((k, v, max((vv for kk, vv in rows if kk < k), default=None)) for k, v in rows)
+    assert got == want

@@ -116,3 +116,23 @@ def test_error_windows_match_sql(spark, data_root, folder):
     from tests.oracle import assert_same
     data_dir = f"{data_root}/{folder}"
     assert_same(slogs.log_stream_error_windows(spark, data_dir), data_dir, slogs.ERROR_WINDOWS_SQL)
+
+
+def test_late_entries_are_dropped_exactly(spark, scratch_dir):
+    import datetime as dt
+    t0 = dt.datetime(2026, 11, 5, 12, 0, 0)
+    req = lambda status: {"request_method": "GET", "status": status, "request_url": "/x", "latency_ms": 1.0,
+                          "remote_ip": "10.0.0.1", "user_agent": "ua"}
+    # Made-up deliveries: b is 49 hours older than a (received earlier), so it
+    # is too late; c is 47 hours older and counts; d repeats c.
+    rows = [("a", "projects/p/logs/runtime%2Frequests", "svc", t0, t0, "ERROR", None, req(500), None),
+            ("b", "projects/p/logs/runtime%2Frequests", "svc", t0 - dt.timedelta(hours=49), t0 + dt.timedelta(minutes=1), "ERROR", None, req(503), None),
+            ("c", "projects/p/logs/runtime%2Frequests", "svc", t0 - dt.timedelta(hours=47), t0 + dt.timedelta(minutes=2), "ERROR", None, req(502), None),
+            ("c", "projects/p/logs/runtime%2Frequests", "svc", t0 - dt.timedelta(hours=47), t0 + dt.timedelta(minutes=3), "ERROR", None, req(502), None)]
+    entries = logs.log_entries(spark, os.environ["TEST_DATA_DIR"] + "/odd")
+    df = spark.createDataFrame(rows, entries.schema)
+    source, files = staged(spark, df, "receive_timestamp", scratch_dir, parts=2)
+    arrive(files, source, len(files))
+    errors = slogs.stream_server_errors(spark, source, f"{scratch_dir}/errors", f"{scratch_dir}/ckpt",
+                                        max_files_per_trigger=1)
+    assert sorted(r.insert_id for r in errors.collect()) == ["a", "c"]
