@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.functions.text import strip_whitespace
+from gleaner.functions.text import collapse_whitespace, strip_whitespace
 from gleaner.functions.times import is_blank, local_parse_failed, parse_local_datetime
 from gleaner.operators import profile
 from gleaner.operators.filters import filter_after, filter_prefix
@@ -257,3 +257,33 @@ def json_records_export(spark: SparkSession, data_dir: str, out_dir: str | None
     df = registrations(spark, data_dir)
     json_records_sink(df, out_dir, key_columns=["record_id"])
     return json_records_sink(df, None, key_columns=["record_id"])
+
+
+def normalized_city(city):
+    """City spelling folded for grouping: white space collapsed and trimmed, lower case."""
+    return F.lower(collapse_whitespace(city))
+
+
+def registrations_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current business locations per city, with city spellings that differ
+    only in case or spacing folded together: how many locations, how many are
+    still open, and how many raw spellings were folded."""
+    versions = registrations(spark, data_dir).select(
+        "location_id", "city", "location_end_date", "data_as_of", "loaded_at", "record_id")
+    current = latest_per_key(versions, ["location_id"], current_order())
+    return current.groupBy(normalized_city(F.col("city")).alias("city")).agg(
+        F.count(F.lit(1)).alias("n_locations"),
+        F.count_if(is_blank(F.col("location_end_date"))).alias("n_open"),
+        F.countDistinct(F.col("city")).alias("n_spellings"))
+
+
+_DUCK_SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+CITY_COUNTS_SQL = f"""
+WITH cur AS (SELECT * FROM registrations QUALIFY row_number() OVER (
+  PARTITION BY location_id ORDER BY {_duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1)
+SELECT lower(regexp_replace(regexp_replace(city, '{_DUCK_SPACE}', ' ', 'g'), '^ | $', '', 'g')) AS city,
+       count(*) AS n_locations, count(*) FILTER (WHERE {_duck_blank('location_end_date')}) AS n_open,
+       count(DISTINCT city) AS n_spellings
+FROM cur GROUP BY 1
+"""

@@ -18,6 +18,7 @@ CASES = [
     (reg.registration_current_upsert, reg.CURRENT_REGISTRATIONS_SQL),
     (reg.registration_quarantine, reg.QUARANTINE_SQL),
     (reg.active_registrations_by_sector, reg.SECTOR_COUNTS_SQL),
+    (reg.registrations_by_city, reg.CITY_COUNTS_SQL),
     (fx.fetch_response_triage, fx.TRIAGE_SQL),
     (fx.fetch_records_flatten, fx.FLATTENED_RECORDS_SQL),
     (fx.tech_registrations_by_year, fx.TECH_BY_YEAR_SQL),
