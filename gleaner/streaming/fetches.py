@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleaner.plans.fetches import RECORD_FIELDS, fetched_records
 from gleaner.session import work_dir
-from gleaner.streaming.common import file_stream, read_batches, run_available, table_schema, write_batch
+from gleaner.streaming.common import file_stream, foreach_batch, read_batches, run_available, table_schema, write_batch
 
 RECORD_SCHEMA = "fetch_id bigint, record_index int, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
 SIDE_SCHEMA = "fetch_id bigint, status int, reason string"
@@ -27,8 +27,8 @@ def stream_fetch_records(spark: SparkSession, source: str, records_table: str, s
     """Flatten newly stored responses into ``records_table``; rejected responses
     and invalid bodies go to ``side_table``. Returns the records so far."""
     fetches = file_stream(spark, source, table_schema(spark, source, glob), glob, max_files_per_trigger)
-    run_available(fetches.writeStream.foreachBatch(
-        lambda df, i: _ingest_batch(df, i, records_table, side_table)), checkpoint)
+    run_available(fetches.writeStream.foreachBatch(foreach_batch(
+        lambda df, i: _ingest_batch(df, i, records_table, side_table))), checkpoint)
     return read_batches(spark, records_table, RECORD_SCHEMA).select(*[c.split()[0] for c in RECORD_SCHEMA.split(", ")])
 
 

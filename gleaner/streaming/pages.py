@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleaner.operators.markup import extract_cards
 from gleaner.plans.pages import ok_pages
 from gleaner.session import work_dir
-from gleaner.streaming.common import file_stream, read_batches, run_available, table_schema, write_batch
+from gleaner.streaming.common import file_stream, foreach_batch, read_batches, run_available, table_schema, write_batch
 
 CARD_SCHEMA = "page_id bigint, card_index int, name string"
 REJECT_SCHEMA = "page_id bigint, url string, status int, reason string"
@@ -25,8 +25,8 @@ def stream_cards(spark: SparkSession, source: str, cards_table: str, rejects_tab
     """Append the cards of newly stored pages to ``cards_table`` and non-200
     pages to ``rejects_table``. Returns the cards so far."""
     pages = file_stream(spark, source, table_schema(spark, source, glob), glob, max_files_per_trigger)
-    run_available(pages.writeStream.foreachBatch(
-        lambda df, i: _extract_batch(df, i, cards_table, rejects_table)), checkpoint)
+    run_available(pages.writeStream.foreachBatch(foreach_batch(
+        lambda df, i: _extract_batch(df, i, cards_table, rejects_table))), checkpoint)
     return read_batches(spark, cards_table, CARD_SCHEMA).select("page_id", "card_index", "name")
 
 
