@@ -3,10 +3,11 @@ fields, page digests, changes between re-fetches, and a name directory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.markup import extract_cards
+from gleaner.operators.ordering import ordered_index
 from gleaner.operators.reconcile import content_digest
 from gleaner.session import run_concurrently, work_dir
 from gleaner.sources.csv import csv_scan, csv_sink
@@ -73,8 +74,14 @@ def page_rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names added or removed between consecutive successful fetches of a URL."""
     pages = listing_pages(spark, data_dir)
     fetches = pages.filter(F.col("status") == 200).select("url", "page_id", "fetched_at")
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    pairs = fetches.withColumn("prev_page", F.lag("page_id").over(order)).filter(F.col("prev_page").isNotNull())
+    # Fetch order per URL from distributed positions (a URL fetched very often
+    # still spans many tasks); consecutive fetches meet by an equi-join on
+    # (url, position - 1).
+    numbered = ordered_index(fetches, [F.col("fetched_at").asc(), F.col("page_id").asc()], ["url"], out="pos")
+    prev = numbered.select(F.col("url").alias("p_url"), F.col("pos").alias("p_pos"),
+                           F.col("page_id").alias("prev_page"))
+    pairs = numbered.join(prev, (F.col("url") == F.col("p_url")) & (F.col("p_pos") == F.col("pos") - 1)).select(
+        "url", "page_id", "fetched_at", "prev_page")
     good, _ = ok_pages(pages)
     names = (extract_cards(good.select("page_id", "html"))
              .filter(F.col("name").isNotNull()).select("page_id", "name").distinct())
