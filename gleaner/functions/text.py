@@ -57,3 +57,33 @@ def digest(data: Column, algorithm: str) -> Column:
     if bits is None:
         raise ValueError(f"unsupported digest algorithm {algorithm!r}; use md5, sha256, sha384 or sha512")
     return F.sha2(data, bits)
+
+
+def double_text(d: Column) -> Column:
+    """Shortest text that reads back to the same double, with '.0' on whole
+    numbers: plain decimals for magnitudes in [1e-4, 1e16) (``8.0``, ``0.5``,
+    ``12345678.9``), ``1e+16`` / ``1.5e-05`` style outside, ``nan`` / ``inf``.
+
+    The digits come from the fewest significant digits (15 to 17 for normal
+    doubles) whose text casts back to the same double: the shortest round trip.
+    """
+    # Normal doubles carry at least 15 exact digits, so the search starts at
+    # 15; subnormal ones (below 2.2e-308) have fewer and start at 1.
+    def search(precisions):
+        expr = None
+        for p in precisions[:-1]:
+            text = F.format_string(f"%.{p - 1}e", d)
+            expr = F.when(text.cast("double") == d, text) if expr is None else expr.when(text.cast("double") == d, text)
+        return expr.otherwise(F.format_string(f"%.{precisions[-1] - 1}e", d))
+
+    sci = F.when(F.abs(d) < 2.2250738585072014e-308, search(list(range(1, 18)))).otherwise(search([15, 16, 17]))
+    mantissa = F.regexp_replace(F.regexp_replace(F.regexp_extract(sci, r"^(-?[0-9.]+)e", 1), "0+$", ""), r"\.$", "")
+    exponent = F.regexp_extract(sci, r"e([-+][0-9]+)$", 1)
+    plain = F.regexp_replace(F.regexp_replace(sci.cast("decimal(38,21)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return (F.when(d.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(d), F.lit("nan"))
+            .when(d == float("inf"), F.lit("inf"))
+            .when(d == float("-inf"), F.lit("-inf"))
+            .when(d == 0, d.cast("string"))
+            .when(exponent.cast("int").between(-4, 15), plain)
+            .otherwise(F.concat(mantissa, F.lit("e"), exponent)))

@@ -226,3 +226,13 @@ def test_prefix_max_brute_force(spark, rows):
     got = sorted((r.k, r.v, r.m) for r in prefix_max(df, "k", "v", "m").collect())
     want = sorted((k, v, max((vv for kk, vv in rows if kk < k), default=None)) for k, v in rows)
     assert got == want
+
+
+def test_double_text_matches_python_repr(spark):
+    from gleaner.functions.text import double_text
+    values = [8.0, -1.0, 0.5, 0.1, 173.8, 1e7, 12345678.9, 1e15 + 0.5, 1e16, 1.5e20, 0.001, 0.0005, 1e-4,
+              1.5e-5, -2.5e-7, 0.0, -0.0, 123456.789, 2.0 ** 60, 1 / 3, 9007199254740993.0, 5e-324, 1.7976931348623157e308,
+              0.30000000000000004, 99.99999999999999, 1e22, 1e23]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r[0] for r in df.select(double_text(F.col("d"))).collect()]
+    assert got == [repr(v) for v in values]
