@@ -254,9 +254,11 @@ def json_records_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every registration as a JSON object text (null fields kept), written one
     object per line to a folder and returned with its record_id."""
     out_dir = out_dir or work_dir(spark, "registrations-json")
-    df = registrations(spark, data_dir)
-    json_records_sink(df, out_dir, key_columns=["record_id"])
-    return json_records_sink(df, None, key_columns=["record_id"])
+    json_records_sink(registrations(spark, data_dir), out_dir)
+    # Return exactly what was written, keyed by the record_id inside each object.
+    written = spark.read.text(out_dir)
+    return written.select(F.get_json_object("value", "$.record_id").cast("bigint").alias("record_id"),
+                          F.col("value").alias("json"))
 
 
 def normalized_city(city):
