@@ -80,7 +80,12 @@ def double_text(d: Column) -> Column:
     mantissa = F.regexp_replace(F.regexp_replace(F.regexp_extract(sci, r"^(-?[0-9.]+)e", 1), "0+$", ""), r"\.$", "")
     exponent = F.regexp_extract(sci, r"e([-+][0-9]+)$", 1)
     plain = F.regexp_replace(F.regexp_replace(sci.cast("decimal(38,21)").cast("string"), "0+$", ""), r"\.$", ".0")
+    # Fast path: the JVM's own text, when it has no exponent and at most 15
+    # significant digits, is already the shortest round trip.
+    java = d.cast("string")
+    digits = F.length(F.regexp_replace(F.regexp_replace(java, "[-.]", ""), "^0+", ""))
     return (F.when(d.isNull(), F.lit(None).cast("string"))
+            .when(~java.contains("E") & ~java.contains("N") & ~java.contains("I") & (digits <= 15), java)
             .when(F.isnan(d), F.lit("nan"))
             .when(d == float("inf"), F.lit("inf"))
             .when(d == float("-inf"), F.lit("-inf"))
