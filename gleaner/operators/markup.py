@@ -53,7 +53,7 @@ def _matches(step: tuple[str | None, str | None], tag: str, classes: frozenset[s
 
 
 class _Element:
-    __slots__ = ("tag", "classes", "card", "captures", "text")
+    __slots__ = ("tag", "classes", "card", "captures", "text", "order")
 
     def __init__(self, tag: str, classes: frozenset[str]):
         self.tag = tag
@@ -71,11 +71,14 @@ class CardParser(HTMLParser):
                  attrs: dict[str, str] | None = None, flags: dict[str, str] | None = None):
         super().__init__(convert_charrefs=True)
         (self.card_step,) = parse_selector(card)
-        self.fields = {k: parse_selector(v) for k, v in (STARTUP_FIELDS if fields is None else fields).items()}
+        chosen = STARTUP_FIELDS if fields is None else fields
+        self.fields = {k: parse_selector(v.removesuffix("[]")) for k, v in chosen.items()}
+        self.lists = {k for k, v in chosen.items() if v.endswith("[]")}
         self.attrs = STARTUP_ATTRS if attrs is None else attrs
         self.flags = STARTUP_FLAGS if flags is None else flags
         self.cards: list[dict] = []
         self.stack: list[_Element] = []
+        self.counter = 0
 
     def handle_starttag(self, tag, attrs):
         classes = frozenset()
@@ -86,6 +89,8 @@ class CardParser(HTMLParser):
             if k not in values:
                 values[k] = v if v is not None else ""
         el = _Element(tag, classes)
+        el.order = self.counter
+        self.counter += 1
         open_cards = [e.card for e in self.stack if e.card is not None]
         if open_cards:
             for field, steps in self.fields.items():
@@ -94,11 +99,13 @@ class CardParser(HTMLParser):
                 if len(steps) == 2 and not any(_matches(steps[0], e.tag, e.classes) for e in self.stack):
                     continue
                 for card in open_cards:
-                    if field not in card["_seen"]:
+                    if field in self.lists:
+                        el.captures.append((card, field))
+                    elif field not in card["_seen"]:
                         card["_seen"].add(field)
                         el.captures.append((card, field))
         if _matches(self.card_step, tag, classes):
-            el.card = {"_seen": set(), **{f: None for f in self.fields},
+            el.card = {"_seen": set(), **{f: ([] if f in self.lists else None) for f in self.fields},
                        **{a: values.get(attr) for a, attr in self.attrs.items()},
                        **{f: token in classes for f, token in self.flags.items()}}
             self.cards.append(el.card)
@@ -130,7 +137,10 @@ class CardParser(HTMLParser):
         if el.captures:
             text = "".join(el.text).strip()
             for card, field in el.captures:
-                card[field] = text
+                if field in self.lists:
+                    card[field].append((el.order, text))
+                else:
+                    card[field] = text
 
     def close(self):
         super().close()
@@ -146,6 +156,8 @@ def parse_cards(html: str, card: str = STARTUP_CARD, fields: dict[str, str] | No
     parser.close()
     for card in parser.cards:
         card.pop("_seen", None)
+        for field in parser.lists:
+            card[field] = [text for _, text in sorted(card[field])]
     return parser.cards
 
 
@@ -191,7 +203,9 @@ def html_extract_fields(pages: DataFrame, html: str, card: str, fields: dict[str
     start-tag order: the ``keep`` columns, ``card_index``, one boolean per
     class-token flag, one text per attribute, and per field the stripped text
     of the first descendant matching its selector (``tag.class`` or
-    ``ancestor.class tag``); no match gives null and the card is kept.
+    ``ancestor.class tag``); no match gives null and the card is kept. A
+    selector ending in ``[]`` collects the texts of every match, in document
+    order, as an array.
     Pages with null html give no rows.
     """
     from pyspark.sql import types as T
@@ -204,7 +218,8 @@ def html_extract_fields(pages: DataFrame, html: str, card: str, fields: dict[str
                           + [T.StructField("card_index", T.IntegerType())]
                           + [T.StructField(f, T.BooleanType()) for f in flags]
                           + [T.StructField(a, T.StringType()) for a in attrs]
-                          + [T.StructField(f, T.StringType()) for f in fields])
+                          + [T.StructField(f, T.ArrayType(T.StringType()) if sel.endswith("[]") else T.StringType())
+                             for f, sel in fields.items()])
     slim = pages.select(*[F.col(k) for k in keep], F.col(html).alias("_html"))
     # Parsing is CPU-bound Python: when the scan yields fewer tasks than there
     # are cores (a few large files), spread the pages round-robin first. Large

@@ -98,8 +98,7 @@ def startup_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on the latest successful fetch of each URL: how many cards carry
     each name, on how many URLs, and the first such URL."""
     pages = listing_pages(spark, data_dir)
-    latest = (pages.filter(F.col("status") == 200)
-              .groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+    latest = latest_successful_pages(pages)
     chosen = pages.join(latest, ["page_id", "url"], "left_semi")
     good, _ = ok_pages(chosen)
     cards = extract_cards(good.select("page_id", "html")).join(latest, "page_id")
@@ -107,3 +106,23 @@ def startup_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.groupBy("name").agg(F.count(F.lit(1)).alias("n_cards"),
                                      F.countDistinct("url").alias("n_urls"),
                                      F.min("url").alias("first_url"))
+
+
+def latest_successful_pages(pages: DataFrame) -> DataFrame:
+    """Per URL, its latest status-200 fetch (largest fetched_at, ties to the
+    larger page_id): ``url`` and ``page_id``."""
+    return (pages.filter(F.col("status") == 200)
+            .groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
+
+
+def startup_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags on the latest successful fetch of each URL: how many cards carry
+    each tag (a card counts once per tag) and on how many URLs it appears."""
+    from gleaner.operators.markup import STARTUP_CARD, html_extract_fields
+    pages = listing_pages(spark, data_dir)
+    latest = latest_successful_pages(pages)
+    good, _ = ok_pages(pages.join(latest, ["page_id", "url"], "left_semi"))
+    cards = html_extract_fields(good, "html", STARTUP_CARD, {"tags": "ul.tags li[]"}, ["page_id", "url"])
+    tags = cards.select("url", "page_id", "card_index", F.explode(F.array_distinct("tags")).alias("tag"))
+    return tags.filter(F.col("tag") != "").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_cards"), F.countDistinct("url").alias("n_urls"))

@@ -106,3 +106,29 @@ def test_name_counts_brute_force(spark, data_root, folder):
     want = {(n, s[0], len(s[1]), min(s[1])) for n, s in stats.items()}
     got = {tuple(r) for r in pg.startup_name_counts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_list_fields_keep_document_order():
+    html = '<div class="startup-card"><ul class="tags"><li>b</li><li> a </li><li>b</li></ul></div><div class="startup-card"></div>'
+    cards = parse_cards(html, fields={"tags": "ul.tags li[]"}, attrs={}, flags={})
+    assert [c["tags"] for c in cards] == [["b", "a", "b"], []]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tag_counts_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    pages = pg.listing_pages(spark, data_dir).collect()
+    latest = {}
+    for r in pages:
+        if r.status == 200 and (r.url not in latest or (r.fetched_at, r.page_id) > latest[r.url][:2]):
+            latest[r.url] = (r.fetched_at, r.page_id, r.html)
+    stats = {}
+    for url, (_, _, html) in latest.items():
+        for c in parse_cards(html or "", fields={"tags": "ul.tags li[]"}, attrs={}, flags={}):
+            for t in set(c["tags"]) - {""}:
+                s = stats.setdefault(t, [0, set()])
+                s[0] += 1
+                s[1].add(url)
+    want = {(t, s[0], len(s[1])) for t, s in stats.items()}
+    got = {tuple(r) for r in pg.startup_tag_counts(spark, data_dir).collect()}
+    assert got == want
