@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from gleaner.operators import charts, profile
 from gleaner.operators.ordering import page_rows
 from gleaner.session import work_dir
-from gleaner.sources.csv import csv_scan, csv_sink
+from gleaner.sources.csv import csv_scan, csv_sink, object_csv_scan
+from gleaner.sources.json import row_json
 from gleaner.sources.tables import read_table
 
 INDICATORS_SCHEMA = ("country string, continent string, year bigint, pop bigint, "
@@ -261,8 +262,6 @@ def publish_bucket_csv(spark: SparkSession, name: str = "indicators.csv",
 
     The bucket comes from the ``spark.gleaner.bucketUri`` setting unless given.
     """
-    from gleaner.sources.csv import object_csv_scan
-    from gleaner.sources.json import row_json
     bucket = bucket_uri or spark.conf.get(BUCKET_CONF, None)
     if not bucket:
         raise ValueError(f"set {BUCKET_CONF} to the bucket that holds {name}")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.operators.markup import extract_cards
+from gleaner.operators.markup import STARTUP_CARD, extract_cards, html_extract_fields
 from gleaner.operators.ordering import ordered_index
 from gleaner.operators.reconcile import content_digest
 from gleaner.session import run_concurrently, work_dir
@@ -118,7 +118,6 @@ def latest_successful_pages(pages: DataFrame) -> DataFrame:
 def startup_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags on the latest successful fetch of each URL: how many cards carry
     each tag (a card counts once per tag) and on how many URLs it appears."""
-    from gleaner.operators.markup import STARTUP_CARD, html_extract_fields
     pages = listing_pages(spark, data_dir)
     latest = latest_successful_pages(pages)
     good, _ = ok_pages(pages.join(latest, ["page_id", "url"], "left_semi"))
