@@ -236,3 +236,19 @@ def test_double_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     got = [r[0] for r in df.select(double_text(F.col("d"))).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_row_count_and_patterns(spark):
+    df = spark.createDataFrame([("/api/v1/orders/7",), ("/x/api/v2/a",), (None,), ("/api/v3",)], "u string")
+    assert profile.row_count(df).first().n_rows == 4
+    assert keys(filters.match_any_pattern(df, "u", ["/api/v1/orders", "/api/v2/"]), "u") == ["/api/v1/orders/7"]
+    assert keys(filters.match_any_pattern(df, "u", ["/api/v2/"], skip=2), "u") == ["/x/api/v2/a"]
+    assert filters.match_any_pattern(df, "u", []).count() == 0
+    assert filters.match_any_pattern(df, "u", ["/api/v1"], exclude=True).count() == 3
+
+
+def test_box_ignores_nan_and_null(spark):
+    df = spark.createDataFrame([(1, float("nan"), 5.0), (2, None, 5.0), (3, 2.0, 5.0), (4, 2.0, float("nan"))],
+                               "k bigint, x double, y double")
+    assert keys(charts.select_box(df, "x", "y", (0, 10), (0, 10)), "k") == [3]
+    assert keys(charts.select_box(df, "x", "y", None, (0, 10)), "k") == [1, 2, 3]
