@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.operators.ordering import ordered_index
+from gleaner.session import broadcast_if_small
 
 
 def usable(c: Column) -> Column:
@@ -115,7 +116,8 @@ def nearest_points(df: DataFrame, probes: DataFrame, x: str, y: str, keys: Seque
     Ties in distance go to the smallest ``keys``. Points and probes meet by an
     equi-join on grid cells of side ``radius``: each probe looks at the 3x3
     cells around its own, which contain every point within ``radius``. No
-    cross join; the probe side is broadcast when it is a small parameter list.
+    cross join; the probe side (nine cells per probe) is broadcast after a
+    size check, so the points are never shuffled for a short probe list.
     Output: probe key, ``keys`` and ``distance``; null when nothing is in range.
     """
     r = float(radius)
@@ -129,7 +131,7 @@ def nearest_points(df: DataFrame, probes: DataFrame, x: str, y: str, keys: Seque
         probe_key, "_px", "_py",
         (F.floor(F.col("_px") / r) + F.col("_o.dx")).alias("_cx"),
         (F.floor(F.col("_py") / r) + F.col("_o.dy")).alias("_cy"))
-    near = (pts.join(F.broadcast(cells) if broadcast_probes else cells, ["_cx", "_cy"])
+    near = (pts.join(broadcast_if_small(cells) if broadcast_probes else cells, ["_cx", "_cy"])
             .withColumn("distance", F.sqrt((F.col("_x") - F.col("_px")) * (F.col("_x") - F.col("_px"))
                                            + (F.col("_y") - F.col("_py")) * (F.col("_y") - F.col("_py"))))
             .filter(F.col("distance") <= r))

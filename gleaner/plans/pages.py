@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gleaner.operators.markup import STARTUP_CARD, extract_cards, html_extract_fields
 from gleaner.operators.ordering import ordered_index
 from gleaner.operators.reconcile import content_digest
-from gleaner.session import run_concurrently, work_dir
+from gleaner.session import broadcast_if_small, run_concurrently, work_dir
 from gleaner.sources.csv import csv_scan, csv_sink
 from gleaner.sources.responses import ingest_responses
 from gleaner.sources.tables import read_table
@@ -99,7 +99,9 @@ def startup_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     each name, on how many URLs, and the first such URL."""
     pages = listing_pages(spark, data_dir)
     latest = latest_successful_pages(pages)
-    chosen = pages.join(latest, ["page_id", "url"], "left_semi")
+    # One row per URL: broadcast after a size check, so the pages (with their
+    # html) are cut to the latest fetches without being shuffled.
+    chosen = pages.join(broadcast_if_small(latest), ["page_id", "url"], "left_semi")
     good, _ = ok_pages(chosen)
     cards = extract_cards(good.select("page_id", "html")).join(latest, "page_id")
     named = cards.filter(F.col("name").isNotNull() & (F.col("name") != ""))
@@ -120,7 +122,7 @@ def startup_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     each tag (a card counts once per tag) and on how many URLs it appears."""
     pages = listing_pages(spark, data_dir)
     latest = latest_successful_pages(pages)
-    good, _ = ok_pages(pages.join(latest, ["page_id", "url"], "left_semi"))
+    good, _ = ok_pages(pages.join(broadcast_if_small(latest), ["page_id", "url"], "left_semi"))
     cards = html_extract_fields(good, "html", STARTUP_CARD, {"tags": "ul.tags li[]"}, ["page_id", "url"])
     tags = cards.select("url", "page_id", "card_index", F.explode(F.array_distinct("tags")).alias("tag"))
     return tags.filter(F.col("tag") != "").groupBy("tag").agg(

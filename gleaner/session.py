@@ -83,3 +83,14 @@ def run_concurrently(*actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         futures = [pool.submit(a) for a in actions]
         return [f.result() for f in futures]
+
+
+def broadcast_if_small(df, max_rows: int = 1_000_000):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (one
+    bounded counting job decides), else ``df`` unchanged so the join shuffles.
+
+    Use for join sides whose size is data-dependent but usually small, where
+    waiting for adaptive execution would let the large side shuffle first.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

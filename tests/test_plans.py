@@ -68,6 +68,7 @@ def test_lookups_are_broadcast(plans):
     assert "BroadcastHashJoin" in plans["region_balance_mean"]
     assert "BroadcastHashJoin" in plans["active_registrations_by_sector"]
     assert "BroadcastHashJoin" in plans["indicator_hover_lookup"]
+    assert "BroadcastHashJoin" in plans["startup_name_counts"]
 
 
 def test_scan_reads_only_needed_columns(plans):
