@@ -86,8 +86,7 @@ class CardParser(HTMLParser):
         for k, v in attrs:
             if k == "class" and v:
                 classes = frozenset(v.split())
-            if k not in values:
-                values[k] = v if v is not None else ""
+            values[k] = v if v is not None else ""  # A repeated attribute keeps its last value.
         el = _Element(tag, classes)
         el.order = self.counter
         self.counter += 1

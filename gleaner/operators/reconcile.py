@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import digest
+from gleaner.session import broadcast_if_small
 
 
 def _side(df: DataFrame, prefix: str, key: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -126,7 +127,8 @@ def nest_children(parents: DataFrame, children: DataFrame, parent_key: str, chil
     then grouped once by key; a childless parent gets ``[]`` and 0. The array
     of one parent is, by definition, one value in one row.
     """
-    matched = children.join(parents.select(F.col(parent_key).alias(child_key)).distinct(), child_key, "left_semi")
+    keys = broadcast_if_small(parents.select(F.col(parent_key).alias(child_key)).distinct())
+    matched = children.join(keys, child_key, "left_semi")
     grouped = matched.groupBy(child_key).agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in cols]))).alias("_kids"))
     joined = parents.join(grouped, parents[parent_key] == grouped[child_key], "left")

@@ -132,3 +132,8 @@ def test_tag_counts_brute_force(spark, data_root, folder):
     want = {(t, s[0], len(s[1])) for t, s in stats.items()}
     got = {tuple(r) for r in pg.startup_tag_counts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_repeated_attribute_keeps_last_value():
+    cards = parse_cards('<div class="x" class="startup-card" data-id="a" data-id="b"></div>')
+    assert [(c["data_id"], c["featured"]) for c in cards] == [("b", False)]
