@@ -3,6 +3,8 @@ yearly count of information-sector locations, and batch appends."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from gleaner.sources.csv import csv_sink
 from gleaner.sources.responses import flatten_json_records, ingest_responses
 from gleaner.sources.tables import read_table, union_batches
 
+log = logging.getLogger(__name__)
+
 # The keys of an open-data registration record, in the service's order.
 RECORD_FIELDS = ["location_id", "dba_name", "naic_code", "naic_code_description", "location_start_date",
                  "location_end_date", "city", "business_zip", "supervisor_district", "location"]
@@ -109,6 +113,11 @@ def open_data_job(spark: SparkSession, responses: DataFrame, out_dir: str) -> di
                      *[(lambda n=name, d=df: d.write.parquet(f"{out_dir}/profile_{n}"))
                        for name, df in profiles.items()])
     counts = information_sector_by_year(records)
+    for row in saved[0].groupBy("status").count().orderBy("status").collect():
+        log.warning("skipped %d stored responses with status %s", row["count"], row["status"])
+    n_invalid = saved[1].count()
+    if n_invalid:
+        log.warning("skipped %d status-200 responses whose body is not JSON records", n_invalid)
     return {"rejects": saved[0], "invalid": saved[1], "records": kept, "counts": counts,
             **{f"profile_{k}": spark.read.parquet(f"{out_dir}/profile_{k}") for k in profiles}}
 

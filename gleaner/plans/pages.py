@@ -3,6 +3,8 @@ fields, page digests, changes between re-fetches, and a name directory."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from gleaner.sources.tables import read_table
 
 CARD_CSV_SCHEMA = "page_id bigint, card_index int, name string"
 
+log = logging.getLogger(__name__)
+
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_pages")
@@ -37,7 +41,12 @@ def scrape_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict:
     run_concurrently(lambda: rejects.write.parquet(f"{out_dir}/rejects"),
                      lambda: csv_sink(cards, f"{out_dir}/cards"))
     saved = csv_scan(spark, f"{out_dir}/cards", CARD_CSV_SCHEMA, missing_tokens=())
-    return {"cards": saved, "rejects": spark.read.parquet(f"{out_dir}/rejects"), "n_cards": saved.count()}
+    rejected = spark.read.parquet(f"{out_dir}/rejects")
+    n_cards = saved.count()
+    for row in rejected.groupBy("status").count().orderBy("status").collect():
+        log.warning("skipped %d stored pages with status %s", row["count"], row["status"])
+    log.info("collected %d startup cards into %s/cards", n_cards, out_dir)
+    return {"cards": saved, "rejects": rejected, "n_cards": n_cards}
 
 
 def startup_card_scrape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
