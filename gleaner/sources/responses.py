@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def ingest_responses(df: DataFrame, status: str = "status", ok: int = 200) -> tuple[DataFrame, DataFrame]:
+def ingest_responses(df: DataFrame, status: str = "status", ok: int = 200,
+                     error: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split responses into ``(accepted, rejects)``.
 
-    ``accepted`` holds rows whose status equals ``ok``; ``rejects`` holds the
-    rest with a ``reason`` column ``'status N'`` (``'status missing'`` when the
-    status is null). The two filters are complementary and null-safe, so the
-    outputs partition the input.
+    ``accepted`` holds rows whose status equals ``ok`` (and, with an ``error``
+    column, no transport error); ``rejects`` holds the rest with a ``reason``:
+    the error text when there is one, else ``'status N'`` (``'status missing'``
+    when the status is null). The two filters are complementary and null-safe,
+    so the outputs partition the input.
     """
     is_ok = F.coalesce(F.col(status) == F.lit(ok), F.lit(False))
-    accepted = df.filter(is_ok)
-    rejects = df.filter(~is_ok).withColumn(
-        "reason", F.concat(F.lit("status "), F.coalesce(F.col(status).cast("string"), F.lit("missing"))))
-    return accepted, rejects
+    status_reason = F.concat(F.lit("status "), F.coalesce(F.col(status).cast("string"), F.lit("missing")))
+    reason = status_reason
+    if error is not None:
+        is_ok = is_ok & F.col(error).isNull()
+        reason = F.coalesce(F.col(error).cast("string"), status_reason)
+    return df.filter(is_ok), df.filter(~is_ok).withColumn("reason", reason)
 
 
 def triage_flags(df: DataFrame, status: str = "status", ok: int = 200) -> DataFrame:

@@ -22,3 +22,48 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     if not batches:
         raise ValueError("no batches to append")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
+
+
+def file_manifest(spark: SparkSession, path: str, algorithms: Sequence[str] = ("md5",),
+                  recursive: bool = True) -> DataFrame:
+    """One row per file under ``path`` (any Hadoop URI or glob): ``path``,
+    ``size``, ``mtime`` and one lower-case hex digest column per algorithm.
+
+    Files are read in parallel by the binary-file source, so digests are
+    computed on the executors; the result has the shape the sync planner
+    (:func:`gleaner.operators.reconcile.sync_plan`) compares.
+    """
+    from pyspark.sql import functions as F
+
+    from gleaner.functions.text import digest
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
+    read = files.select(F.col("path"), F.col("length").alias("size"), F.col("modificationTime").alias("mtime"),
+                        *[digest(F.col("content"), alg).alias(alg.lower()) for alg in algorithms])
+    # File scans skip zero-byte files; they come from the listing instead, with
+    # the digests of empty content.
+    empty = _zero_byte_files(spark, path, recursive)
+    if not empty:
+        return read
+    rows = spark.createDataFrame(empty, "path string, size bigint, mtime timestamp")
+    return read.unionByName(rows.select(
+        "path", "size", "mtime", *[digest(F.lit(""), alg).alias(alg.lower()) for alg in algorithms]))
+
+
+def _zero_byte_files(spark: SparkSession, path: str, recursive: bool) -> list[tuple]:
+    """(path, 0, mtime) of the zero-byte files under ``path`` (metadata only)."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(conf)
+    out = []
+    for status in fs.globStatus(pattern) or []:
+        it = fs.listFiles(status.getPath(), recursive)
+        while it.hasNext():
+            f = it.next()
+            name = f.getPath().getName()
+            if f.getLen() == 0 and not name.startswith((".", "_")):
+                mtime = dt.datetime.fromtimestamp(f.getModificationTime() / 1000, dt.timezone.utc)
+                out.append((f.getPath().toString(), 0, mtime))
+    return out

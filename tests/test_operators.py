@@ -252,3 +252,33 @@ def test_box_ignores_nan_and_null(spark):
                                "k bigint, x double, y double")
     assert keys(charts.select_box(df, "x", "y", (0, 10), (0, 10)), "k") == [3]
     assert keys(charts.select_box(df, "x", "y", None, (0, 10)), "k") == [1, 2, 3]
+
+
+def test_ingest_responses_with_errors(spark):
+    from gleaner.sources.responses import ingest_responses
+    df = spark.createDataFrame([(1, 200, None), (2, 503, None), (3, None, "timeout"), (4, 200, "reset")],
+                               "id bigint, status int, err string")
+    ok, bad = ingest_responses(df, error="err")
+    assert [r.id for r in ok.collect()] == [1]
+    assert sorted((r.id, r.reason) for r in bad.collect()) == [(2, "status 503"), (3, "timeout"), (4, "reset")]
+
+
+def test_variant_paths(spark):
+    df = spark.createDataFrame([('{"a": {"b": [1, {"c": "x"}]}}',), ('{"a": 3}',)], "j string").select(
+        F.parse_json("j").alias("v"))
+    out = nested.project_paths(df, {"c": "v.a.b[1].c", "first": "v.a.b[0]"}).collect()
+    assert [(r.c, r.first) for r in out] == [("x", "1"), (None, None)]
+
+
+def test_file_manifest_digests(spark, scratch_dir):
+    import hashlib
+    import os
+    from gleaner.sources.tables import file_manifest
+    os.makedirs(f"{scratch_dir}/files/sub")
+    blobs = {"a.txt": b"alpha", "sub/b.bin": bytes(range(256)), "empty": b""}
+    for name, data in blobs.items():
+        with open(f"{scratch_dir}/files/{name}", "wb") as f:
+            f.write(data)
+    got = {r.path.split("/files/")[1]: (r.size, r.md5, r.sha256)
+           for r in file_manifest(spark, f"{scratch_dir}/files", ("md5", "sha256")).collect()}
+    assert got == {k: (len(v), hashlib.md5(v).hexdigest(), hashlib.sha256(v).hexdigest()) for k, v in blobs.items()}
