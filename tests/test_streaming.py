@@ -106,8 +106,9 @@ def test_page_stream_matches_batch(spark, data_root, scratch_dir):
     (sfx.fetch_stream_ingest, fx.fetch_records_flatten),
     (spg.page_stream_extract, lambda s, d: pg.page_cards(s, d).select("page_id", "card_index", "name")),
 ])
-def test_registered_streams_match_batch(spark, data_root, job, batch):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registered_streams_match_batch(spark, data_root, job, batch, folder):
+    data_dir = f"{data_root}/{folder}"
     assert sorted(job(spark, data_dir).collect()) == sorted(batch(spark, data_dir).collect())
 
 
