@@ -75,13 +75,18 @@ FROM r
 FLATTENED_RECORDS_SQL = _flatten_sql()
 
 
-def information_sector_by_year(records: DataFrame, prefix: str = "51",
+def information_sector_records(records: DataFrame, prefix: str = "51",
                                after: str = "2018-01-01T00:00:00") -> DataFrame:
-    """Records whose raw code starts with ``prefix`` and whose parsed start is
-    strictly after ``after``, counted per start year."""
+    """Records whose raw code starts with ``prefix`` (case-sensitive, no
+    trimming) and whose parsed start is strictly after ``after``."""
     start = parse_local_datetime(F.col("location_start_date"))
-    kept = records.filter(F.col("naic_code").startswith(prefix) & (start > F.lit(after).cast("timestamp_ntz")))
-    return (kept.groupBy(F.year(start).cast("int").alias("start_year"))
+    return records.filter(F.col("naic_code").startswith(prefix) & (start > F.lit(after).cast("timestamp_ntz")))
+
+
+def count_by_start_year(records: DataFrame) -> DataFrame:
+    """Records per calendar year of their parsed start, years ascending."""
+    start = parse_local_datetime(F.col("location_start_date"))
+    return (records.groupBy(F.year(start).cast("int").alias("start_year"))
             .agg(F.count(F.lit(1)).alias("n_records")).orderBy("start_year"))
 
 
@@ -100,9 +105,7 @@ def open_data_job(spark: SparkSession, responses: DataFrame, out_dir: str) -> di
                      lambda: invalid.write.parquet(f"{out_dir}/invalid"),
                      lambda: records.write.parquet(f"{out_dir}/all_records"))
     records = spark.read.parquet(f"{out_dir}/all_records")
-    start = parse_local_datetime(F.col("location_start_date"))
-    kept = records.filter(F.col("naic_code").startswith("51") &
-                          (start > F.lit("2018-01-01T00:00:00").cast("timestamp_ntz")))
+    kept = information_sector_records(records)
     saved = spark.read.parquet(f"{out_dir}/rejects"), spark.read.parquet(f"{out_dir}/invalid")
     profiles = {
         "schema": profile.schema_profile(kept),
@@ -112,7 +115,7 @@ def open_data_job(spark: SparkSession, responses: DataFrame, out_dir: str) -> di
     run_concurrently(lambda: csv_sink(kept, f"{out_dir}/records"),
                      *[(lambda n=name, d=df: d.write.parquet(f"{out_dir}/profile_{n}"))
                        for name, df in profiles.items()])
-    counts = information_sector_by_year(records)
+    counts = count_by_start_year(kept)
     for row in saved[0].groupBy("status").count().orderBy("status").collect():
         log.warning("skipped %d stored responses with status %s", row["count"], row["status"])
     n_invalid = saved[1].count()
