@@ -61,11 +61,13 @@ class _Element:
         self.card: dict | None = None
         self.captures: list[tuple[dict, str]] = []
         self.text: list[str] = []
+        self.order = 0
 
 
 class CardParser(HTMLParser):
-    """Collects one dict per card: its flags, attributes and the stripped text
-    of the first descendant matching each field selector."""
+    """Collects one dict per card: its flags, attributes and, per field, the
+    stripped text of the first matching descendant (or of every match, in
+    start-tag order, for a list field)."""
 
     def __init__(self, card: str = STARTUP_CARD, fields: dict[str, str] | None = None,
                  attrs: dict[str, str] | None = None, flags: dict[str, str] | None = None):
