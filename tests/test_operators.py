@@ -282,3 +282,17 @@ def test_file_manifest_digests(spark, scratch_dir):
     got = {r.path.split("/files/")[1]: (r.size, r.md5, r.sha256)
            for r in file_manifest(spark, f"{scratch_dir}/files", ("md5", "sha256")).collect()}
     assert got == {k: (len(v), hashlib.md5(v).hexdigest(), hashlib.sha256(v).hexdigest()) for k, v in blobs.items()}
+
+
+def test_csv_tokens_do_not_poison_numbers(spark, scratch_dir):
+    path = f"{scratch_dir}/tokens.csv"
+    with open(path, "w") as f:
+        f.write('id,val,when,flag,name\n1,2.5,2020-01-01T00:00:00,true,"a, b"\n2,NA,,NULL,\n3,NaN,N/A,false,"x ""y"""\n')
+    df = csv_scan(spark, path)
+    assert dict(df.dtypes) == {"id": "bigint", "val": "double", "when": "timestamp", "flag": "boolean", "name": "string"}
+    rows = df.orderBy("id").collect()
+    assert [r.val for r in rows] == [2.5, None, None]
+    assert [r.flag for r in rows] == [True, None, False]
+    assert [r.name for r in rows] == ["a, b", None, 'x "y"']
+    typed = csv_scan(spark, path, "id bigint, val double, when string, flag boolean, name string", ("", "NA"))
+    assert [r.when for r in typed.orderBy("id").collect()] == ["2020-01-01T00:00:00", None, "N/A"]
