@@ -46,8 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and sc.master.startswith("local"):
         # A single-machine session has no cluster to share with, so a fresh
         # local folder is as good as any; clusters must name a shared one.
+        # (The setting itself cannot change at run time; the context's folder can.)
         root = tempfile.mkdtemp(prefix="gleaner-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -64,13 +64,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` when unset."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return fallback.rstrip("/")
+    """Use the configured checkpoint folder, or ``fallback`` when none is set
+    (``spark.checkpoint.dir`` is fixed at start-up, so the fallback becomes the
+    context's checkpoint folder)."""
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def run_concurrently(*actions: Callable[[], object]) -> list:
