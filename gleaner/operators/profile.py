@@ -100,29 +100,51 @@ def _long_values(df: DataFrame, cols: Sequence[str], value: Column) -> DataFrame
 
 def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),
                       names: Sequence[str] | None = None, count_name: str = "n",
-                      in_memory_limit: int = 100_000) -> DataFrame:
+                      in_memory_limit: int = 1_000_000, extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Exact percentiles of ``value`` per ``by`` group, by linear interpolation at
     position ``p * (n - 1)`` of the sorted non-null, non-NaN values (``p`` a fraction).
 
-    Returns ``by``, ``count_name`` and one column per ``p`` for groups with at
-    least one value. One aggregate first measures the largest group. Groups
-    that all fit ``in_memory_limit`` values use Spark's exact ``percentile``.
+    Returns ``by``, ``count_name`` (the number of values) and one column per
+    ``p``. Without ``extra_aggs`` only groups with at least one value appear;
+    with them, every group of ``df`` appears with those aggregates too (and
+    null percentiles where it has no values). One aggregate first measures the
+    largest group. Groups that all fit ``in_memory_limit`` values use Spark's
+    exact ``percentile`` in a single pass with the extra aggregates.
     Otherwise the values are range-sorted across the cluster and numbered
     (:func:`ordered_index`), and only the two neighbouring values of each
     requested position are joined back, so no task ever holds a whole group.
     """
     by = list(by)
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
-    vals = df.select(*by, F.col(value).cast("double").alias("_pv")).filter(
-        F.col("_pv").isNotNull() & ~F.isnan("_pv"))
+    clean = F.col(value).cast("double")
+    base = df.withColumn("_pv", F.when(~F.isnan(clean), clean))
     # Size check: when no group holds more than in_memory_limit values, each
     # group's values fit one task's memory and the built-in exact percentile
     # (same interpolation) is cheaper than a cluster-wide sort.
-    biggest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    biggest = base.groupBy(*by).agg(F.count("_pv").alias("_n")).agg(F.max("_n")).first()[0]
     if biggest is None or biggest <= in_memory_limit:
-        agg = vals.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name),
-                                    F.percentile("_pv", [float(p) for p in ps]).alias("_pq"))
-        return agg.select(*by, count_name, *[F.col("_pq")[i].alias(nm) for i, nm in enumerate(names)])
+        agg = base.groupBy(*by).agg(F.count("_pv").alias(count_name),
+                                    F.percentile("_pv", [float(p) for p in ps]).alias("_pq"), *extra_aggs)
+        extra_names = [c for c in agg.columns if c not in (*by, count_name, "_pq")]
+        out = agg.select(*by, count_name, *[F.col("_pq")[i].alias(nm) for i, nm in enumerate(names)], *extra_names)
+        return out if extra_aggs else out.filter(F.col(count_name) > 0)
+    vals = base.select(*by, "_pv").filter(F.col("_pv").isNotNull())
+    result = _sorted_percentiles(vals, ps, by, names, count_name)
+    if not extra_aggs:
+        return result
+    extra = base.groupBy(*by).agg(*extra_aggs)
+    res = result.select(*[F.col(b).alias(f"_e_{b}") for b in by], count_name, *names)
+    cond = F.lit(True)
+    for b in by:
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_e_{b}"))
+    joined = extra.join(res, cond, "left")
+    return joined.select(*by, F.coalesce(F.col(count_name), F.lit(0)).alias(count_name), *names,
+                         *[c for c in extra.columns if c not in by])
+
+
+def _sorted_percentiles(vals: DataFrame, ps: Sequence[float], by: list[str], names: list[str],
+                        count_name: str) -> DataFrame:
+    """Percentiles of non-null ``_pv`` per group from a distributed sort."""
     indexed, sizes = indexed_with_sizes(vals, [F.col("_pv").asc()], by, out="_pidx")
     counts = sizes.withColumnRenamed("_size", "_pn")
     wanted = counts.select(*by, "_pn", F.explode(F.array(*[

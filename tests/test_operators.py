@@ -296,3 +296,12 @@ def test_csv_tokens_do_not_poison_numbers(spark, scratch_dir):
     assert [r.name for r in rows] == ["a, b", None, 'x "y"']
     typed = csv_scan(spark, path, "id bigint, val double, when string, flag boolean, name string", ("", "NA"))
     assert [r.when for r in typed.orderBy("id").collect()] == ["2020-01-01T00:00:00", None, "N/A"]
+
+
+def test_percentile_extra_aggregates_both_paths(spark):
+    rows = [("a", 1.0, 500), ("a", None, 200), ("a", 3.0, 503), ("b", None, 200), ("c", float("nan"), 500)]
+    df = spark.createDataFrame(rows, "g string, v double, s int")
+    extra = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("s") >= 500).alias("errors")]
+    for limit in (1_000_000, 1):
+        got = sorted(tuple(r) for r in profile.exact_percentiles(df, "v", [0.5], ["g"], ["p50"], "n", limit, extra).collect())
+        assert got == [("a", 2, 2.0, 3, 2), ("b", 0, None, 1, 0), ("c", 0, None, 1, 1)]
