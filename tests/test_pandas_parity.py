@@ -77,3 +77,18 @@ def test_csv_scan_matches_read_csv(spark, table, scratch_dir):
     for col in ("year", "pop", "lifeExp", "gdpPercap"):
         for x, y in zip(a[col], b[col]):
             assert (pd.isna(x) and pd.isna(y)) or float(x) == float(y), (col, x, y)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_categorical_describe_matches_pandas(spark, data_root, folder):
+    from gleaner.plans.registrations import registrations
+    data_dir = f"{data_root}/{folder}"
+    got = {r.column_name: r for r in profile.describe_categorical(registrations(spark, data_dir)).collect()}
+    pdf = pd.read_parquet(f"{data_dir}/registrations.parquet")
+    text = [c for c in pdf.columns if c not in ("record_id", "loaded_at")]
+    want = pdf[text].describe()
+    for col in text:
+        g, w = got[col], want[col]
+        assert (g["count"], g["n_unique"], g["freq"]) == (int(w["count"]), int(w["unique"]), int(w["freq"])), col
+        # pandas breaks ties by first appearance; both tops must be most frequent.
+        assert int((pdf[col] == g["top"]).sum()) == int(w["freq"])
