@@ -2,56 +2,49 @@
 
 Each merge reads the newest committed version, unions the new rows, keeps the
 winning row per key with one partial-aggregating ``max_by`` / ``min_by``, and
-writes the result as the next version. A version counts only once Spark's
-committer has written its ``_SUCCESS`` marker, so a run stopped half-way
-leaves an ignored folder and the next run simply writes a higher version:
-nothing is lost or doubled. Merging the same rows again, in any order or in
-any batches, yields the same table because the winner is defined by a total
-order on the rows, not by arrival.
+writes the result to a new, uniquely named folder. The merge commits by
+appending one entry to the table's commit log (a small JSON table under
+``_log``) after the data is fully written, so a run stopped half-way leaves
+an unlogged folder that readers ignore, and the next run simply writes a
+newer version: nothing is lost, doubled or overwritten. Merging the same rows
+again, in any order or in any batches, yields the same table because the
+winner is defined by a total order on the rows, not by arrival. One writer at
+a time is assumed.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{8})$")
+LOG_SCHEMA = "version bigint, folder string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The table's commit log (empty before the first merge)."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).json(f"{path.rstrip('/')}/_log")
+    except AnalysisException:
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def list_versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
-    """(committed, all) version numbers under ``path``, ascending."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return [], []
-    committed, every = [], []
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if not m:
-            continue
-        n = int(m.group(1))
-        every.append(n)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            committed.append(n)
-    return sorted(committed), sorted(every)
+def current_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(version, data folder) of the newest committed version, or None."""
+    row = read_log(spark, path).orderBy(F.col("version").desc()).limit(1).collect()
+    return (row[0]["version"], row[0]["folder"]) if row else None
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest committed version, or an empty table with ``schema``."""
-    committed, _ = list_versions(spark, path)
-    if not committed:
+    current = current_version(spark, path)
+    if current is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v{committed[-1]:08d}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{current[1]}")
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],
@@ -73,9 +66,13 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: Sequen
     version. ``order`` columns decide which row of a key wins (largest, or
     smallest with ``earliest``); they may be expressions over the table's
     columns and must make the order total up to equal rows."""
-    current = read_current(spark, path, updates.schema)
-    merged = latest_per_key(current.unionByName(updates), key, order, earliest)
-    _, every = list_versions(spark, path)
-    version = f"{path.rstrip('/')}/v{(every[-1] + 1 if every else 1):08d}"
-    merged.write.mode("errorifexists").parquet(version)
-    return spark.read.schema(updates.schema).parquet(version)
+    root = path.rstrip("/")
+    current = current_version(spark, root)
+    base = (spark.read.schema(updates.schema).parquet(f"{root}/{current[1]}") if current
+            else spark.createDataFrame([], updates.schema))
+    merged = latest_per_key(base.unionByName(updates), key, order, earliest)
+    version = (current[0] + 1) if current else 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(version, folder)], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_log")
+    return spark.read.schema(updates.schema).parquet(f"{root}/{folder}")

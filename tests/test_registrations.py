@@ -64,7 +64,7 @@ def test_stopped_version_is_ignored(spark, data_root, scratch_dir):
     rows = reg.registrations(spark, data_dir)
     path = f"{scratch_dir}/current"
     first = sorted(reg.upsert_current(spark, path, rows).collect())
-    # A version folder without a commit marker, as a stopped run leaves it.
-    rows.limit(5).write.parquet(f"{path}/v00000002/part-stopped")
+    # A data folder that never reached the commit log, as a stopped run leaves it.
+    rows.limit(5).write.parquet(f"{path}/v00000002-stopped")
     assert sorted(read_current(spark, path, rows.schema).collect()) == first
     assert sorted(reg.upsert_current(spark, path, rows).collect()) == first
