@@ -9,9 +9,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time (all timestamp formatting is
-# in UTC), adaptive execution for runtime re-planning and skew splitting.
+# Settings the jobs are designed for: UTC session time, adaptive execution for
+# runtime re-planning and skew splitting, Arrow transfer, no web UI, and
+# removal of checkpoint files once the data they hold is no longer referenced.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
