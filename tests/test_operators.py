@@ -305,3 +305,24 @@ def test_percentile_extra_aggregates_both_paths(spark):
     for limit in (1_000_000, 1):
         got = sorted(tuple(r) for r in profile.exact_percentiles(df, "v", [0.5], ["g"], ["p50"], "n", limit, extra).collect())
         assert got == [("a", 2, 2.0, 3, 2), ("b", 0, None, 1, 0), ("c", 0, None, 1, 1)]
+
+
+def test_ancestry_deep_and_broken_chains(spark):
+    from gleaner.operators.hierarchy import ancestry, subtree_totals
+    # Made-up forest: a chain 1 <- 2 <- ... <- 38, a branch under a deleted
+    # parent 999, and a lone root.
+    links = [(1, None)] + [(i, i - 1) for i in range(2, 39)] + [(100, 999), (101, 100), (102, 101), (200, None)]
+    df = spark.createDataFrame(links, "node_id bigint, parent_id bigint")
+    parent = dict(links)
+    want = {}
+    for n in parent:
+        chain, cur = [], parent[n]
+        while cur is not None and cur in parent:
+            chain.append(cur)
+            cur = parent[cur]
+        want[n] = (len(chain), chain, chain[-1] if chain else n, cur is not None)
+    got = {r.node_id: (r.depth, r.ancestors, r.root_id, r.broken) for r in ancestry(df).collect()}
+    assert got == want
+    members = spark.createDataFrame([(38, 5), (102, 7)], "node_id bigint, weight bigint")
+    totals = {r.ancestor: (r.n_members, r.total_weight) for r in subtree_totals(ancestry(df), members).collect()}
+    assert totals[1] == (1, 5) and totals[37] == (1, 5) and totals[100] == (1, 7) and 999 not in totals
