@@ -121,6 +121,8 @@ def nearest_points(df: DataFrame, probes: DataFrame, x: str, y: str, keys: Seque
     Output: probe key, ``keys`` and ``distance``; null when nothing is in range.
     """
     r = float(radius)
+    if not r > 0:
+        raise ValueError("radius must be a positive number of data units")
     pts = df.filter(usable(F.col(x)) & usable(F.col(y))).select(
         *keys, F.col(x).alias("_x"), F.col(y).alias("_y"),
         F.floor(F.col(x) / r).alias("_cx"), F.floor(F.col(y) / r).alias("_cy"))

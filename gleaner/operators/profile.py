@@ -115,6 +115,8 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
     requested position are joined back, so no task ever holds a whole group.
     """
     by = list(by)
+    if not ps or any(not 0.0 <= float(p) <= 1.0 for p in ps):
+        raise ValueError("percentiles are fractions between 0 and 1")
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
     clean = F.col(value).cast("double")
     base = df.withColumn("_pv", F.when(~F.isnan(clean), clean))

@@ -326,3 +326,11 @@ def test_ancestry_deep_and_broken_chains(spark):
     members = spark.createDataFrame([(38, 5), (102, 7)], "node_id bigint, weight bigint")
     totals = {r.ancestor: (r.n_members, r.total_weight) for r in subtree_totals(ancestry(df), members).collect()}
     assert totals[1] == (1, 5) and totals[37] == (1, 5) and totals[100] == (1, 7) and 999 not in totals
+
+
+def test_parameter_validation(spark, fruit):
+    probes = spark.createDataFrame([(1, 1.0, 1.0)], "probe_id bigint, px double, py double")
+    with pytest.raises(ValueError):
+        charts.nearest_points(fruit, probes, "x", "y", ["customdata"], 0)
+    with pytest.raises(ValueError):
+        profile.exact_percentiles(fruit, "y", [95], ["fruit"])
