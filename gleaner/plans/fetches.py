@@ -23,6 +23,7 @@ RECORD_FIELDS = ["location_id", "dba_name", "naic_code", "naic_code_description"
 
 
 def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored responses of the open-data service."""
     return read_table(spark, data_dir, "registration_fetches")
 
 

@@ -24,6 +24,7 @@ INDICATOR_CSV_MISSING = ("", "NA", "NaN", "null")
 
 
 def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country indicator table."""
     return read_table(spark, data_dir, "indicators")
 
 

@@ -13,6 +13,7 @@ from gleaner.sources.tables import read_table
 
 
 def operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-running operations table."""
     return read_table(spark, data_dir, "operations")
 
 

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored startup-directory pages, every fetch of every URL."""
     return read_table(spark, data_dir, "listing_pages")
 
 
@@ -57,6 +58,7 @@ def startup_card_scrape(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card of every status-200 page with all extracted fields."""
     good, _ = ok_pages(listing_pages(spark, data_dir))
     return extract_cards(good.select("page_id", "html"))
 

@@ -21,6 +21,7 @@ REGISTRATION_COLUMNS = ["record_id", "location_id", "dba_name", "naic_code", "na
 
 
 def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered business locations, every field as the service returns it."""
     return read_table(spark, data_dir, "registrations")
 
 

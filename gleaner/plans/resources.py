@@ -21,10 +21,12 @@ KEYS = ["resource_id", "snapshot_date"]
 
 
 def resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud resources of every snapshot."""
     return read_table(spark, data_dir, "resources")
 
 
 def snapshot(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """Resources of one snapshot date (pushed to the scan as a filter)."""
     return resources(spark, data_dir).filter(F.col("snapshot_date") == F.lit(day).cast("date"))
 
 
