@@ -68,3 +68,14 @@ def test_stopped_version_is_ignored(spark, data_root, scratch_dir):
     rows.limit(5).write.parquet(f"{path}/v00000002-stopped")
     assert sorted(read_current(spark, path, rows.schema).collect()) == first
     assert sorted(reg.upsert_current(spark, path, rows).collect()) == first
+
+
+def test_quarantine_tables_partition_the_rows(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/odd"
+    held = reg.registration_quarantine(spark, data_dir, out_dir=scratch_dir)
+    clean = spark.read.parquet(f"{scratch_dir}/clean")
+    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    total = reg.registrations(spark, data_dir)
+    assert clean.count() + quarantined.count() == total.count()
+    assert clean.join(quarantined, "record_id", "left_semi").count() == 0
+    assert held.count() == quarantined.count() and set(clean.columns) == set(total.columns)
