@@ -28,3 +28,39 @@ def test_duration_labels(spark):
     df = spark.createDataFrame([(0,), (1,), (60,), (90,), (7200,), (259200,), (-30,), (None,)], "s bigint")
     got = [r[0] for r in df.select(duration_label(F.col("s"))).collect()]
     assert got == ["0 seconds", "1 second", "1 minute", "1 minute", "2 hours", "3 days", "-30 seconds", None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_repeated_plans_converge_to_the_source(spark, data_root, folder):
+    from gleaner.operators.reconcile import sync_plan
+    from gleaner.sources.tables import read_table
+    data_dir = f"{data_root}/{folder}"
+    rows = read_table(spark, data_dir, "object_listings").collect()
+    src = {r.path: (r.size, r.md5, r.mtime, r.mode) for r in rows if r.listing == "source"}
+    state = {r.path: (r.size, r.md5, r.mtime, r.mode) for r in rows if r.listing == "destination"}
+    schema = "path string, size bigint, md5 string, mtime timestamp, mode int"
+    src_df = spark.createDataFrame([(p, *v) for p, v in src.items()], schema)
+    # Each pass applies only the first action per path, as the plan states.
+    for _ in range(3):
+        dst_df = spark.createDataFrame([(p, *v) for p, v in state.items()], schema)
+        actions = sync_plan(src_df, dst_df).collect()
+        if not actions:
+            break
+        for a in actions:
+            if a.action == "copy":
+                assert a.bytes_to_copy == src[a.path][0]
+                state[a.path] = src[a.path]
+            elif a.action == "remove":
+                del state[a.path]
+            elif a.action == "mtime_src_to_dst":
+                state[a.path] = (*state[a.path][:2], src[a.path][2], state[a.path][3])
+            elif a.action == "posix_src_to_dst":
+                state[a.path] = (*state[a.path][:3], src[a.path][3])
+    else:
+        raise AssertionError("plans did not converge")
+    assert set(state) == set(src)
+    for p, (size, md5, mtime, mode) in src.items():
+        got = state[p]
+        # Equal size with a digest unknown on either side counts as the same content.
+        assert got[0] == size and got[2] == mtime and got[3] == mode
+        assert got[1] == md5 or got[1] is None or md5 is None
