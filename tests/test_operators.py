@@ -334,3 +334,14 @@ def test_parameter_validation(spark, fruit):
         charts.nearest_points(fruit, probes, "x", "y", ["customdata"], 0)
     with pytest.raises(ValueError):
         profile.exact_percentiles(fruit, "y", [95], ["fruit"])
+
+
+def test_deep_pages_match_top_k_pages(spark, data_root, monkeypatch):
+    from gleaner.operators import ordering
+    df = spark.read.parquet(f"{data_root}/odd/indicators.parquet")
+    # Compared as text: NaN values never compare equal as numbers.
+    shallow = [sorted(map(repr, page_rows(df, ["country", "year"], p, 37).collect())) for p in range(0, 12)]
+    monkeypatch.setattr(ordering, "_TOP_K_PAGING_LIMIT", 0)
+    deep = [sorted(map(repr, page_rows(df, ["country", "year"], p, 37).collect())) for p in range(0, 12)]
+    assert shallow == deep
+    assert sum(len(p) for p in deep) == df.count()
