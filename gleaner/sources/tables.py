@@ -1,11 +1,16 @@
-"""Loading the named Parquet tables of a data folder."""
+"""Tables and files: the named Parquet tables of a data folder, appending
+batches by column name, and manifests of stored files with their digests."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gleaner.functions.text import digest
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,9 +38,6 @@ def file_manifest(spark: SparkSession, path: str, algorithms: Sequence[str] = ("
     computed on the executors; the result has the shape the sync planner
     (:func:`gleaner.operators.reconcile.sync_plan`) compares.
     """
-    from pyspark.sql import functions as F
-
-    from gleaner.functions.text import digest
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
     read = files.select(F.col("path"), F.col("length").alias("size"), F.col("modificationTime").alias("mtime"),
                         *[digest(F.col("content"), alg).alias(alg.lower()) for alg in algorithms])
@@ -51,8 +53,6 @@ def file_manifest(spark: SparkSession, path: str, algorithms: Sequence[str] = ("
 
 def _zero_byte_files(spark: SparkSession, path: str, recursive: bool) -> list[tuple]:
     """(path, 0, mtime) of the zero-byte files under ``path`` (metadata only)."""
-    import datetime as dt
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(path)
