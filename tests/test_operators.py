@@ -158,6 +158,7 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
 
 def test_json_records(spark, scratch_dir):
     path = f"{scratch_dir}/r.json"
+    # Made-up records with ragged keys.
     with open(path, "w") as f:
         f.write('[{"a": "1", "b": {"c": 2}}, {}, {"a": null, "d": "x"}]')
     df = json_records_scan(spark, path)
@@ -239,6 +240,7 @@ def test_double_text_matches_python_repr(spark):
 
 
 def test_row_count_and_patterns(spark):
+    # Made-up request paths.
     df = spark.createDataFrame([("/api/v1/orders/7",), ("/x/api/v2/a",), (None,), ("/api/v3",)], "u string")
     assert profile.row_count(df).first().n_rows == 4
     assert keys(filters.match_any_pattern(df, "u", ["/api/v1/orders", "/api/v2/"]), "u") == ["/api/v1/orders/7"]
