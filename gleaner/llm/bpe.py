@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
@@ -26,6 +27,8 @@ from gleaner.llm.vocabulary import SPLIT_PATTERN, default_rank_file, ranks, shar
 
 # Documents sort behind the words of their block.
 AFTER_WORDS = 2**31 - 1
+# Documents whose word numbers are packed into one row.
+TOGETHER = 50
 OUTPUT_BYTES = 1 << 24
 
 
@@ -35,24 +38,19 @@ class _Numbers(dict):
         return number
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str], list, list[np.ndarray]]]:
-    """Per Arrow batch: block key, distinct words, doc_ids, word numbers by document."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    partition = TaskContext.get().partitionId()
-    for n, batch in enumerate(batches):
-        numbers = _Numbers()
-        docs = [np.fromiter(map(numbers.__getitem__, split(text.as_py() or "")), dtype="<u4") for text in batch.column(1)]
-        words = list(numbers)
-        # The words are part of the key: were the rows ever read in another
-        # order, blocks would miss their words and fail instead of mixing up.
-        seen = xxhash.xxh64(f"{partition} {n}")
-        for start in range(0, len(words), 1000):
-            seen.update("\0".join(words[start:start + 1000]))
-        yield seen.intdigest() >> 1, words, batch.column(0).to_pylist(), docs
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Every Arrow batch of a task is a block; Spark bounds its rows and bytes."""
+    first = TaskContext.get().partitionId() << 24
+    return ((first + n, batch) for n, batch in enumerate(batches))
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, words, _, _ in _numbered(batches):
+    split = regex.compile(SPLIT_PATTERN).findall
+    for block, batch in _blocks(batches):
+        seen: dict[str, None] = {}
+        for text in batch.column(1):
+            seen.update(dict.fromkeys(split(text.as_py() or "")))
+        words = list(seen)  # in order of first use, like _Numbers
         for start in range(0, len(words), 100_000):
             part = words[start:start + 100_000]
             yield pa.RecordBatch.from_arrays(
@@ -61,16 +59,25 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, _, ids, docs in _numbered(batches):
-        # Split into byte planes, as high bytes are mostly alike, and packed.
-        packed = [pa.compress(d.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True) for d in docs]
-        for start in range(0, len(ids), 1000):
-            rows = slice(start, start + 1000)
-            n = len(ids[rows])
+    split = regex.compile(SPLIT_PATTERN).findall
+    for block, batch in _blocks(batches):
+        numbers = _Numbers()
+        for start in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(start, TOGETHER)
+            texts = [text or "" for text in part.column(1).to_pylist()]
+            docs = [np.fromiter(map(numbers.__getitem__, split(text)), dtype="<u4") for text in texts]
+            # Split into byte planes, as high bytes are mostly alike, and packed.
+            planes = np.concatenate(docs).view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, block)), pa.array(np.full(n, AFTER_WORDS, dtype=np.int32)), pa.array(packed[rows], pa.binary()),
-                 pa.array(ids[rows], pa.int64()), pa.array([len(d) for d in docs[rows]], pa.int32())],
-                names=["block", "number", "data", "doc_id", "n_words"])
+                [pa.array([block]), pa.array([AFTER_WORDS], pa.int32()), pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary()),
+                 pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([[len(d) for d in docs]], pa.list_(pa.int32())),
+                 pa.array([[xxhash.xxh32_intdigest(text) for text in texts]], pa.list_(pa.int64()))],
+                names=["block", "number", "data", "doc_ids", "n_words", "digests"])
+
+
+def _id_type(content: bytes) -> np.dtype:
+    """The smallest numbers that hold the vocabulary's ids, for the shuffle."""
+    return np.dtype("<u2" if max(ranks(content).values()) < 1 << 16 else "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -81,15 +88,17 @@ def _encoder(content: bytes) -> tiktoken.Encoding:
 def _encode_words(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(shared.value).encode_ordinary
-        word, ids = None, b""
+        word, ids, id_type = None, b"", _id_type(shared.value)
         for batch in batches:
             out = []
             for other in batch.column(2).to_pylist():  # sorted: each distinct word is encoded once
                 if other != word:
-                    word, ids = other, np.array(encode(other), dtype="<u4").tobytes()
+                    word, ids = other, np.array(encode(other), dtype=id_type).tobytes()
                 out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())],
-                                             names=["block", "number", "data"])
+            encoded = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())],
+                                                 names=["block", "number", "data"])
+            # Neighbouring rows that are alike take less room in the next shuffle.
+            yield encoded.sort_by([("block", "ascending"), ("number", "ascending")])
 
     return run
 
@@ -119,8 +128,9 @@ def _reassemble(shared):
 
     def word_ids(parts: list[pa.Array]) -> Pieces:
         data = pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-        lengths = np.diff(np.frombuffer(data.buffers()[1], dtype=np.int32)[data.offset:data.offset + len(data) + 1]) if len(data) else np.zeros(0, np.int32)
-        return Pieces(lengths // 4, np.frombuffer(b"".join(data.to_pylist()), dtype="<u4"))
+        lengths = pc.binary_length(data).to_numpy().astype(np.int64)
+        id_type = _id_type(shared.value)
+        return Pieces(lengths // id_type.itemsize, np.frombuffer(b"".join(data.to_pylist()), dtype=id_type))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = _token_bytes(shared.value)
@@ -141,15 +151,19 @@ def _reassemble(shared):
                     continue
                 if table is None:
                     table, parts = word_ids(parts), []
-                for packed, doc_id, n in zip(*(part.column(i).to_pylist() for i in (2, 3, 4))):
-                    planes = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd", asbytes=True), dtype=np.uint8)
-                    ids = table.gather(np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel())
-                    decoded = token_bytes.gather(ids).tobytes()
-                    rows.append((doc_id, len(ids), ids.tobytes(), decoded))
-                    size += len(decoded) + 4 * len(ids)
-                    if size > OUTPUT_BYTES:
-                        yield batch_of(rows)
-                        rows, size = [], 0
+                for packed, doc_ids, n_words, digests in zip(*(part.column(i).to_pylist() for i in (2, 3, 4, 5))):
+                    planes = np.frombuffer(pa.decompress(packed, 4 * sum(n_words), codec="zstd", asbytes=True), dtype=np.uint8)
+                    numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+                    for doc_id, own, digest in zip(doc_ids, np.split(numbers, np.cumsum(n_words)[:-1]), digests):
+                        ids = table.gather(own).astype("<u4")
+                        decoded = token_bytes.gather(ids).tobytes()
+                        if xxhash.xxh32_intdigest(decoded) != digest:
+                            raise ValueError(f"document {doc_id} changed between its two reads; read docs from files")
+                        rows.append((doc_id, len(ids), ids.tobytes(), decoded))
+                        size += len(decoded) + 4 * len(ids)
+                        if size > OUTPUT_BYTES:
+                            yield batch_of(rows)
+                            rows, size = [], 0
         if rows:
             yield batch_of(rows)
 
@@ -177,7 +191,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     encoded = (texts.mapInArrow(_words, "block long, number int, word string")
                .repartition("word").sortWithinPartitions("word")
                .mapInArrow(_encode_words(shared), "block long, number int, data binary"))
-    placed = texts.mapInArrow(_positions, "block long, number int, data binary, doc_id long, n_words int")
+    placed = texts.mapInArrow(_positions, "block long, number int, data binary, doc_ids array<long>, n_words array<int>, digests array<long>")
     return (placed.unionByName(encoded, allowMissingColumns=True)
             .repartition("block").sortWithinPartitions("block", "number")
             .mapInArrow(_reassemble(shared), "doc_id long, n_tokens long, ids binary, decoded binary"))
