@@ -125,6 +125,21 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
                          (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
 
 
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their text, with all their columns."""
+    plain = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "")
+    named = docs.withColumn("_text_key", F.concat_ws("|", "doc_id", F.sha2(plain, 256)))
+    dropped = written(duplicate_groups(docs).filter("not kept")
+                      .select(F.concat_ws("|", "doc_id", "text_sha256").alias("_text_key"),
+                              F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats")), "dropped-texts")
+    kept = named.join(dropped.filter("not repeats"), "_text_key", "left_anti")
+    repeats = dropped.filter("repeats").select("_text_key")
+    if not repeats.isEmpty():  # whole rows that occur again under their own doc_id
+        kept = kept.join(repeats, "_text_key", "left_anti").union(
+            kept.join(repeats, "_text_key", "left_semi").dropDuplicates(["_text_key"]).select(*kept.columns))
+    return kept.select(*docs.columns)
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate groups of the whole document table."""
     return duplicate_groups(corpus_table(spark, data_dir, "documents"))
