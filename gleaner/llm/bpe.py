@@ -9,6 +9,7 @@ Decoding looks the ids up in the table of token bytes.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from gleaner.llm.tables import corpus_table
 from gleaner.llm.vocabulary import SPLIT_PATTERN, default_rank_file, ranks, shared_ranks
 
-# Documents sort behind the words of their block.
-AFTER_WORDS = 2**31 - 1
+# A row's place: its block, then the number of a word; documents come after the words.
+BLOCK = 1 << 28
+AFTER_WORDS = BLOCK - 1
 # Documents whose word numbers are packed into one row.
 TOGETHER = 50
 OUTPUT_BYTES = 1 << 24
@@ -40,7 +42,7 @@ class _Numbers(dict):
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Every Arrow batch of a task is a block; Spark bounds its rows and bytes."""
-    first = TaskContext.get().partitionId() << 24
+    first = TaskContext.get().partitionId() << 12
     return ((first + n, batch) for n, batch in enumerate(batches))
 
 
@@ -54,8 +56,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(words), 100_000):
             part = words[start:start + 100_000]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), block)), pa.array(np.arange(start, start + len(part), dtype=np.int32)),
-                 pa.array(part, pa.string())], names=["block", "number", "word"])
+                [pa.array(block * BLOCK + np.arange(start, start + len(part))), pa.array(part, pa.string())], names=["place", "word"])
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,10 +70,9 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Split into byte planes, as high bytes are mostly alike, and packed.
             planes = np.concatenate(docs).view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([AFTER_WORDS], pa.int32()), pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary()),
-                 pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([[len(d) for d in docs]], pa.list_(pa.int32())),
-                 pa.array([[xxhash.xxh32_intdigest(text) for text in texts]], pa.list_(pa.int64()))],
-                names=["block", "number", "data", "doc_ids", "n_words", "digests"])
+                [pa.array([block * BLOCK + AFTER_WORDS]), pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary()),
+                 pa.array([json.dumps([part.column(0).to_pylist(), [len(d) for d in docs], [xxhash.xxh32_intdigest(t) for t in texts]])])],
+                names=["place", "data", "about"])
 
 
 def _id_type(content: bytes) -> np.dtype:
@@ -91,14 +91,13 @@ def _encode_words(shared):
         word, ids, id_type = None, b"", _id_type(shared.value)
         for batch in batches:
             out = []
-            for other in batch.column(2).to_pylist():  # sorted: each distinct word is encoded once
+            for other in batch.column(1).to_pylist():  # sorted: each distinct word is encoded once
                 if other != word:
                     word, ids = other, np.array(encode(other), dtype=id_type).tobytes()
                 out.append(ids)
-            encoded = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())],
-                                                 names=["block", "number", "data"])
+            encoded = pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["place", "data"])
             # Neighbouring rows that are alike take less room in the next shuffle.
-            yield encoded.sort_by([("block", "ascending"), ("number", "ascending")])
+            yield encoded.sort_by("place")
 
     return run
 
@@ -138,7 +137,8 @@ def _reassemble(shared):
         rows: list[tuple] = []
         size = 0
         for batch in batches:
-            blocks, is_doc = batch.column(0).to_numpy(), batch.column(1).to_numpy() == AFTER_WORDS
+            blocks, numbers = np.divmod(batch.column(0).to_numpy(), BLOCK)
+            is_doc = numbers == AFTER_WORDS
             cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (is_doc[1:] != is_doc[:-1])) + 1
             for start, stop in zip([0, *cuts], [*cuts, len(blocks)]):
                 if stop == start:
@@ -147,11 +147,12 @@ def _reassemble(shared):
                     block, parts, table = blocks[start], [], None
                 part = batch.slice(start, stop - start)
                 if not is_doc[start]:
-                    parts.append(part.column(2))
+                    parts.append(part.column(1))
                     continue
                 if table is None:
                     table, parts = word_ids(parts), []
-                for packed, doc_ids, n_words, digests in zip(*(part.column(i).to_pylist() for i in (2, 3, 4, 5))):
+                for packed, about in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                    doc_ids, n_words, digests = json.loads(about)
                     planes = np.frombuffer(pa.decompress(packed, 4 * sum(n_words), codec="zstd", asbytes=True), dtype=np.uint8)
                     numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
                     for doc_id, own, digest in zip(doc_ids, np.split(numbers, np.cumsum(n_words)[:-1]), digests):
@@ -188,12 +189,12 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     """
     shared = shared_ranks(docs.sparkSession, rank_file or default_rank_file())
     texts = docs.select("doc_id", "text")
-    encoded = (texts.mapInArrow(_words, "block long, number int, word string")
+    encoded = (texts.mapInArrow(_words, "place long, word string")
                .repartition("word").sortWithinPartitions("word")
-               .mapInArrow(_encode_words(shared), "block long, number int, data binary"))
-    placed = texts.mapInArrow(_positions, "block long, number int, data binary, doc_ids array<long>, n_words array<int>, digests array<long>")
+               .mapInArrow(_encode_words(shared), "place long, data binary"))
+    placed = texts.mapInArrow(_positions, "place long, data binary, about string")
     return (placed.unionByName(encoded, allowMissingColumns=True)
-            .repartition("block").sortWithinPartitions("block", "number")
+            .repartition(F.floor(F.col("place") / BLOCK)).sortWithinPartitions("place")
             .mapInArrow(_reassemble(shared), "doc_id long, n_tokens long, ids binary, decoded binary"))
 
 

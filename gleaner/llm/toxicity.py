@@ -97,14 +97,14 @@ def triple_weights(word: str) -> np.ndarray:
     return out / _length_norm(np.array([len(codes)]))[0]
 
 
-def fit_words(toxic: list[str], clean: list[str], landmarks: int = 160) -> tuple[np.ndarray, float]:
+def fit_words(toxic: list[str], clean: list[str], landmarks: int = 120) -> tuple[np.ndarray, float]:
     """The support vector machine: weights of letter triples, and the bias."""
     words = [*toxic, *clean]
     chosen = [*toxic[:landmarks // 2], *clean[:landmarks // 2]]
     tables = np.array([triple_weights(w) for w in chosen])
     codes = _encode("\n\n".join(words))
     similar = np.stack([word_similarities(codes, t)[1] for t in tables], axis=1)
-    among = tables.astype(np.float64) @ tables.T
+    among = (tables @ tables.T).astype(np.float64)
     values, vectors = np.linalg.eigh(among)
     usable = values > 1e-4 * values.max()
     root = vectors[:, usable] / np.sqrt(values[usable])
@@ -121,7 +121,7 @@ def fit_words(toxic: list[str], clean: list[str], landmarks: int = 160) -> tuple
         if np.allclose(new, weights, atol=1e-7):
             break
         weights = new
-    return ((root @ weights[:-1]) @ tables).astype(np.float32), float(weights[-1])
+    return (root @ weights[:-1]).astype(np.float32) @ tables, float(weights[-1])
 
 
 def _margins(words: list[str], triples: np.ndarray, bias: float) -> np.ndarray:
