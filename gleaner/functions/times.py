@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gleaner.functions.text import strip_whitespace
+
 # Zone-less date or date-time: YYYY-MM-DD, or YYYY-MM-DDTHH:MM:SS with up to
 # six fraction digits.
-LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 # RFC 3339 date-time with a mandatory zone: Z or +HH:MM / -HH:MM.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def is_blank(text: Column) -> Column:
     """Null, empty or only white space."""
-    return text.isNull() | text.rlike(r"^\s*$")
+    return text.isNull() | (strip_whitespace(text) == "")
 
 
 def parse_local_datetime(text: Column) -> Column:

@@ -100,17 +100,15 @@ def _long_values(df: DataFrame, cols: Sequence[str], value: Column) -> DataFrame
 
 def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),
                       names: Sequence[str] | None = None, count_name: str = "n",
-                      in_memory_limit: int = 1_000_000, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+                      extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Exact percentiles of ``value`` per ``by`` group, by linear interpolation at
     position ``p * (n - 1)`` of the sorted non-null, non-NaN values (``p`` a fraction).
 
     Returns ``by``, ``count_name`` (the number of values) and one column per
     ``p``. Without ``extra_aggs`` only groups with at least one value appear;
     with them, every group of ``df`` appears with those aggregates too (and
-    null percentiles where it has no values). One aggregate first measures the
-    largest group. Groups that all fit ``in_memory_limit`` values use Spark's
-    exact ``percentile`` in a single pass with the extra aggregates.
-    Otherwise the values are range-sorted across the cluster and numbered
+    null percentiles where it has no values). The values are range-sorted
+    across the cluster and numbered
     (:func:`ordered_index`), and only the two neighbouring values of each
     requested position are joined back, so no task ever holds a whole group.
     """
@@ -120,16 +118,6 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
     clean = F.col(value).cast("double")
     base = df.withColumn("_pv", F.when(~F.isnan(clean), clean))
-    # Size check: when no group holds more than in_memory_limit values, each
-    # group's values fit one task's memory and the built-in exact percentile
-    # (same interpolation) is cheaper than a cluster-wide sort.
-    biggest = base.groupBy(*by).agg(F.count("_pv").alias("_n")).agg(F.max("_n")).first()[0]
-    if biggest is None or biggest <= in_memory_limit:
-        agg = base.groupBy(*by).agg(F.count("_pv").alias(count_name),
-                                    F.percentile("_pv", [float(p) for p in ps]).alias("_pq"), *extra_aggs)
-        extra_names = [c for c in agg.columns if c not in (*by, count_name, "_pq")]
-        out = agg.select(*by, count_name, *[F.col("_pq")[i].alias(nm) for i, nm in enumerate(names)], *extra_names)
-        return out if extra_aggs else out.filter(F.col(count_name) > 0)
     vals = base.select(*by, "_pv").filter(F.col("_pv").isNotNull())
     result = _sorted_percentiles(vals, ps, by, names, count_name)
     if not extra_aggs:
@@ -169,7 +157,9 @@ def _sorted_percentiles(vals: DataFrame, ps: Sequence[float], by: list[str], nam
         cond2 = cond2 & F.col(b).eqNullSafe(F.col(f"_a_{b}"))
     interp = wanted.join(at, cond2, "inner").select(
         *by, "_pn", "_pk",
-        (F.col("_vlo") + (F.col("_ph") - F.col("_plo")) * (F.col("_vhi") - F.col("_vlo"))).alias("_pval"))
+        # Equal neighbours need no step between them, which infinities don't have.
+        F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo"))
+        .otherwise(F.col("_vlo") + (F.col("_ph") - F.col("_plo")) * (F.col("_vhi") - F.col("_vlo"))).alias("_pval"))
     return interp.groupBy(*by).agg(
         F.first("_pn").cast("bigint").alias(count_name),
         *[F.max(F.when(F.col("_pk") == k, F.col("_pval"))).alias(nm) for k, nm in enumerate(names)])

@@ -46,7 +46,7 @@ def continent_indicator_mean(spark: SparkSession, data_dir: str, year: int = 200
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}")
     folder = csv_folder or land_indicators_csv(spark, data_dir)
-    table = csv_scan(spark, folder, INDICATORS_SCHEMA, INDICATOR_CSV_MISSING)
+    table = csv_scan(spark, folder, INDICATORS_SCHEMA, INDICATOR_CSV_MISSING, multiline=True)
     return charts.group_avg(table.filter(F.col("year") == F.lit(year)), "continent", measure)
 
 
@@ -239,7 +239,7 @@ def indicators_csv_roundtrip(spark: SparkSession, data_dir: str, folder: str | N
                       *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in ("lifeExp", "gdpPercap")])
     folder = folder or work_dir(spark, "indicators-roundtrip")
     csv_sink(clean, folder)
-    return csv_scan(spark, folder, INDICATORS_SCHEMA, missing_tokens=())
+    return csv_scan(spark, folder, INDICATORS_SCHEMA, missing_tokens=(), multiline=True)
 
 
 INDICATORS_WITHOUT_NAN_SQL = """

@@ -41,7 +41,7 @@ def scrape_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict:
     cards = extract_cards(good.select("page_id", "html")).select("page_id", "card_index", "name")
     run_concurrently(lambda: rejects.write.parquet(f"{out_dir}/rejects"),
                      lambda: csv_sink(cards, f"{out_dir}/cards"))
-    saved = csv_scan(spark, f"{out_dir}/cards", CARD_CSV_SCHEMA, missing_tokens=())
+    saved = csv_scan(spark, f"{out_dir}/cards", CARD_CSV_SCHEMA, missing_tokens=(), multiline=True)
     rejected = spark.read.parquet(f"{out_dir}/rejects")
     n_cards = saved.count()
     for row in rejected.groupBy("status").count().orderBy("status").collect():

@@ -108,7 +108,7 @@ def object_csv_scan(spark: SparkSession, bucket_uri: str, name: str,
     Any Hadoop file-system URI works (``s3a://``, ``gs://``, ``hdfs://``,
     ``file://``); ``name`` may hold a glob.
     """
-    return csv_scan(spark, f"{bucket_uri.rstrip('/')}/{name.lstrip('/')}", schema, missing_tokens)
+    return csv_scan(spark, f"{bucket_uri.rstrip('/')}/{name.lstrip('/')}", schema, missing_tokens, multiline=True)
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

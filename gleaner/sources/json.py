@@ -44,7 +44,7 @@ def row_json(columns: list[str] | None = None, df: DataFrame | None = None) -> C
     """A JSON object text of the given columns (all of ``df`` by default), nulls kept."""
     cols = columns if columns is not None else df.columns
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]),
-                     {"ignoreNullFields": "false"})
+                     {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def json_records_sink(df: DataFrame, path: str | None = None, mode: str = "errorifexists",

@@ -56,7 +56,11 @@ def flatten_json_records(df: DataFrame, body: str, fields: list[str],
     lists the ``keep`` columns of bodies that are null or not such JSON.
     The parse runs once per row inside the JVM; no Python is involved.
     """
-    parsed = df.select(*keep, F.from_json(F.col(body), record_array_schema(fields)).alias("_records"))
+    # As a member of an object the whole body must be one value: nothing may follow it.
+    one = F.when(F.ltrim(F.col(body)).startswith("{"), F.concat(F.lit("["), F.col(body), F.lit("]"))).otherwise(F.col(body))
+    whole = F.from_json(F.concat(F.lit('{"r":'), one, F.lit("}")), T.StructType([T.StructField("r", record_array_schema(fields))]),
+                        {"allowSingleQuotes": "false"})
+    parsed = df.select(*keep, whole["r"].alias("_records"))
     invalid = parsed.filter(F.col("_records").isNull()).select(*keep)
     records = (parsed.filter(F.col("_records").isNotNull())
                .select(*keep, F.posexplode("_records").alias("record_index", "_r"))

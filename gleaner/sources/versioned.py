@@ -29,7 +29,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The table's commit log (empty before the first merge)."""
     try:
         return spark.read.schema(LOG_SCHEMA).json(f"{path.rstrip('/')}/_log")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

@@ -204,19 +204,40 @@ def test_pages_partition(spark, size):
     assert seen == list(range(23))
 
 
-def test_exact_percentiles_both_paths_agree(spark):
+def test_exact_percentiles_of_ties_and_infinities(spark):
     import random
+    from math import inf
     rnd = random.Random(7)
     # Made-up values: one hot group and a few small ones, with ties and nulls.
-    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3000)] + \
-           [("small", float(v)) for v in (1, 2, 3, 4)] + [("one", 9.0), ("none", None), (None, 5.0), (None, 7.0)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    fast = profile.exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.9, 0.99, 1.0], ["g"])
-    slow = profile.exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.9, 0.99, 1.0], ["g"], in_memory_limit=10)
-    norm = lambda d: sorted((r.g or "", *[round(x, 9) for x in tuple(r)[1:]]) for r in d.collect())
-    assert norm(fast) == norm(slow)
-    small = [r for r in fast.collect() if r.g == "small"][0]
-    assert (small.n, small.p25, small.p50) == (4, 1.75, 2.5)
+    groups = {"hot": [float(rnd.randint(0, 50)) for _ in range(3000)], "small": [1.0, 2.0, 3.0, 4.0], "one": [9.0], "": [5.0, 7.0],
+              "infinite": [1.0, inf, inf]}
+    rows = [(g or None, v) for g, vs in groups.items() for v in vs] + [("none", None), ("one", float("nan"))]
+    ps = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+
+    def percentile(values, p):
+        place = p * (len(values) - 1)
+        low, high = sorted(values)[int(place)], sorted(values)[-int(-place // 1)]
+        return low if low == high else low + place % 1 * (high - low)
+
+    got = profile.exact_percentiles(spark.createDataFrame(rows, "g string, v double"), "v", ps, ["g"]).collect()
+    assert {r.g or "": r.n for r in got} == {g: len(vs) for g, vs in groups.items()}
+    for r in got:
+        assert list(tuple(r)[2:]) == pytest.approx([percentile(groups[r.g or ""], p) for p in ps])
+
+
+def test_bodies_must_be_one_json_value(spark):
+    from gleaner.sources.responses import flatten_json_records
+    # Made-up bodies: the first two are valid.
+    bodies = ['[{"a":"1"},{}]', ' {"a":2}', '[{"a":1}] junk', '[{"a":1}]{"x":1}', "{'a':'2'}", '{"a":1}{"a":2}', "[{", "", None]
+    records, invalid = flatten_json_records(spark.createDataFrame(list(enumerate(bodies)), "k int, body string"), "body", ["a"], ["k"])
+    assert sorted((r.k, r.record_index, r.a) for r in records.collect()) == [(0, 0, "1"), (0, 1, None), (1, 0, "2")]
+    assert sorted(r.k for r in invalid.collect()) == list(range(2, len(bodies)))
+
+
+def test_times_end_with_the_text(spark):
+    from gleaner.functions.times import is_blank, parse_local_datetime, parse_rfc3339
+    df = spark.createDataFrame([("2018-01-01\n", "2018-01-01T00:00:00Z\n", "\u00a0")], "a string, b string, c string")
+    assert tuple(df.select(parse_local_datetime(df.a), parse_rfc3339(df.b), is_blank(df.c)).first()) == (None, None, True)
 
 
 @settings(max_examples=10, deadline=None)
@@ -300,13 +321,12 @@ def test_csv_tokens_do_not_poison_numbers(spark, scratch_dir):
     assert [r.when for r in typed.orderBy("id").collect()] == ["2020-01-01T00:00:00", None, "N/A"]
 
 
-def test_percentile_extra_aggregates_both_paths(spark):
+def test_percentile_extra_aggregates(spark):
     rows = [("a", 1.0, 500), ("a", None, 200), ("a", 3.0, 503), ("b", None, 200), ("c", float("nan"), 500)]
     df = spark.createDataFrame(rows, "g string, v double, s int")
     extra = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("s") >= 500).alias("errors")]
-    for limit in (1_000_000, 1):
-        got = sorted(tuple(r) for r in profile.exact_percentiles(df, "v", [0.5], ["g"], ["p50"], "n", limit, extra).collect())
-        assert got == [("a", 2, 2.0, 3, 2), ("b", 0, None, 1, 0), ("c", 0, None, 1, 1)]
+    got = sorted(tuple(r) for r in profile.exact_percentiles(df, "v", [0.5], ["g"], ["p50"], "n", extra).collect())
+    assert got == [("a", 2, 2.0, 3, 2), ("b", 0, None, 1, 0), ("c", 0, None, 1, 1)]
 
 
 def test_ancestry_deep_and_broken_chains(spark):

@@ -137,3 +137,15 @@ def test_late_entries_are_dropped_exactly(spark, scratch_dir):
     errors = slogs.stream_server_errors(spark, source, f"{scratch_dir}/errors", f"{scratch_dir}/ckpt",
                                         max_files_per_trigger=1)
     assert sorted(r.insert_id for r in errors.collect()) == ["a", "c"]
+
+
+def test_late_repeat_does_not_hide_an_error(spark, scratch_dir):
+    from gleaner.streaming.logs import error_windows, stream_server_errors
+    # Made-up deliveries: error "e" arrives on time and again three days later.
+    rows = [("e", "s", "2026-11-01 10:00:00", "2026-11-01 10:00:01", 500), ("x", "s", "2026-11-04 11:00:00", "2026-11-04 11:00:00", 200),
+            ("e", "s", "2026-11-01 10:00:00", "2026-11-04 11:30:00", 500), ("late", "s", "2026-11-01 09:00:00", "2026-11-04 11:30:00", 503)]
+    (spark.createDataFrame(rows, "insert_id string, service string, t string, r string, status int")
+     .selectExpr("insert_id", "service", "timestamp(t) AS timestamp", "timestamp(r) AS receive_timestamp", "struct(status) AS http_request")
+     .repartition(3).write.parquet(f"{scratch_dir}/in"))
+    errors = stream_server_errors(spark, f"{scratch_dir}/in", f"{scratch_dir}/errors", f"{scratch_dir}/check")
+    assert [(r.service, r.n_errors) for r in error_windows(errors).collect()] == [("s", 1)]
