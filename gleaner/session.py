@@ -65,16 +65,6 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/gleaner/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set
-    (``spark.checkpoint.dir`` is fixed at start-up, so the fallback becomes the
-    context's checkpoint folder)."""
-    sc = spark.sparkContext
-    if not spark.conf.get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
-        sc.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
 def run_concurrently(*actions: Callable[[], object]) -> list:
     """Run independent Spark actions from parallel driver threads.
 
