@@ -1,15 +1,16 @@
 """Byte-level BPE encoding and decoding of a corpus by its distinct words.
 
 Texts are split into words (pre-tokens). Each block of documents numbers its
-distinct words and keeps every document as a list of those numbers, in text
-order. The words of all blocks meet in one shuffle, where each distinct word is
-encoded once; its ids go back to the blocks and are put in place by number.
-Decoding looks the ids up in the table of token bytes.
+distinct words, frequent ones first, and keeps every document as a list of
+those numbers, in text order. The words of all blocks meet in one shuffle,
+where each distinct word is encoded once; its ids go back to the blocks and are
+put in place by number. Decoding looks the ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +30,8 @@ from gleaner.llm.vocabulary import SPLIT_PATTERN, default_rank_file, ranks, shar
 # A row's place: its block, then the number of a word; documents come after the words.
 BLOCK = 1 << 28
 AFTER_WORDS = BLOCK - 1
-# Documents whose word numbers are packed into one row.
-TOGETHER = 50
+# Documents are packed into one row until they have about so many words.
+TOGETHER = 1 << 17
 OUTPUT_BYTES = 1 << 24
 
 
@@ -49,10 +50,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     split = regex.compile(SPLIT_PATTERN).findall
     for block, batch in _blocks(batches):
-        seen: dict[str, None] = {}
+        counts: Counter[str] = Counter()
         for text in batch.column(1):
-            seen.update(dict.fromkeys(split(text.as_py() or "")))
-        words = list(seen)  # in order of first use, like _Numbers
+            counts.update(split(text.as_py() or ""))
+        words = [word for word, _ in counts.most_common()]  # ties in order of first use, as in _positions
         for start in range(0, len(words), 100_000):
             part = words[start:start + 100_000]
             yield pa.RecordBatch.from_arrays(
@@ -62,16 +63,30 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     split = regex.compile(SPLIT_PATTERN).findall
     for block, batch in _blocks(batches):
-        numbers = _Numbers()
-        for start in range(0, batch.num_rows, TOGETHER):
-            part = batch.slice(start, TOGETHER)
-            texts = [text or "" for text in part.column(1).to_pylist()]
-            docs = [np.fromiter(map(numbers.__getitem__, split(text)), dtype="<u4") for text in texts]
+        if not batch.num_rows:
+            continue
+        first_use, docs, digests = _Numbers(), [], []
+        for text in batch.column(1):
+            text = text.as_py() or ""
+            docs.append(np.fromiter(map(first_use.__getitem__, split(text)), dtype="<u4"))
+            digests.append(xxhash.xxh32_intdigest(text))
+        lengths = np.array([len(d) for d in docs])
+        words = np.concatenate(docs)
+        del docs
+        # Frequent words get small numbers, which pack best.
+        by_count = np.argsort(-np.bincount(words, minlength=len(first_use)), kind="stable")
+        numbers = np.empty(len(first_use), dtype="<u4")
+        numbers[by_count] = np.arange(len(first_use))
+        ends = np.cumsum(lengths)
+        begins = ends - lengths
+        cuts = np.flatnonzero(np.diff(begins // TOGETHER)) + 1
+        doc_ids = batch.column(0).to_pylist()
+        for start, stop in zip([0, *cuts], [*cuts, len(lengths)]):
             # Split into byte planes, as high bytes are mostly alike, and packed.
-            planes = np.concatenate(docs).view(np.uint8).reshape(-1, 4).T.tobytes()
+            planes = numbers[words[begins[start]:ends[stop - 1]]].view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block * BLOCK + AFTER_WORDS]), pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary()),
-                 pa.array([json.dumps([part.column(0).to_pylist(), [len(d) for d in docs], [xxhash.xxh32_intdigest(t) for t in texts]])])],
+                 pa.array([json.dumps([doc_ids[start:stop], lengths[start:stop].tolist(), digests[start:stop]])])],
                 names=["place", "data", "about"])
 
 
