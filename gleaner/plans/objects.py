@@ -61,6 +61,28 @@ SELECT * FROM (SELECT (row_number() OVER (ORDER BY size DESC, path))::INTEGER AS
 """
 
 
+def object_usage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects, bytes and latest change of every folder at every depth, with all
+    that is beneath it; the folder '' is the whole listing."""
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)),
+                        lambda n: F.array_join(F.concat(F.slice(parts, 1, n - 1), F.array(F.lit(""))), "/"))
+    return (read_table(spark, data_dir, "object_listings")
+            .select("listing", "size", "mtime", F.explode(above).alias("folder"))
+            .groupBy("listing", "folder")
+            .agg(F.count(F.lit(1)).alias("n_objects"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                 F.max("mtime").alias("last_modified")))
+
+
+FOLDER_USAGE_SQL = """
+WITH p AS (SELECT *, string_split(path, '/') AS parts FROM object_listings),
+     f AS (SELECT listing, size, mtime, parts, unnest(range(len(parts))) AS depth FROM p)
+SELECT listing, CASE WHEN depth = 0 THEN '' ELSE array_to_string(parts[1:depth], '/') || '/' END AS folder,
+       count(*) AS n_objects, coalesce(sum(size), 0)::BIGINT AS n_bytes, max(mtime) AS last_modified
+FROM f GROUP BY ALL
+"""
+
+
 def destination_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per top-level folder (path up to its second '/'), how many objects and
     bytes the sync plan would remove from the destination or copy to it."""

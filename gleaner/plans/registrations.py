@@ -48,20 +48,20 @@ def registration_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 _DUCK_LOCAL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$'"
 
 
-def _duck_local(col: str) -> str:
+def duck_local(col: str) -> str:
     return f"(CASE WHEN regexp_full_match({col}, {_DUCK_LOCAL}) THEN try_cast({col} AS TIMESTAMP) END)"
 
 
-def _duck_blank(col: str) -> str:
+def duck_blank(col: str) -> str:
     return f"({col} IS NULL OR regexp_full_match({col}, '\\s*'))"
 
 
 REGISTRATION_DATES_SQL = f"""
-SELECT record_id, {_duck_local('location_start_date')} AS location_start,
-       {_duck_local('location_end_date')} AS location_end,
-       year({_duck_local('location_start_date')})::INTEGER AS start_year,
-       NOT {_duck_blank('location_start_date')} AND {_duck_local('location_start_date')} IS NULL AS start_failed,
-       NOT {_duck_blank('location_end_date')} AND {_duck_local('location_end_date')} IS NULL AS end_failed
+SELECT record_id, {duck_local('location_start_date')} AS location_start,
+       {duck_local('location_end_date')} AS location_end,
+       year({duck_local('location_start_date')})::INTEGER AS start_year,
+       NOT {duck_blank('location_start_date')} AND {duck_local('location_start_date')} IS NULL AS start_failed,
+       NOT {duck_blank('location_end_date')} AND {duck_local('location_end_date')} IS NULL AS end_failed
 FROM registrations
 """
 
@@ -75,8 +75,8 @@ def registrations_started_after(spark: SparkSession, data_dir: str,
 
 
 STARTED_AFTER_2018_SQL = f"""
-SELECT record_id, {_duck_local('location_start_date')} AS location_start FROM registrations
-WHERE {_duck_local('location_start_date')} > TIMESTAMP '2018-01-01 00:00:00'
+SELECT record_id, {duck_local('location_start_date')} AS location_start FROM registrations
+WHERE {duck_local('location_start_date')} > TIMESTAMP '2018-01-01 00:00:00'
 """
 
 
@@ -180,7 +180,7 @@ CURRENT_REGISTRATIONS_SQL = f"""
 SELECT location_id, record_id, dba_name, naic_code, naic_code_description, location_start_date,
        location_end_date, city, business_zip, data_as_of, loaded_at
 FROM registrations QUALIFY row_number() OVER (
-  PARTITION BY location_id ORDER BY {_duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1
+  PARTITION BY location_id ORDER BY {duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1
 """
 
 
@@ -215,10 +215,10 @@ def registration_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
 
 QUARANTINE_SQL = f"""
 WITH r AS (SELECT record_id, list_sort(list_distinct(list_filter([
-    CASE WHEN NOT {_duck_blank('location_start_date')} AND {_duck_local('location_start_date')} IS NULL THEN 'bad_start_date' END,
-    CASE WHEN NOT {_duck_blank('location_end_date')} AND {_duck_local('location_end_date')} IS NULL THEN 'bad_end_date' END,
-    CASE WHEN {_duck_blank('naic_code')} THEN 'missing_naic_code' END,
-    CASE WHEN {_duck_local('location_end_date')} < {_duck_local('location_start_date')} THEN 'end_before_start' END],
+    CASE WHEN NOT {duck_blank('location_start_date')} AND {duck_local('location_start_date')} IS NULL THEN 'bad_start_date' END,
+    CASE WHEN NOT {duck_blank('location_end_date')} AND {duck_local('location_end_date')} IS NULL THEN 'bad_end_date' END,
+    CASE WHEN {duck_blank('naic_code')} THEN 'missing_naic_code' END,
+    CASE WHEN {duck_local('location_end_date')} < {duck_local('location_start_date')} THEN 'end_before_start' END],
     lambda x: x IS NOT NULL))) AS reasons FROM registrations)
 SELECT record_id, reasons FROM r WHERE len(reasons) > 0
 """
@@ -244,8 +244,8 @@ def active_registrations_by_sector(spark: SparkSession, data_dir: str) -> DataFr
 
 SECTOR_COUNTS_SQL = f"""
 WITH cur AS (SELECT * FROM registrations QUALIFY row_number() OVER (
-  PARTITION BY location_id ORDER BY {_duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1)
-SELECT ic.sector, count(*) AS n_locations, count(*) FILTER (WHERE {_duck_blank('cur.location_end_date')}) AS n_open
+  PARTITION BY location_id ORDER BY {duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1)
+SELECT ic.sector, count(*) AS n_locations, count(*) FILTER (WHERE {duck_blank('cur.location_end_date')}) AS n_open
 FROM cur LEFT JOIN industry_codes ic ON regexp_replace(cur.naic_code, '^\\s+|\\s+$', '', 'g') = ic.naic_code
 GROUP BY ic.sector
 """
@@ -284,9 +284,9 @@ _DUCK_SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{20
 
 CITY_COUNTS_SQL = f"""
 WITH cur AS (SELECT * FROM registrations QUALIFY row_number() OVER (
-  PARTITION BY location_id ORDER BY {_duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1)
+  PARTITION BY location_id ORDER BY {duck_local('data_as_of')} DESC NULLS LAST, loaded_at DESC, record_id DESC) = 1)
 SELECT lower(regexp_replace(regexp_replace(city, '{_DUCK_SPACE}', ' ', 'g'), '^ | $', '', 'g')) AS city,
-       count(*) AS n_locations, count(*) FILTER (WHERE {_duck_blank('location_end_date')}) AS n_open,
+       count(*) AS n_locations, count(*) FILTER (WHERE {duck_blank('location_end_date')}) AS n_open,
        count(DISTINCT city) AS n_spellings
 FROM cur GROUP BY 1
 """
