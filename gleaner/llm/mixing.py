@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 
 from gleaner.llm.tables import corpus_table, written
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+WORD_AND_GAP = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 NEWTON_STEPS = 64
 # The hash line is narrowed by this factor at each of DIGITS passes.
 DIGIT_BITS = 10
@@ -24,6 +25,12 @@ DIGITS = 4
 CORRECTIONS = 4
 
 
+def word_count(text: Column) -> Column:
+    """Words between ASCII white space: each becomes one letter, and letters are
+    counted. ``regexp_count`` would hold every word of a text at once."""
+    return F.length(F.regexp_replace(F.ltrim(text, F.lit(WHITE_SPACE)), WORD_AND_GAP, "x")).cast("long")
+
+
 def source_targets(totals: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
     """Adds ``target`` to ``totals`` (source, total): the sources in order of
     code point, a missing one last, take ``weights`` in turn and share all
@@ -71,7 +78,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     Returns doc_id, size, source, source_size, target (of the source), rate,
     copies and taken (``copies * size``).
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    size = word_count(F.coalesce("text", F.lit("")))
     sized = written(docs.select("doc_id", "source", size.alias("size"))
                     .withColumn("row", F.monotonically_increasing_id())
                     .withColumn("place", F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 64 - DIGIT_BITS * DIGITS)),
