@@ -3,9 +3,9 @@
 Pages of one host come from the same templates. Their token streams are aligned
 one after another into a wrapper, a regular expression without alternatives:
 neighbours that repeat become a repeated group, parts that some pages lack
-become optional, and texts become slots that count their characters. The
-wrapper shows which part of the page holds the article, and every page of the
-host is read by it.
+become optional, and texts become slots that count their characters. Parts that
+read the same on pages with different stories are boilerplate. The wrapper shows
+which part of the page holds the article, and every page of the host is read by it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -32,11 +33,20 @@ _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"
 _CONTAINERS = frozenset("html head body div section article main nav aside header footer form ul ol dl table menu fieldset figure details dialog".split())
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote address figcaption caption summary legend hr option label".split())
 _ASIDE_TAGS = frozenset("head nav aside footer form menu dialog".split())
-# Words in class, id or role that name what is not the article.
+# Parts of a page's layout; a list or table belongs to the text around it.
+_LAYOUT_TAGS = frozenset("div section header".split())
+# These hold the page; whatever their class says, it is about the page.
+_PAGE_TAGS = frozenset("html body main".split())
+# Words that name what is not the article. A class, id or role counts if it
+# consists of them and of words for places: "site-footer", but not "no-sidebar".
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
     "disqus footer form hidden login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies reply "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box buttons container content entry global icons inner item items left links list main outer page panel post posts "
+    "primary right secondary section site text top wrap wrapper".split())
 
 
 class Element(NamedTuple):
@@ -70,8 +80,10 @@ def parse(page: str) -> Element:
             flush()
             block = "p"
             if not token["close"]:
-                named = " ".join(_words(token["rest"]))
-                element = Element(f"{tag} {named}".strip(), tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(named.split()), [])
+                name = tag if tag in _PAGE_TAGS else " ".join([tag, *_names(token["rest"])])
+                # An article inside another can be a comment on it.
+                story = tag == "article" and not any(e.name.split(" ")[0] == "article" for e in stack)
+                element = Element(name, not story and _is_aside(name), [])
                 stack[-1].children.append(element)
                 if not token["rest"].endswith("/"):
                     stack.append(element)
@@ -90,24 +102,56 @@ def parse(page: str) -> Element:
     return root
 
 
-def _words(attributes: str) -> list[str]:
+def _names(attributes: str) -> list[str]:
+    """Whole class, id and role names, without their digits."""
     found = []
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if name.lower() in ("hidden", "aria-hidden"):
             found += ["hidden"] * (value != "false")
         else:
-            found += re.findall(r"[a-z]+", value)
+            found += filter(None, ("-".join(re.findall(r"[a-z]+", v)) for v in value.split()))
     return found
 
 
-# A wrapper node: [name, aside, optional, repeated, characters of text, children].
-NAME, ASIDE, OPTIONAL, REPEATED, CHARS, CHILDREN = range(6)
+@lru_cache(maxsize=65536)
+def _is_aside(name: str) -> bool:
+    tag, *names = name.split(" ")
+    words = [set(n.split("-")) for n in names]
+    return tag in _ASIDE_TAGS or any(w & _ASIDE_WORDS and w <= _ASIDE_WORDS | _PLACE_WORDS for w in words)
 
 
-def page_wrapper(element: Element) -> list:
-    children = [page_wrapper(c) if isinstance(c, Element) else [f"#{c[0]}", False, False, False, len(c[1]), []] for c in element.children]
-    return [element.name, element.aside, False, False, 0, _fold(children)]
+# A wrapper node: [name, aside, optional, repeated, characters of text, children,
+# digest of its text or None if pages differ in it, digest of the story it was
+# seen with or None if there were several].
+NAME, ASIDE, OPTIONAL, REPEATED, CHARS, CHILDREN, TEXT, STORY = range(8)
+
+
+def page_wrapper(page: Element) -> list:
+    # The longest block tells stories apart, also where one is on several pages.
+    longest = max(_blocks_of(page) or _blocks_of(page, asides=True), key=lambda b: (len(b), b), default="")
+    return _node(page, _digest(longest))
+
+
+def _digest(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
+
+
+def _blocks_of(element: Element, asides: bool = False) -> list[str]:
+    blocks: list[str] = []
+    for child in element.children:
+        if not isinstance(child, Element):
+            blocks.append(child[1])
+        elif asides or not child.aside:
+            blocks += _blocks_of(child, asides)
+    return blocks
+
+
+def _node(element: Element, story: int) -> list:
+    children = [_node(c, story) if isinstance(c, Element) else [f"#{c[0]}", False, False, False, len(c[1]), [], _digest(c[1]), story]
+                for c in element.children]
+    text = _digest(" ".join(str(c[TEXT]) for c in children))
+    return [element.name, element.aside, False, False, 0, _fold(children), text, story]
 
 
 def _fold(nodes: list) -> list:
@@ -124,8 +168,12 @@ def _fold(nodes: list) -> list:
 
 
 def _merged(a: list, b: list, repeated: bool = False) -> list:
+    if repeated:
+        text = None if a[TEXT] is None or b[TEXT] is None else _digest(f"{a[TEXT]} {b[TEXT]}")
+    else:
+        text = a[TEXT] if a[TEXT] == b[TEXT] else None
     return [a[NAME], a[ASIDE], a[OPTIONAL] or b[OPTIONAL], repeated or a[REPEATED] or b[REPEATED], a[CHARS] + b[CHARS],
-            _align(a[CHILDREN], b[CHILDREN])]
+            _align(a[CHILDREN], b[CHILDREN]), text, a[STORY] if a[STORY] == b[STORY] else None]
 
 
 def _align(a: list, b: list) -> list:
@@ -143,8 +191,96 @@ def align_wrappers(a: list | None, b: list) -> list:
     return b if a is None else _merged(a, b)
 
 
+def _is_fixed(node: list) -> bool:
+    """Whether pages with different stories have this very text."""
+    return node[TEXT] is not None and node[STORY] is None
+
+
 def _chars(node: list) -> int:
-    return 0 if node[ASIDE] else node[CHARS] + sum(map(_chars, node[CHILDREN]))
+    """Characters that can belong to the article."""
+    if node[ASIDE] or (_is_fixed(node) and not node[CHILDREN]):
+        return 0
+    return node[CHARS] + sum(map(_chars, node[CHILDREN]))
+
+
+def _is_part(node: list) -> bool:
+    return not node[NAME].startswith("#")
+
+
+def _tag(node: list) -> str:
+    return node[NAME].split(" ")[0]
+
+
+def settle_asides(wrapper: list) -> list[tuple[list[str], bool]]:
+    """Correct in ``wrapper`` what names alone say about asides; returns the
+    corrected parts as (names from the page down, is aside).
+
+    Layout parts with fixed text are asides, except within an ``article``. An aside is
+    none if it holds ``main``, or so much of the text that the article must be in it.
+    """
+    fixed: dict[tuple, list[list]] = {}
+    varied: set[tuple] = set()
+
+    def visit(node: list, path: tuple) -> None:
+        for child in filter(_is_part, node[CHILDREN]):
+            at = (*path, child[NAME])
+            if _is_fixed(child) and _tag(child) in _LAYOUT_TAGS:
+                fixed.setdefault(at, []).append(child)
+            else:
+                varied.add(at)
+                if _tag(child) != "article":
+                    visit(child, at)
+
+    visit(wrapper, ())
+    settled = []
+    # Parts of one name can't be told apart on a page: all are fixed, or none.
+    for at, nodes in fixed.items():
+        if at not in varied and not all(n[ASIDE] for n in nodes):
+            settled.append((list(at), True))
+            for node in nodes:
+                node[ASIDE] = True
+
+    while (found := _misnamed(wrapper)) is not None:
+        path, node = found
+        node[ASIDE] = False
+        settled.append((path, False))
+    return settled
+
+
+def _holds(node: list, tags: tuple[str, ...], is_open: bool = False) -> bool:
+    """Whether one of ``tags`` is in ``node``; if ``is_open``, with text that isn't aside."""
+    return any((_tag(c) in tags and (not is_open or _chars(c) > 0)) or _holds(c, tags, is_open)
+               for c in node[CHILDREN] if _is_part(c) and not (is_open and c[ASIDE]))
+
+
+def _misnamed(wrapper: list) -> tuple[list[str], list] | None:
+    """The fullest of the outermost asides that must hold the article."""
+    outside, marked = _chars(wrapper), _holds(wrapper, ("article", "main"), is_open=True)
+    found: list[tuple[int, list[str], list]] = []
+
+    def must_hold(node: list, inside: int) -> bool:
+        if _holds(node, ("main",)):
+            return True
+        # Menus and footers are what their tags say, but a form can span the page.
+        if _tag(node) in _ASIDE_TAGS - {"form"} or not _COMMENT_WORDS.isdisjoint(re.split("[ -]", node[NAME])):
+            return False
+        if not marked and _holds(node, ("article",)):
+            return inside > outside
+        # A single page can't show that a long aside is more than a notice.
+        return inside > 9 * outside and (node[STORY] is None or not outside)
+
+    def visit(node: list, path: list[str]) -> None:
+        for child in filter(_is_part, node[CHILDREN]):
+            at = [*path, child[NAME]]
+            if not child[ASIDE]:
+                visit(child, at)
+            elif not _is_fixed(child):
+                inside = sum(map(_chars, child[CHILDREN]))
+                if must_hold(child, inside):
+                    found.append((inside, at, child))
+
+    visit(wrapper, [])
+    return max(found, key=lambda f: f[0])[1:] if found else None
 
 
 def article_path(wrapper: list) -> list[str]:
@@ -154,8 +290,8 @@ def article_path(wrapper: list) -> list[str]:
 
     def visit(node: list, path: list[str]) -> None:
         for child in node[CHILDREN]:
-            if not child[ASIDE] and not child[NAME].startswith("#"):
-                if child[NAME].split(" ")[0] in ("article", "main"):
+            if not child[ASIDE] and _is_part(child):
+                if _tag(child) in ("article", "main"):
                     marked.append((_chars(child), len(path), [*path, child[NAME]]))
                 visit(child, [*path, child[NAME]])
 
@@ -167,42 +303,56 @@ def article_path(wrapper: list) -> list[str]:
     node, path = wrapper, []
     while True:
         total = _chars(node)
-        inner = max((c for c in node[CHILDREN] if not c[NAME].startswith("#")), key=_chars, default=None)
+        inner = max((c for c in node[CHILDREN] if _is_part(c)), key=_chars, default=None)
         if inner is None or _chars(inner) < 0.6 * total or not total:
             return path
         node, path = inner, [*path, inner[NAME]]
 
 
-def article_text(page: Element, path: list[str]) -> str | None:
-    """The blocks under ``path``, one a line; None if the page has no such part."""
+def article_text(page: Element, path: list[str], settled: dict[tuple, bool] | None = None) -> str | None:
+    """The blocks under ``path``, one a line; None if the page has no such part.
+
+    ``settled`` says of some parts, by their names from the page down, whether
+    they are asides.
+    """
     blocks: list[str] = []
     found = [page]
     for name in path:
         found = [c for e in found for c in e.children if isinstance(c, Element) and c.name == name]
 
-    def read(element: Element) -> None:
+    def read(element: Element, at: tuple) -> None:
         for child in element.children:
             if not isinstance(child, Element):
                 blocks.append(child[1])
-            elif not child.aside:
-                read(child)
+            else:
+                below = (*at, child.name) if settled else at
+                if not (settled.get(below, child.aside) if settled else child.aside):
+                    read(child, below)
 
     for element in found:
-        read(element)
+        read(element, tuple(path))
     return "\n".join(blocks) if found else None
 
 
+def reading_plan(wrapper: list) -> str:
+    settled = settle_asides(wrapper)
+    return json.dumps([article_path(wrapper), settled])
+
+
 @lru_cache(maxsize=4096)
-def _path(text: str) -> list[str]:
-    return json.loads(text)
+def _plan(text: str) -> tuple[list[str], dict[tuple, bool]]:
+    path, settled = json.loads(text)
+    return path, {tuple(at): aside for at, aside in settled}
 
 
-def _texts(ids: list, urls: list, pages: list, paths: list) -> Iterator[tuple]:
-    for page_id, url, page, path in zip(ids, urls, pages, paths):
+def _texts(ids: list, urls: list, pages: list, plans: list) -> Iterator[tuple]:
+    for page_id, url, page, plan in zip(ids, urls, pages, plans):
         root = parse(page or "")
-        text = article_text(root, _path(path)) if path else None
-        if text is None:  # the page fits no template of its host
-            text = article_text(root, article_path(page_wrapper(root)))
+        path, settled = _plan(plan) if plan else ([], {})
+        text = article_text(root, path, settled) if plan else None
+        if not text:  # the page fits no template of its host
+            path, own = _plan.__wrapped__(reading_plan(page_wrapper(root)))
+            text = article_text(root, path, own | settled)
         yield page_id, url, text or ""
 
 
@@ -233,11 +383,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         wrapper = None
         for part in sorted(rows["wrapper"]):
             wrapper = align_wrappers(wrapper, json.loads(part))
-        return pd.DataFrame({"of_host": [key[0]], "path": [json.dumps(article_path(wrapper))]})
+        return pd.DataFrame({"of_host": [key[0]], "plan": [reading_plan(wrapper)]})
 
-    paths = written(partial.groupBy("host").applyInPandas(combine, "of_host string, path string"), "host-wrappers")
-    joined = hosted.join(paths, hosted["host"] == paths["of_host"], "left")
-    return map_rows(joined, ["page_id", "url", "html", "path"], _texts, "page_id long, url string, text string")
+    plans = written(partial.groupBy("host").applyInPandas(combine, "of_host string, plan string"), "host-wrappers")
+    joined = hosted.join(plans, hosted["host"] == plans["of_host"], "left")
+    return map_rows(joined, ["page_id", "url", "html", "plan"], _texts, "page_id long, url string, text string")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,37 @@ def test_articles(spark):
     assert extract_articles(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def texts(spark, hosts):
+    """The articles of lists of pages, each list from a host of its own."""
+    rows = [(1000 * h + n, f"http://h{h}.example/{n}", page, None) for h, pages in enumerate(hosts) for n, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, SCHEMA)).collect()}
+    return [[got[1000 * h + n] for n in range(len(pages))] for h, pages in enumerate(hosts)]
+
+
+def story(n):
+    return f"Story {n} goes on " + f"and on{n} " * 40 + "."
+
+
+def test_class_names_about_the_page_hide_nothing(spark):
+    hosts = []
+    for start, end in (("<body class='single no-sidebar'>", ""), ("<body class=search>", ""), ("<div class=has-comments>", "</div>"),
+                       ("<div class='search-enabled'>", "</div>"), ("<div id=social-science>", "</div>"), ("<form id=page>", "</form>"),
+                       ("<div class=social>", "</div>")):
+        for inner in ("<article class='post social'><p>{}</p></article>", "<main><p>{}</p></main>", "<div><p>{}</p></div>"):
+            pages = [f"<html>{start}<div class=site-footer>About</div>{inner.format(story(n))}{end}</html>" for n in range(3)]
+            hosts += [pages, pages[:1]]
+    for pages, got in zip(hosts, texts(spark, hosts)):
+        assert got == [story(n) for n in range(len(pages))], pages[0]
+
+
+def test_comments_stay_out(spark):
+    comments = "<div class=comments-area><article class=comment>{1}</article></div>"
+    marked = "<body><article><p>{0}</p><article class=comment>So {1}</article></article>" + comments + "</body>"
+    plain = "<body><div><p>{0}</p></div>" + comments + "</body>"
+    hosts = [[layout.format(story(n), f"No {n} " * 200) for n in range(3)] for layout in (marked, plain)]
+    assert texts(spark, hosts) == [[story(n) for n in range(3)]] * 2
+
+
 def test_given_pages(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_articles(spark, sf001).collect():
