@@ -285,28 +285,30 @@ def _misnamed(wrapper: list) -> tuple[list[str], list] | None:
 
 def article_path(wrapper: list) -> list[str]:
     """Names from the page down to the part that holds the article: the fullest
-    ``article`` or ``main``, else the smallest part with most of the text."""
+    ``article`` or ``main``, else the smallest part with all text that is
+    neither aside nor fixed."""
     marked: list[tuple[int, int, list[str]]] = []
 
     def visit(node: list, path: list[str]) -> None:
         for child in node[CHILDREN]:
             if not child[ASIDE] and _is_part(child):
                 if _tag(child) in ("article", "main"):
-                    marked.append((_chars(child), len(path), [*path, child[NAME]]))
+                    marked.append((_chars(child), -len(path), [*path, child[NAME]]))
                 visit(child, [*path, child[NAME]])
 
     visit(wrapper, [])
     if marked and max(marked)[0]:
-        # Of nested ones with nearly all of the text, the innermost.
-        most = max(marked)[0]
-        return max((m for m in marked if m[0] >= 0.9 * most), key=lambda m: (m[1], m[0]))[2]
+        # Of nested ones with the same text, the outermost.
+        return max(marked)[2]
     node, path = wrapper, []
     while True:
-        total = _chars(node)
-        inner = max((c for c in node[CHILDREN] if _is_part(c)), key=_chars, default=None)
-        if inner is None or _chars(inner) < 0.6 * total or not total:
+        full = [c for c in node[CHILDREN] if _chars(c)]
+        if len({c[NAME] for c in full}) != 1 or not _is_part(full[0]):
             return path
-        node, path = inner, [*path, inner[NAME]]
+        path = [*path, full[0][NAME]]
+        if len(full) > 1:  # equal names: a page's path leads to all of them
+            return path
+        node = full[0]
 
 
 def article_text(page: Element, path: list[str], settled: dict[tuple, bool] | None = None) -> str | None:

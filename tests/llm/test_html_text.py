@@ -66,6 +66,14 @@ def test_class_names_about_the_page_hide_nothing(spark):
         assert got == [story(n) for n in range(len(pages))], pages[0]
 
 
+def test_all_parts_of_an_article_stay(spark):
+    parts = "<h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=body><p>{1}</p></div>"
+    around = f"<body><div class=top>Home</div><div id=content>{parts}</div><div class=end>Imprint</div></body>"
+    beside = "<body>Home<main><h1>Title {0}</h1><p>Lead {0}</p><article>{1}</article><div class=more>Read more</div></main></body>"
+    hosts = [[layout.format(n, story(n)) for n in range(4)] for layout in (around, beside)]
+    assert texts(spark, hosts) == [[f"Title {n}\nLead {n}\n{story(n)}" for n in range(4)]] * 2
+
+
 def test_comments_stay_out(spark):
     comments = "<div class=comments-area><article class=comment>{1}</article></div>"
     marked = "<body><article><p>{0}</p><article class=comment>So {1}</article></article>" + comments + "</body>"
