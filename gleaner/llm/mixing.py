@@ -19,9 +19,12 @@ from gleaner.llm.tables import corpus_table, written
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_AND_GAP = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 NEWTON_STEPS = 64
-# The hash line is narrowed by this factor at each of DIGITS passes.
+# The hash line has places of DIGITS digits, and each pass over it finds one. The
+# last TIE_BITS tell rows of equal doc_id and size apart.
 DIGIT_BITS = 10
-DIGITS = 4
+DIGITS = 6
+TIE_BITS = 20
+# Largest fitting documents added before the hash line is searched again.
 CORRECTIONS = 4
 
 
@@ -71,8 +74,9 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
 
     Sizes are words between ASCII white space; null and empty texts have none
     and are never taken. The result depends only on the rows: documents of a
-    source are taken in the order of a hash of doc_id, and rows that repeat a
-    doc_id are separate documents. An empty table gives no rows; other columns
+    source are taken in the order of a hash of doc_id, passing over those too
+    long for what is left of the target, until none that is left out would fit.
+    Rows that repeat a doc_id are separate documents. An empty table gives no rows; other columns
     are not read.
 
     Returns doc_id, size, source, source_size, target (of the source), rate,
@@ -81,7 +85,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     size = word_count(F.coalesce("text", F.lit("")))
     sized = written(docs.select("doc_id", "source", size.alias("size"))
                     .withColumn("row", F.monotonically_increasing_id())
-                    .withColumn("place", F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 64 - DIGIT_BITS * DIGITS)),
+                    .withColumn("place", _place()),
                     "document-sizes")
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("total"))
@@ -91,21 +95,8 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
                .withColumn("whole", F.floor(F.col("rate") + 1e-9))
                .withColumn("open", F.greatest(F.col("target") - F.col("whole") * F.col("total"), F.lit(0.0))))
     sources = written(sources, "source-rates")
-    cut = _cut_places(sized, sources)
-
-    joined = _with_sources(sized, cut)
-    chosen = F.col("place") < F.col("cut")
-    for _ in range(CORRECTIONS):
-        extra = (joined.filter(~chosen & (F.col("size") > 0) & (F.col("size") <= F.col("left")))
-                 .groupBy("source").agg(F.max_by(F.struct("row", "size"), F.struct("size", "place", "row")).alias("pick")))
-        cut = written(cut.join(extra, cut["source"].eqNullSafe(extra["source"]), "left")
-                      .select(cut["*"], "pick")
-                      .withColumn("left", F.col("left") - F.coalesce("pick.size", F.lit(0)))
-                      .withColumn("picked", F.when(F.col("pick").isNull(), F.col("picked"))
-                                  .otherwise(F.concat("picked", F.array("pick.row"))))
-                      .drop("pick"), "source-corrections")
-        joined = _with_sources(sized, cut)
-        chosen = (F.col("place") < F.col("cut")) | F.array_contains("picked", F.col("row"))
+    joined = _with_sources(sized, _filled(sized, sources))
+    chosen = F.coalesce(_is_taken(), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + chosen.cast("long")).otherwise(F.lit(0)).cast("long")
     return (joined.withColumn("copies", copies)
             .select("doc_id", "size", "source", F.coalesce("total", F.lit(0)).cast("long").alias("source_size"),
@@ -113,36 +104,76 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
                     "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
+def _place() -> Column:
+    by_document = F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 64 - DIGIT_BITS * DIGITS + TIE_BITS)
+    return F.shiftleft(by_document, TIE_BITS) + F.shiftrightunsigned(F.xxhash64("row"), 64 - TIE_BITS)
+
+
 def _with_sources(sized: DataFrame, sources: DataFrame) -> DataFrame:
     renamed = sources.withColumnRenamed("source", "named")
     return sized.join(renamed, sized["source"].eqNullSafe(renamed["named"]), "left").drop("named")
 
 
-def _cut_places(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """Adds ``cut`` and ``left``: the documents of a source placed below ``cut``
-    on the hash line hold as many words as fit into ``open``, ``left`` are over.
+def _is_taken() -> Column:
+    in_span = F.exists("spans", lambda s: (F.col("place") >= s["low"]) & (F.col("place") < s["high"]) & (F.col("size") <= s["longest"]))
+    return in_span | F.array_contains("picked", F.col("row"))
+
+
+def _fitting(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Documents that aren't taken and fit into what is left of their source's target."""
+    return _with_sources(sized, sources).filter((F.col("size") > 0) & (F.col("size") <= F.col("left")) & ~_is_taken())
+
+
+def _filled(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds which documents of each source fill ``open``: those in ``spans`` of
+    the hash line up to a length, and the rows in ``picked``.
+
+    What is left shrinks below the length of the document that ended the last
+    search, so a few searches do.
+    """
+    state = (sources.withColumn("left", F.col("open")).withColumn("next", F.lit(0).cast("long"))
+             .withColumn("spans", F.array().cast("array<struct<low:bigint,high:bigint,longest:double>>"))
+             .withColumn("picked", F.array().cast("array<bigint>")))
+    while True:
+        state = _take_in_order(sized, state)
+        for _ in range(CORRECTIONS):
+            largest = (_fitting(sized, state).groupBy("source")
+                       .agg(F.max_by(F.struct("row", "size"), F.struct("size", "place", "row")).alias("pick")))
+            found = written(state.join(largest, state["source"].eqNullSafe(largest["source"]), "left").select(state["*"], "pick"),
+                            "source-corrections")
+            if found.filter("pick is not null").isEmpty():
+                return state
+            state = (found.withColumn("left", F.col("left") - F.coalesce("pick.size", F.lit(0)))
+                     .withColumn("picked", F.when(F.col("pick").isNull(), F.col("picked")).otherwise(F.concat("picked", F.array("pick.row"))))
+                     .drop("pick"))
+
+
+def _take_in_order(sized: DataFrame, state: DataFrame) -> DataFrame:
+    """Take fitting documents from the place ``next`` on, up to the first that
+    goes beyond ``left``; its place is the new ``next``.
 
     Each pass sums words by the next digit of the place within the span found
     so far, so no source is sorted or gathered in one task.
     """
-    cut = sources.withColumn("cut", F.lit(0).cast("long")).withColumn("left", F.col("open"))
+    start = state.withColumn("low", F.col("next")).withColumn("high", F.lit(1 << (DIGIT_BITS * DIGITS))).withColumn("rest", F.col("left"))
     for digit in range(DIGITS):
         shift = DIGIT_BITS * (DIGITS - 1 - digit)
-        within = (F.col("place") >= F.col("cut")) & (F.col("place") < F.col("cut") + (1 << (shift + DIGIT_BITS)))
-        spans = (_with_sources(sized, cut.select("source", "cut")).filter(within)
-                 .groupBy("source", F.shiftright("place", shift).alias("span")).agg(F.sum("size").alias("words")))
-        # At most 2^DIGIT_BITS spans a source are left here.
-        run = Window.partitionBy("source").orderBy("span")
-        spans = spans.withColumn("upto", F.sum("words").over(run))
-        renamed = spans.withColumnRenamed("source", "named")
-        below = (cut.join(renamed, cut["source"].eqNullSafe(renamed["named"]) & (F.col("upto") <= F.col("left")), "left")
-                 .groupBy(*[cut[c] for c in cut.columns]).agg(F.max("upto").alias("upto"), F.max("span").alias("span")))
-        # All spans before the first that doesn't fit are taken whole.
-        cut = written(below.withColumn("cut", F.when(F.col("span").isNull(), F.col("cut"))
-                                       .otherwise(F.shiftleft(F.col("span") + 1, shift)))
-                      .withColumn("left", F.col("left") - F.coalesce("upto", F.lit(0)))
-                      .drop("upto", "span"), "source-cuts")
-    return cut.withColumn("picked", F.array().cast("array<bigint>"))
+        words = (_fitting(sized, start).filter((F.col("place") >= F.col("low")) & (F.col("place") < F.col("high")))
+                 .groupBy("source", "rest", F.shiftright("place", shift).alias("part")).agg(F.sum("size").alias("words")))
+        # At most 2^DIGIT_BITS parts a source are left here.
+        upto = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
+        ends = (words.withColumn("upto", upto).groupBy(F.col("source").alias("named"))
+                .agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))).alias("whole_parts"),
+                     F.min(F.when(F.col("upto") > F.col("rest"), F.col("part"))).alias("part")))
+        # The first part that doesn't fit as a whole is searched next; without one, all is taken.
+        start = written(start.join(ends, start["source"].eqNullSafe(ends["named"]), "left")
+                        .withColumn("rest", F.col("rest") - F.coalesce("whole_parts", F.lit(0)))
+                        .withColumn("low", F.when(F.col("part").isNull(), F.col("high")).otherwise(F.greatest("low", F.shiftleft("part", shift))))
+                        .withColumn("high", F.coalesce(F.shiftleft(F.col("part") + 1, shift), "high"))
+                        .drop("named", "whole_parts", "part"), "source-spans")
+    span = F.struct(F.col("next").alias("low"), F.col("low").alias("high"), F.col("left").alias("longest"))
+    return (start.withColumn("spans", F.concat("spans", F.array(span))).withColumn("next", F.col("low")).withColumn("left", F.col("rest"))
+            .drop("low", "high", "rest"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,23 @@ def test_one_source_and_repeated_rows(spark):
     assert [r.taken for r in got] == [3] * 4 and {r.target for r in got} == {12.0}
 
 
+def test_long_documents_do_not_end_the_selection(spark):
+    # Sources b and later get less than they have; each has documents too long for that.
+    rows = [(n, "w " * 5000, "a", 0) for n in range(10)]
+    for source in ("b", "c", "e", "f"):
+        rows += [(len(rows) + n, "w " * 40, source, 0) for n in range(500)]
+        rows += [(len(rows) + n, "w " * 30_000, source, 0) for n in range(3)]
+    rows += [(None, "w w w", "i", 0)] * 4000
+    got = mix_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    sizes = {}
+    for source, copies, size in {(r.source, r.copies, r.size) for r in got}:
+        sizes.setdefault(source, {}).setdefault(copies, []).append(size)
+    for source, (taken, target) in check(rows, got).items():
+        assert taken <= target + 1e-6
+        if len(sizes[source]) > 1:
+            assert min(sizes[source][min(sizes[source])]) > target - taken, source
+
+
 def test_nothing_to_take(spark):
     assert mix_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = mix_documents(spark.createDataFrame([(1, None, "a", 0), (2, " ", None, 0)], SCHEMA)).collect()
