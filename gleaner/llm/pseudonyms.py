@@ -16,10 +16,16 @@ from gleaner.llm.tables import corpus_table
 ROUNDS = 6
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-PHONE = r"(?<![\w+])\+[0-9]{1,3} ?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![\w])"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])"
-DATE = r"(?<![\w-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w-])"
-CARD = r"(?<!\w)(?:[0-9]{13,18}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?!\w)"
+# A time may follow a date.
+DATE = r"(?<![\w-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?:(?![\w-])|(?=[Tt][0-9]{2}))"
+CARD_GROUPS = r"(?:[0-9]{4}[ -]){3}[0-9]{4}"
+CARD = rf"(?<!\w)(?:[0-9]{{13,18}}|{CARD_GROUPS})(?!\w)"
+# Between digits of a telephone number; what follows must not be a value of its own.
+GAP = rf"(?:(?:[ .-]?\(|\)[ .-]?|[ .-])(?!{ADDRESS}|{DATE}|{CARD_GROUPS}(?![ -]?[0-9]|\w)))?"
+# Numbers after +1 have ten digits, others 8 to 15 with their country code.
+PHONE = rf"(?<![\w+])\+(?:1(?:{GAP}[0-9]){{10}}|[2-9](?:{GAP}[0-9]){{7,14}})(?![0-9])"
+COUNTRY_CODE = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ANY = "|".join([EMAIL, PHONE, ADDRESS, DATE, CARD])
 
 FIRST_DAY = "1900-01-01"
@@ -76,7 +82,8 @@ def pseudonym(value: Column, secret: str) -> Column:
 
     body = _permuted_digits(F.substring(digits, F.lit(1), n - 1), secret, "card")
     card = F.concat(body, ((10 - checksum(F.concat(body, F.lit("0")))) % 10).cast("string"))
-    phone = F.concat(F.substring(digits, F.lit(1), n - 10), _permuted_digits(F.substring(digits, n - 9, F.lit(10)), secret, "phone"))
+    country = F.regexp_extract(digits, COUNTRY_CODE, 0)
+    phone = F.concat(country, _permuted_digits(F.substring(digits, F.length(country) + 1, n), secret, "phone"))
 
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     pair = permuted(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], F.lit(65536), F.lit(65536), secret, "address")
@@ -102,8 +109,8 @@ def pseudonym(value: Column, secret: str) -> Column:
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with personal values replaced.
 
-    Covers e-mail addresses, telephone numbers with country code, IPv4
-    addresses, dates from 1900 to 2099 (year-month-day) and card numbers with a valid
+    Covers e-mail addresses, telephone numbers with country code in any
+    grouping, IPv4 addresses, dates from 1900 to 2099 (year-month-day, also before a time) and card numbers with a valid
     check digit; what only looks like one stays. Null texts stay null and have
     no values; the rest of a text is untouched; repeated rows change alike.
 

@@ -35,6 +35,27 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert pseudonymise(spark.createDataFrame([], SCHEMA), "k").count() == 0
 
 
+def test_telephone_numbers_of_all_countries_and_dates_with_times(spark):
+    # Made-up numbers for the test.
+    phones = ["+44 20 7946 0958", "+49 30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "+33.1.23.45.67.89", "+49 (30) 123-4567",
+              "+351212345678", "+1 988 555 2485", "+1 (988) 555-2485"]
+    others = ["4111 1111 1111 1111", "2019-02-28", "70.123.182.155"]
+    rows = [(n, f"Call {p}, or", None) for n, p in enumerate(phones)]
+    rows += [(100 + n, f"{phones[n % 2]} {other}", None) for n, other in enumerate(others * 2)]
+    rows += [(200, "born 1984-05-01T10:00 or 1984-05-01", None), (201, "+1234567 or +1234567890123456 or 1984-05-01-7", None)]
+    got = run(spark, rows)
+    for n, phone in enumerate(phones):
+        new = got[n].text[5:-4]
+        country = re.match(r"\+(1|33|34|44|49|351)", phone)[0]
+        assert new != phone and new.startswith(country) and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone)
+        assert got[n].n_values == 1
+    assert got[7].text[8:].replace(" ", "") == re.sub(r"[ ()-]", "", got[8].text[8:])
+    for n in range(6):
+        assert got[100 + n].n_values == 2 and got[100 + n].text.startswith(got[n % 2].text[5:-4])
+    day, same = re.fullmatch(r"born (\S{10})T10:00 or (\S{10})", got[200].text).groups()
+    assert day == same != "1984-05-01" and got[201].n_values == 0
+
+
 def test_different_values_stay_different(spark):
     days = [str(datetime.date(1999, 1, 1) + datetime.timedelta(n)) for n in range(800)]
     hosts = [f"10.0.{n // 200}.{n % 200}" for n in range(800)]
