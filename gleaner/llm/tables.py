@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.session import work_dir
@@ -69,6 +69,19 @@ def _arrow_type(data_type) -> pa.DataType:
     return to_arrow_type(data_type)
 
 
+def highest_scores(found: DataFrame, keys: list[str], tie: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ``score`` for every combination of
+    ``keys``, with their ``rank``; equal scores go by ``tie``, nulls last.
+
+    Ranks within groups of tasks first, so that no key's rows meet in one place.
+    """
+    ranked = found.withColumn("_tasks", F.spark_partition_id() % 256)
+    for within in ([*keys, "_tasks"], keys):
+        best = Window.partitionBy(*within).orderBy(F.desc("score"), F.asc_nulls_last(tie))
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.drop("_tasks")
+
+
 def keep_listed(docs: DataFrame, kept: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose ``key`` occurs in ``kept``; null keys match null."""
     listed = kept.select(F.col(key).alias("_listed_key"))
