@@ -3,7 +3,7 @@
 Such a tokenizer drops white space, so what stands between two white spaces is
 encoded alike wherever it occurs. Texts are split there into words. A block of
 documents numbers its distinct words and keeps each document as a list of
-numbers. All blocks' words meet in one shuffle, where every distinct word is
+numbers. The words of all blocks meet by their hash, where every distinct word is
 encoded once; its ids return to the blocks and are put in place by number.
 Decoding looks every id up in the table of pieces.
 """
@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,21 @@ from gleaner.llm.tables import corpus_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A block ends when it has so many words. Larger blocks repeat fewer words.
 BLOCK_WORDS = 1 << 22
-# Words sent to the tokenizer in one call.
-WORDS_AT_ONCE = 1 << 14
 OUTPUT_TOKENS = 1 << 21
+# Blocks a task can have; the last one takes all that is left.
+TASK_BLOCKS = 1 << 12
 
-# A row's place: task, block of the task, number of the word; documents follow the words.
-_NUMBER_BITS, _BLOCK_BITS = 31, 12
-_DOCUMENT = (1 << _NUMBER_BITS) - 1
+_ASCII = np.arange(256) < 128
+_LETTERS_DIGITS = np.array([chr(b).isalnum() for b in range(256)]) & _ASCII
+_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+
+
+def _words(text: str | None) -> list[bytes]:
+    """``text`` cut at ASCII white space (the tokenizer drops the rest of it) and
+    between a letter or digit and a punctuation mark, where a tokenizer always
+    cuts, so that "word" and "word," needn't be two words."""
+    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
+    return np.insert(data, np.flatnonzero(_LETTERS_DIGITS[data[:-1]] & _MARKS[data[1:]]) + 1, 32).tobytes().split()
 
 
 class _Numbers(dict):
@@ -44,57 +54,77 @@ class _Numbers(dict):
         return number
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], list[int | None], np.ndarray, np.ndarray]]:
-    """Every block: the place of its first word, its distinct words, and of its
-    documents the ids, the word numbers one after another and their counts."""
-    place = TaskContext.get().partitionId() << _BLOCK_BITS + _NUMBER_BITS
-    last = place + ((1 << _BLOCK_BITS) - 1 << _NUMBER_BITS)
-    numbers, doc_ids, docs, size = _Numbers(), [], [], 0
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, list[bytes]]]:
+    """(block, doc_id, words) of every text."""
+    block = TaskContext.get().partitionId() * TASK_BLOCKS
+    last, size = block + TASK_BLOCKS - 1, 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            # Splits at ASCII white space alone; the tokenizer drops the rest of it.
-            words = (text.as_py() or "").encode().split()
-            doc_ids.append(doc_id)
-            docs.append(np.fromiter(map(numbers.__getitem__, words), dtype="<u4", count=len(words)))
+            if size >= BLOCK_WORDS and block < last:
+                block, size = block + 1, 0
+            words = _words(text.as_py())
             size += len(words) + 1
-            if size >= BLOCK_WORDS and place < last:
-                yield place, *_by_frequency(numbers, docs), doc_ids
-                place += 1 << _NUMBER_BITS
-                numbers, doc_ids, docs, size = _Numbers(), [], [], 0
-    if docs:
-        yield place, *_by_frequency(numbers, docs), doc_ids
-
-
-def _by_frequency(numbers: _Numbers, docs: list[np.ndarray]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Renumbers the words, frequent ones first, as small numbers pack best."""
-    used = np.concatenate(docs)
-    order = np.argsort(-np.bincount(used, minlength=len(numbers)), kind="stable")
-    renumbered = np.empty(len(numbers), dtype="<u4")
-    renumbered[order] = np.arange(len(numbers))
-    words = list(numbers)
-    return [words[i] for i in order], renumbered[used], np.array([len(doc) for doc in docs])
-
-
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for place, words, *_ in _blocks(batches):
-        for start in range(0, len(words), 100_000):
-            part = words[start:start + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(place + np.arange(start, start + len(part))), pa.array(part, pa.binary())],
-                                             names=["place", "word"])
-
-
-def _block_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of about 100,000 words together make a row. Their numbers are
-    split into byte planes, as high bytes are mostly alike."""
-    for place, _, numbers, n_words, doc_ids in _blocks(batches):
-        ends = np.cumsum(n_words)
-        cuts = np.flatnonzero(np.diff(ends // 100_000)) + 1
-        for start, stop in zip([0, *cuts], [*cuts, len(ends)]):
-            planes = numbers[ends[start] - n_words[start]:ends[stop - 1]].view(np.uint8).reshape(-1, 4).T.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([place + _DOCUMENT]), pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary()),
-                 pa.array([doc_ids[start:stop]], pa.list_(pa.int64())), pa.array([n_words[start:stop]], pa.list_(pa.int32()))],
-                names=["place", "data", "doc_ids", "n_words"])
+            yield block, doc_id, words
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed byte planes, as the high bytes of numbers are mostly alike."""
+    planes = np.ascontiguousarray(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = pa.decompress(memoryview(data)[8:], 4 * int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _group_of(words: list[bytes], groups: int) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(word) % groups for word in words), dtype=np.int64, count=len(words))
+
+
+def _block_words(groups: int):
+    """A row holds the words of a block that belong to one group, in order of first use."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in groupby(_texts(batches), itemgetter(0)):
+            seen: dict[bytes, None] = {}
+            for _, _, used in texts:
+                seen.update(dict.fromkeys(used))
+            words = list(seen)
+            group = _group_of(words, groups)
+            order = np.argsort(group, kind="stable")
+            found, starts = np.unique(group[order], return_index=True)
+            for number, own in zip(found.tolist(), np.split(order, starts[1:])):
+                text = b" ".join([words[i] for i in own])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([number]), pa.array([len(text).to_bytes(8, "little") + pa.compress(text, codec="zstd", asbytes=True)])],
+                    names=["block", "words", "data"])
+
+    return run
+
+
+def _block_documents(groups: int):
+    """The group of every word, then rows of documents with about 100,000 words together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in groupby(_texts(batches), itemgetter(0)):
+            numbers, doc_ids, docs = _Numbers(), [], []
+            for _, doc_id, words in texts:
+                doc_ids.append(doc_id)
+                docs.append(np.fromiter(map(numbers.__getitem__, words), dtype="<u4", count=len(words)))
+            yield row(block, groups, _pack(_group_of(list(numbers), groups)), [], [])
+            n_words = np.array([len(doc) for doc in docs])
+            cuts = np.flatnonzero(np.diff(np.cumsum(n_words) // 100_000)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(docs)]):
+                yield row(block, groups + 1, _pack(np.concatenate(docs[start:stop])), doc_ids[start:stop], n_words[start:stop])
+
+    def row(block: int, words: int, data: bytes, doc_ids: list, n_words: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([words]), pa.array([data]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([n_words], pa.list_(pa.int32()))],
+            names=["block", "words", "data", "doc_ids", "n_words"])
+
+    return run
 
 
 @lru_cache(maxsize=1)
@@ -106,25 +136,29 @@ def _tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_words(shared):
-    """Rows arrive sorted by word, so equal words are neighbours, also across batches."""
+def _encode(tokenizer: Tokenizer, word: bytes) -> list[int]:
+    if word.isalpha():  # ASCII letters need no preparation but lower case
+        return [token.id for token in tokenizer.model.tokenize(word.decode().lower())]
+    return tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
+
+def _encode_groups(shared):
+    """Rows arrive by group, so what is known of a group's words can go with it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(shared.value).encode_batch_fast
-        last, last_ids = None, b""
+        tokenizer = _tokenizer(shared.value)
+        group, known = None, {}
         for batch in batches:
-            runs = pc.run_end_encode(batch.column(1))
-            words, ends = runs.values.to_pylist(), runs.run_ends.to_numpy()
-            new = words[1:] if words and words[0] == last else words
-            ids = [last_ids] if len(new) < len(words) else []
-            for start in range(0, len(new), WORDS_AT_ONCE):
-                some = [word.decode() for word in new[start:start + WORDS_AT_ONCE]]
-                ids += [np.array(e.ids, dtype="<u4").tobytes() for e in encode(some, add_special_tokens=False)]
-            if words:
-                last, last_ids = words[-1], ids[-1]
-            of_row = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
-            encoded = pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()).take(pa.array(of_row))], names=["place", "data"])
-            yield encoded.sort_by("place")
+            for block, number, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if number != group:
+                    group, known = number, {}
+                words = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True).split(b" ")
+                known.update((word, _encode(tokenizer, word)) for word in words if word not in known)
+                ids = [known[word] for word in words]
+                lengths = np.fromiter(map(len, ids), dtype="<u4", count=len(ids))
+                flat = np.fromiter((i for own in ids for i in own), dtype="<u4", count=int(lengths.sum()))
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([number]), pa.array([_pack(np.concatenate([lengths, flat]))]),
+                                                  pa.array([len(ids)], pa.int32())], names=["block", "words", "data", "count"])
 
     return run
 
@@ -136,40 +170,44 @@ def _gather(starts: np.ndarray, lengths: np.ndarray, flat: np.ndarray, numbers:
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[numbers] - ends + own, own)]
 
 
-def _as_parts(parts: list[bytes], dtype: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // np.dtype(dtype).itemsize
-    return np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(parts), dtype=dtype)
-
-
 @lru_cache(maxsize=1)
 def _pieces(content: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The piece of every id with a space before it."""
-    tokenizer = _tokenizer(content)
-    by_id = {number: piece for piece, number in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return _as_parts([b" " + by_id.get(i, "").encode() for i in range(max(by_id) + 1)], "u1")
+    by_id = {number: piece for piece, number in _tokenizer(content).get_vocab(with_added_tokens=True).items()}
+    pieces = [b" " + by_id.get(i, "").encode() for i in range(max(by_id) + 1)]
+    lengths = np.array([len(piece) for piece in pieces])
+    return np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(pieces), dtype=np.uint8)
 
 
-def _reassemble(shared):
-    """Rows arrive by block: the ids of its words in order of number, then its documents."""
+def _word_ids(groups: np.ndarray, encoded: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every word's ids start, how many they are, and all ids. ``encoded``
+    has them by group, in a group by number."""
+    lengths = np.concatenate([np.zeros(0, "<u4"), *(data[:count] for count, data in encoded)]).astype(np.int64)
+    flat = np.concatenate([np.zeros(0, "<u4"), *(data[count:] for count, data in encoded)])
+    by_group = np.argsort(groups, kind="stable")
+    starts, of_word = np.empty((2, len(groups)), dtype=np.int64)
+    starts[by_group], of_word[by_group] = np.cumsum(lengths) - lengths, lengths
+    return starts, of_word, flat
+
+
+def _reassemble(shared, groups: int):
+    """Rows arrive by block: the ids of its words by group, the group of every word, its documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(shared.value)
-        block, word_ids, table = None, [], None
+        encoded, word_ids = [], None
         out, size = [], 0
         for batch in batches:
-            for place, data, doc_ids, n_words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if place >> _NUMBER_BITS != block:
-                    block, word_ids, table = place >> _NUMBER_BITS, [], None
-                if place & _DOCUMENT != _DOCUMENT:
-                    word_ids.append(data)
+            for _, kind, data, doc_ids, n_words, count in zip(*(column.to_pylist() for column in batch.columns)):
+                if kind < groups:
+                    encoded.append((count, _unpack(data)))
+                    continue
+                if kind == groups:
+                    word_ids, encoded = _word_ids(_unpack(data), encoded), []
                     continue
-                if table is None:
-                    table, word_ids = _as_parts(word_ids, "<u4"), []
-                planes = np.frombuffer(pa.decompress(data, 4 * sum(n_words), codec="zstd", asbytes=True), dtype=np.uint8)
-                numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-                for doc_id, own in zip(doc_ids, np.split(numbers, np.cumsum(n_words)[:-1])):
-                    ids = _gather(*table, own)
-                    out.append((doc_id, len(ids), ids.astype(np.int32), _gather(*pieces, ids)[1:].tobytes().decode()))
+                for doc_id, own in zip(doc_ids, np.split(_unpack(data), np.cumsum(n_words)[:-1])):
+                    ids = _gather(*word_ids, own)
+                    out.append((doc_id, len(ids), ids.astype(np.int32), _gather(*pieces, ids)[1:].tobytes()))
                     size += len(ids)
                     if size >= OUTPUT_TOKENS:
                         yield as_batch(out)
@@ -178,8 +216,11 @@ def _reassemble(shared):
             yield as_batch(out)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.string()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "n_tokens", "ids", "decoded"])
+        doc_ids, n_tokens, ids, decoded = zip(*rows)
+        offsets = pa.array(np.cumsum([0, *n_tokens]), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(n_tokens, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+             pa.array(decoded, pa.binary()).cast(pa.string())], names=["doc_id", "n_tokens", "ids", "decoded"])
 
     return run
 
@@ -201,14 +242,16 @@ def encode_words(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     with open(path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     texts = docs.select("doc_id", "text")
-    encoded = (texts.mapInArrow(_block_words, "place long, word binary")
-               .repartition("word").sortWithinPartitions("word")
-               .mapInArrow(_encode_words(shared), "place long, data binary"))
-    placed = texts.mapInArrow(_block_documents, "place long, data binary, doc_ids array<long>, n_words array<int>")
+    # A task holds the distinct words of one group at a time.
+    groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = (texts.mapInArrow(_block_words(groups), "block long, words long, data binary")
+               .repartition("words").sortWithinPartitions("words")
+               .mapInArrow(_encode_groups(shared), "block long, words long, data binary, count int"))
+    placed = texts.mapInArrow(_block_documents(groups), "block long, words long, data binary, doc_ids array<long>, n_words array<int>")
     # Tasks of a union are numbered through: only those of its first table keep their own numbers.
     return (placed.unionByName(encoded, allowMissingColumns=True)
-            .repartition(F.shiftright("place", _NUMBER_BITS)).sortWithinPartitions("place")
-            .mapInArrow(_reassemble(shared), "doc_id long, n_tokens long, ids array<int>, decoded string"))
+            .repartition("block").sortWithinPartitions("block", "words")
+            .mapInArrow(_reassemble(shared, groups), "doc_id long, n_tokens long, ids array<int>, decoded string"))
 
 
 def document_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
