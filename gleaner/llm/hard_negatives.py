@@ -26,11 +26,17 @@ SEGMENTS = (4, 16)
 ANCHOR_NUMBERS = 1 << 21
 # Pairs held at once.
 PAIRS = 1 << 20
+# If the first bounds leave more than this share of the pairs open, scoring all
+# of them as one matrix costs less than refining and scoring each pair.
+MANY = 0.05
 
 
 class Questions(NamedTuple):
-    """Vectors that look for their best partners, of the same or another label,
-    with scores from ``least`` to ``most``."""
+    """Vectors that look for their best partners, of the same or another label.
+
+    Each asks once or several times, a column of ``least`` and ``most`` each:
+    for scores in that range. A ``least`` above ``most`` asks for nothing.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
@@ -48,7 +54,8 @@ def summary(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]
 
 
 class PartnerSearch:
-    """Keeps the ``k`` best partners of every question while vectors are added."""
+    """Keeps the ``k`` best partners for every range of every question while
+    vectors are added; ``best`` has the ranges' numbers, row by row."""
 
     def __init__(self, questions: Questions, k: int):
         self.asked, self.k = questions, k
@@ -72,26 +79,38 @@ class PartnerSearch:
         asked = self.asked
         # Bounds are rounded, scores are not.
         slack = 1e-6 + 1e-9 * self.length * float(np.sqrt((vectors**2).sum(axis=1)).max())
+        asks = self.least <= asked.most
+        least = np.where(asks, self.least, np.inf).min(axis=1) - slack
+        most = np.where(asks, asked.most, -np.inf).max(axis=1) + slack
         (means, deviations), (own_means, own_deviations) = summaries[0], [part[some] for part in self.summaries[0]]
-        middle, spread = own_means @ means.T, own_deviations @ deviations.T + slack
-        within = (middle + spread >= self.least[some, None]) & (middle - spread <= asked.most[some, None])
+        within = np.hstack([own_means, own_deviations]) @ np.hstack([means, deviations]).T >= least[some, None]
+        within &= np.hstack([own_means, -own_deviations]) @ np.hstack([means, deviations]).T <= most[some, None]
         within &= (asked.labels[some, None] == labels) == asked.same_label
-        question, row = np.nonzero(within & (asked.ids[some, None] != ids))
-        question += some.start
-        for (means, deviations), (own_means, own_deviations) in zip(summaries[1:], self.summaries[1:]):
-            middle = _products(own_means, question, means, row)
-            spread = _products(own_deviations, question, deviations, row) + slack
-            within = (middle + spread >= self.least[question]) & (middle - spread <= asked.most[question])
-            question, row = question[within], row[within]
-        score = _products(asked.vectors, question, vectors, row)
-        self.scored += len(score)
-        within = (score >= self.least[question]) & (score <= asked.most[question])
-        question, partner, score = (np.concatenate(part) for part in zip(self.best, (question[within], ids[row[within]], score[within])))
+        within &= asked.ids[some, None] != ids
+        if np.mean(within) > MANY:
+            scores = asked.vectors[some] @ vectors.T
+            within &= (scores >= least[some, None]) & (scores <= most[some, None])
+            self.scored += scores.size
+            question, row = np.nonzero(within)
+            score = scores[question, row]
+            question += some.start
+        else:
+            question, row = np.nonzero(within)
+            question += some.start
+            for (means, deviations), (own_means, own_deviations) in zip(summaries[1:], self.summaries[1:]):
+                middle, spread = _products(own_means, question, means, row), _products(own_deviations, question, deviations, row)
+                within = (middle + spread >= least[question]) & (middle - spread <= most[question])
+                question, row = question[within], row[within]
+            score = _products(asked.vectors, question, vectors, row)
+            self.scored += len(score)
+        pair, column = np.nonzero((score[:, None] >= self.least[question]) & (score[:, None] <= asked.most[question]))
+        found = question[pair] * self.least.shape[1] + column, ids[row[pair]], score[pair]
+        question, partner, score = (np.concatenate(part) for part in zip(self.best, found))
         order = np.lexsort([partner, -score, question])
         question, partner, score = question[order], partner[order], score[order]
         rank = np.arange(len(question)) - np.searchsorted(question, question)
         last = rank == self.k - 1
-        self.least[question[last]] = score[last]
+        self.least.flat[question[last]] = score[last]
         self.best = tuple(part[rank < self.k] for part in (question, partner, score))
 
 
@@ -102,8 +121,8 @@ def _products(left: np.ndarray, left_row: np.ndarray, right: np.ndarray, right_r
 
 
 def _find_partners(vectors: DataFrame, questions: list[Questions], k: int) -> DataFrame:
-    """The ``k`` best partners of every question: its group (one per vector
-    length) and number, rank, vec_id and score."""
+    """The ``k`` best partners for every range of every question: the question's
+    group (one per vector length), the range's number, rank, vec_id and score."""
     shared = vectors.sparkSession.sparkContext.broadcast(questions)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,18 +188,20 @@ def _mine(vectors: DataFrame, anchors: pa.Table, positives: int, negatives: int,
     for length in np.unique(lengths):
         same = anchors.filter(pa.array(lengths == length)).combine_chunks()
         ids, labels = same["vec_id"].to_numpy(), same["label"].to_numpy()
-        anywhere = np.full(len(ids), np.inf)
+        anywhere = np.full((len(ids), 1), np.inf)
         groups.append(Questions(ids, labels, _matrix(same["vector"].combine_chunks()), True, -anywhere, anywhere))
     found = _find_partners(vectors, groups, positives).toArrow()
-    # One question for each anchor and positive.
-    pairs, further = [], []
+    # Each anchor asks once for each of its positives.
+    known, further = [], []
     for group, asked in enumerate(groups):
         own = found.filter(pa.compute.equal(found["part"], group))
         anchor, positive, score = np.unique(np.stack([own[c].to_numpy() for c in ("question", "vec_id", "score")]), axis=1)
-        pairs.append((asked.ids[anchor], positive, score))
-        further.append(Questions(asked.ids[anchor], asked.labels[anchor], asked.vectors[anchor], False, -(-least * score // 100), most * score // 100))
-    known = pa.table({"part": np.repeat(np.arange(len(groups), dtype=np.int32), [len(p[0]) for p in pairs]),
-                      "question": np.concatenate([np.arange(len(p[0])) for p in pairs]),
-                      **{name: np.concatenate([p[i] for p in pairs]) for i, name in enumerate(("anchor_id", "positive_id", "positive_score"))}})
+        column = np.arange(len(anchor)) - np.searchsorted(anchor, anchor)
+        wanted, limit = np.full((len(asked.ids), positives), np.inf), np.full((len(asked.ids), positives), -np.inf)
+        wanted[anchor, column], limit[anchor, column] = -(-least * score // 100), most * score // 100
+        known.append(pa.table({"part": np.full(len(anchor), group, dtype=np.int32), "question": anchor * positives + column,
+                               "anchor_id": asked.ids[anchor], "positive_id": positive, "positive_score": score}))
+        further.append(asked._replace(same_label=False, least=wanted, most=limit))
+    known = pa.concat_tables(known)
     return (_find_partners(vectors, further, negatives).join(F.broadcast(vectors.sparkSession.createDataFrame(known)), ["part", "question"])
             .select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")))

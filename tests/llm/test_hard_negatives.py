@@ -42,7 +42,7 @@ def test_summaries_enclose_the_product():
 def test_summaries_rule_out_most_vectors():
     rng = np.random.default_rng(2)
     levels = np.repeat(rng.normal(size=(5000, 4)), 16, axis=1) + 0.05 * rng.normal(size=(5000, 64))
-    ids, anywhere = np.arange(5000), np.full(20, np.inf)
+    ids, anywhere = np.arange(5000), np.full((20, 1), np.inf)
     search = PartnerSearch(Questions(ids[:20], np.zeros(20), levels[:20], True, -anywhere, anywhere), 5)
     search.add(ids, np.zeros(5000), levels)
     assert search.scored < 0.1 * 20 * 5000
@@ -63,6 +63,21 @@ def test_mining_matches_brute_force(spark, monkeypatch, dims):
         assert got == brute_force(rows, lambda i: i % 10 == 0)
 
 
+def test_refining_equals_scoring_all(monkeypatch):
+    rows = labelled(800, 24, 5)
+    ids, labels = np.arange(800), np.array([r[2] for r in rows])
+    vectors = np.floor(256 * np.array([r[1] for r in rows]))
+    scores, least, most = vectors[:30] @ vectors.T, np.full((30, 2), 2000.0), np.tile([30_000.0, 15_000.0], (30, 1))
+    for many in (-1, 2):
+        monkeypatch.setattr(hard_negatives, "MANY", many)
+        search = PartnerSearch(Questions(ids[:30], labels[:30], vectors[:30], False, least, most), 4)
+        search.add(ids, labels, vectors)
+        want = [(2 * q + c, i, s) for q in range(30) for c in (0, 1)
+                for s, i in sorted(((s, i) for i, s in enumerate(scores[q]) if labels[i] != labels[q] and 2000 <= s <= most[q, c]),
+                                   key=lambda found: (-found[0], found[1]))[:4]]
+        assert list(zip(*search.best)) == want
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame(labelled(20, 4, 1), SCHEMA)
     assert mine_hard_negatives(df.limit(0), "vec_id % 5 = 0").count() == 0
