@@ -26,8 +26,8 @@ SEGMENTS = (4, 16)
 ANCHOR_NUMBERS = 1 << 21
 # Pairs held at once.
 PAIRS = 1 << 20
-# If the first bounds leave more than this share of the pairs open, scoring all
-# of them as one matrix costs less than refining and scoring each pair.
+# While more than this share of the pairs is open, a step computes the products of
+# all of them as one matrix, which costs less than those of single pairs.
 MANY = 0.05
 
 
@@ -82,27 +82,27 @@ class PartnerSearch:
         asks = self.least <= asked.most
         least = np.where(asks, self.least, np.inf).min(axis=1) - slack
         most = np.where(asks, asked.most, -np.inf).max(axis=1) + slack
-        (means, deviations), (own_means, own_deviations) = summaries[0], [part[some] for part in self.summaries[0]]
-        within = np.hstack([own_means, own_deviations]) @ np.hstack([means, deviations]).T >= least[some, None]
-        within &= np.hstack([own_means, -own_deviations]) @ np.hstack([means, deviations]).T <= most[some, None]
-        within &= (asked.labels[some, None] == labels) == asked.same_label
-        within &= asked.ids[some, None] != ids
-        if np.mean(within) > MANY:
+        within = ((asked.labels[some, None] == labels) == asked.same_label) & (asked.ids[some, None] != ids)
+        pairs = None
+        for (means, deviations), (own_means, own_deviations) in zip(summaries, self.summaries):
+            if pairs is None and np.mean(within) > MANY:
+                parts = np.hstack([means, deviations]).T
+                within &= np.hstack([own_means[some], own_deviations[some]]) @ parts >= least[some, None]
+                within &= np.hstack([own_means[some], -own_deviations[some]]) @ parts <= most[some, None]
+                continue
+            question, row = _pairs(within, some) if pairs is None else pairs
+            middle, spread = _products(own_means, question, means, row), _products(own_deviations, question, deviations, row)
+            still = (middle + spread >= least[question]) & (middle - spread <= most[question])
+            pairs = question[still], row[still]
+        if pairs is None and np.mean(within) > MANY:
             scores = asked.vectors[some] @ vectors.T
-            within &= (scores >= least[some, None]) & (scores <= most[some, None])
-            self.scored += scores.size
-            question, row = np.nonzero(within)
-            score = scores[question, row]
-            question += some.start
+            self.scored += int(within.sum())
+            question, row = _pairs(within & (scores >= least[some, None]) & (scores <= most[some, None]), some)
+            score = scores[question - some.start, row]
         else:
-            question, row = np.nonzero(within)
-            question += some.start
-            for (means, deviations), (own_means, own_deviations) in zip(summaries[1:], self.summaries[1:]):
-                middle, spread = _products(own_means, question, means, row), _products(own_deviations, question, deviations, row)
-                within = (middle + spread >= least[question]) & (middle - spread <= most[question])
-                question, row = question[within], row[within]
+            question, row = _pairs(within, some) if pairs is None else pairs
+            self.scored += len(row)
             score = _products(asked.vectors, question, vectors, row)
-            self.scored += len(score)
         pair, column = np.nonzero((score[:, None] >= self.least[question]) & (score[:, None] <= asked.most[question]))
         found = question[pair] * self.least.shape[1] + column, ids[row[pair]], score[pair]
         question, partner, score = (np.concatenate(part) for part in zip(self.best, found))
@@ -114,6 +114,11 @@ class PartnerSearch:
         self.best = tuple(part[rank < self.k] for part in (question, partner, score))
 
 
+def _pairs(within: np.ndarray, some: slice) -> tuple[np.ndarray, np.ndarray]:
+    question, row = np.nonzero(within)
+    return question + some.start, row
+
+
 def _products(left: np.ndarray, left_row: np.ndarray, right: np.ndarray, right_row: np.ndarray) -> np.ndarray:
     """Inner products of pairs of rows, some thousand pairs at a time."""
     parts = [np.einsum("ij,ij->i", left[left_row[i:i + 16384]], right[right_row[i:i + 16384]]) for i in range(0, len(left_row), 16384)]
