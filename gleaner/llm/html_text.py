@@ -14,21 +14,25 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from typing import NamedTuple
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.tables import corpus_table, map_rows, written
 
 # Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title"
+_SILENT = "script|style|noscript|template|svg|annotation|iframe|object|select|textarea|button|title"
+# What follows a tag's name. A quote opens a value only after an equals sign.
+_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?P<silent>{_SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|$)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<(?P<silent>{_SILENT})\b{_REST}>.*?(?:</(?P=silent)\s*>|$)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>{_REST})>|<[!?/][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _CONTAINERS = frozenset("html head body div section article main nav aside header footer form ul ol dl table menu fieldset figure details dialog".split())
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote address figcaption caption summary legend hr option label".split())
@@ -45,8 +49,11 @@ _ASIDE_WORDS = frozenset(
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 _PLACE_WORDS = frozenset(
-    "area bar block bottom box buttons container content entry global icons inner item items left links list main outer page panel post posts "
-    "primary right secondary section site text top wrap wrapper".split())
+    "area bar block bottom box buttons container content entry feed global icons inner item items left links list main outer page panel placement "
+    "post posts primary reader readers right secondary section site slot text thread top unit user users visitor visitors wrap wrapper zone".split())
+
+# Groups in which the wrappers of a host are combined before the last step.
+WRAPPER_GROUPS = 64
 
 
 class Element(NamedTuple):
@@ -64,6 +71,7 @@ def parse(page: str) -> Element:
     """
     root = Element("", False, [])
     stack, block, text = [root], "p", []
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         plain = " ".join(html.unescape("".join(text)).split())
@@ -82,16 +90,17 @@ def parse(page: str) -> Element:
             if not token["close"]:
                 name = tag if tag in _PAGE_TAGS else " ".join([tag, *_names(token["rest"])])
                 # An article inside another can be a comment on it.
-                story = tag == "article" and not any(e.name.split(" ")[0] == "article" for e in stack)
+                story = tag == "article" and not opened["article"]
                 element = Element(name, not story and _is_aside(name), [])
                 stack[-1].children.append(element)
                 if not token["rest"].endswith("/"):
                     stack.append(element)
-            else:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth].name.split(" ")[0] == tag:
-                        del stack[depth:]
-                        break
+                    opened[tag] += 1
+            elif opened[tag]:
+                closed = None
+                while closed != tag:
+                    closed = stack.pop().name.split(" ")[0]
+                    opened[closed] -= 1
         elif tag in _BLOCKS:
             flush()
             block = "p" if token["close"] else tag
@@ -137,24 +146,49 @@ def _digest(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "replace"))
 
 
-def _blocks_of(element: Element, asides: bool = False) -> list[str]:
-    blocks: list[str] = []
-    for child in element.children:
-        if not isinstance(child, Element):
-            blocks.append(child[1])
-        elif asides or not child.aside:
-            blocks += _blocks_of(child, asides)
+def _blocks_of(page: Element, asides: bool = False) -> list[str]:
+    blocks, todo = [], [page]
+    while todo:
+        for child in todo.pop().children:
+            if not isinstance(child, Element):
+                blocks.append(child[1])
+            elif asides or not child.aside:
+                todo.append(child)
     return blocks
 
 
-def _node(element: Element, story: int) -> list:
-    children = [_node(c, story) if isinstance(c, Element) else [f"#{c[0]}", False, False, False, len(c[1]), [], _digest(c[1]), story]
-                for c in element.children]
+def _at_any_depth(function: Callable[..., Iterator]) -> Callable:
+    """Lets functions on nested parts call each other however deep these are.
+
+    Instead of calling, they yield what the called function's ``of`` gives; the
+    calls wait on a list, not on the interpreter's stack.
+    """
+    def run(*args):
+        calls, value = [function(*args)], None
+        while calls:
+            try:
+                calls.append(calls[-1].send(value))
+                value = None
+            except StopIteration as end:
+                calls.pop()
+                value = end.value
+        return value
+
+    run.of = function
+    return run
+
+
+@_at_any_depth
+def _node(element: Element, story: int):
+    children = []
+    for c in element.children:
+        children.append((yield _node.of(c, story)) if isinstance(c, Element) else [f"#{c[0]}", False, False, False, len(c[1]), [], _digest(c[1]), story])
     text = _digest(" ".join(str(c[TEXT]) for c in children))
-    return [element.name, element.aside, False, False, 0, _fold(children), text, story]
+    return [element.name, element.aside, False, False, 0, (yield _fold.of(children)), text, story]
 
 
-def _fold(nodes: list) -> list:
+@_at_any_depth
+def _fold(nodes: list):
     """Turn neighbouring repeats of one to three nodes into repeated groups."""
     out: list = []
     for node in nodes:
@@ -162,29 +196,38 @@ def _fold(nodes: list) -> list:
         for width in (1, 2, 3):
             first, second = out[-2 * width:-width], out[-width:]
             if len(first) == width and [n[NAME] for n in first] == [n[NAME] for n in second]:
-                out[-2 * width:] = [_merged(a, b, repeated=True) for a, b in zip(first, second)]
+                merged = []
+                for a, b in zip(first, second):
+                    merged.append((yield _merged.of(a, b, True)))
+                out[-2 * width:] = merged
                 break
     return out
 
 
-def _merged(a: list, b: list, repeated: bool = False) -> list:
+@_at_any_depth
+def _merged(a: list, b: list, repeated: bool = False):
     if repeated:
         text = None if a[TEXT] is None or b[TEXT] is None else _digest(f"{a[TEXT]} {b[TEXT]}")
     else:
         text = a[TEXT] if a[TEXT] == b[TEXT] else None
     return [a[NAME], a[ASIDE], a[OPTIONAL] or b[OPTIONAL], repeated or a[REPEATED] or b[REPEATED], a[CHARS] + b[CHARS],
-            _align(a[CHILDREN], b[CHILDREN]), text, a[STORY] if a[STORY] == b[STORY] else None]
+            (yield _align.of(a[CHILDREN], b[CHILDREN])), text, a[STORY] if a[STORY] == b[STORY] else None]
 
 
-def _align(a: list, b: list) -> list:
+@_at_any_depth
+def _align(a: list, b: list):
     """Match two streams in order; what only one of them has is optional."""
     if not a and not b:
         return []
     out = []
     absent = lambda nodes: [[*n[:OPTIONAL], True, *n[OPTIONAL + 1:]] for n in nodes]
     for kind, a0, a1, b0, b1 in SequenceMatcher(None, [n[NAME] for n in a], [n[NAME] for n in b], autojunk=False).get_opcodes():
-        out += [_merged(x, y) for x, y in zip(a[a0:a1], b[b0:b1])] if kind == "equal" else absent(a[a0:a1]) + absent(b[b0:b1])
-    return _fold(out)
+        if kind != "equal":
+            out += absent(a[a0:a1]) + absent(b[b0:b1])
+            continue
+        for x, y in zip(a[a0:a1], b[b0:b1]):
+            out.append((yield _merged.of(x, y)))
+    return (yield _fold.of(out))
 
 
 def align_wrappers(a: list | None, b: list) -> list:
@@ -196,11 +239,15 @@ def _is_fixed(node: list) -> bool:
     return node[TEXT] is not None and node[STORY] is None
 
 
-def _chars(node: list) -> int:
-    """Characters that can belong to the article."""
-    if node[ASIDE] or (_is_fixed(node) and not node[CHILDREN]):
-        return 0
-    return node[CHARS] + sum(map(_chars, node[CHILDREN]))
+def _all_chars(wrapper: list) -> dict[int, int]:
+    """Characters of every node, by its ``id``, that can belong to the article."""
+    nodes, chars = [wrapper], {}
+    for node in nodes:  # grows while it is read: parts come after what holds them
+        nodes += node[CHILDREN]
+    for node in reversed(nodes):
+        none = node[ASIDE] or (_is_fixed(node) and not node[CHILDREN])
+        chars[id(node)] = 0 if none else node[CHARS] + sum(chars[id(c)] for c in node[CHILDREN])
+    return chars
 
 
 def _is_part(node: list) -> bool:
@@ -211,52 +258,61 @@ def _tag(node: list) -> str:
     return node[NAME].split(" ")[0]
 
 
-def settle_asides(wrapper: list) -> list[tuple[list[str], bool]]:
-    """Correct in ``wrapper`` what names alone say about asides; returns the
-    corrected parts as (names from the page down, is aside).
+def _below(at: int, name: str) -> int:
+    """A number for the place of ``name`` under the place ``at``; the page is at 0."""
+    return xxhash.xxh3_64_intdigest(name, at)
+
+
+def settle_asides(wrapper: list) -> dict[int, bool]:
+    """Correct in ``wrapper`` what names alone say about asides; returns for the
+    corrected places whether they are asides.
 
     Layout parts with fixed text are asides, except within an ``article``. An aside is
     none if it holds ``main``, or so much of the text that the article must be in it.
     """
-    fixed: dict[tuple, list[list]] = {}
-    varied: set[tuple] = set()
-
-    def visit(node: list, path: tuple) -> None:
+    fixed: dict[int, list[list]] = {}
+    varied: set[int] = set()
+    todo = [(wrapper, 0)]
+    while todo:
+        node, place = todo.pop()
         for child in filter(_is_part, node[CHILDREN]):
-            at = (*path, child[NAME])
+            at = _below(place, child[NAME])
             if _is_fixed(child) and _tag(child) in _LAYOUT_TAGS:
                 fixed.setdefault(at, []).append(child)
             else:
                 varied.add(at)
                 if _tag(child) != "article":
-                    visit(child, at)
-
-    visit(wrapper, ())
-    settled = []
+                    todo.append((child, at))
+    settled = {}
     # Parts of one name can't be told apart on a page: all are fixed, or none.
     for at, nodes in fixed.items():
         if at not in varied and not all(n[ASIDE] for n in nodes):
-            settled.append((list(at), True))
+            settled[at] = True
             for node in nodes:
                 node[ASIDE] = True
 
     while (found := _misnamed(wrapper)) is not None:
-        path, node = found
-        node[ASIDE] = False
-        settled.append((path, False))
+        at, node = found
+        node[ASIDE] = settled[at] = False
     return settled
 
 
-def _holds(node: list, tags: tuple[str, ...], is_open: bool = False) -> bool:
-    """Whether one of ``tags`` is in ``node``; if ``is_open``, with text that isn't aside."""
-    return any((_tag(c) in tags and (not is_open or _chars(c) > 0)) or _holds(c, tags, is_open)
-               for c in node[CHILDREN] if _is_part(c) and not (is_open and c[ASIDE]))
+def _holds(node: list, tags: tuple[str, ...], open_chars: dict[int, int] | None = None) -> bool:
+    """Whether one of ``tags`` is in ``node``; with ``open_chars``, one with text that isn't aside."""
+    todo = [node]
+    while todo:
+        for c in filter(_is_part, todo.pop()[CHILDREN]):
+            if open_chars is None or not c[ASIDE]:
+                if _tag(c) in tags and (open_chars is None or open_chars[id(c)]):
+                    return True
+                todo.append(c)
+    return False
 
 
-def _misnamed(wrapper: list) -> tuple[list[str], list] | None:
+def _misnamed(wrapper: list) -> tuple[int, list] | None:
     """The fullest of the outermost asides that must hold the article."""
-    outside, marked = _chars(wrapper), _holds(wrapper, ("article", "main"), is_open=True)
-    found: list[tuple[int, list[str], list]] = []
+    chars = _all_chars(wrapper)
+    outside, marked = chars[id(wrapper)], _holds(wrapper, ("article", "main"), chars)
 
     def must_hold(node: list, inside: int) -> bool:
         if _holds(node, ("main",)):
@@ -269,92 +325,106 @@ def _misnamed(wrapper: list) -> tuple[list[str], list] | None:
         # A single page can't show that a long aside is more than a notice.
         return inside > 9 * outside and (node[STORY] is None or not outside)
 
-    def visit(node: list, path: list[str]) -> None:
+    fullest, most, todo = None, -1, [(wrapper, 0)]
+    while todo:
+        node, place = todo.pop()
         for child in filter(_is_part, node[CHILDREN]):
-            at = [*path, child[NAME]]
+            at = _below(place, child[NAME])
             if not child[ASIDE]:
-                visit(child, at)
+                todo.append((child, at))
             elif not _is_fixed(child):
-                inside = sum(map(_chars, child[CHILDREN]))
-                if must_hold(child, inside):
-                    found.append((inside, at, child))
-
-    visit(wrapper, [])
-    return max(found, key=lambda f: f[0])[1:] if found else None
-
-
-def article_path(wrapper: list) -> list[str]:
-    """Names from the page down to the part that holds the article: the fullest
-    ``article`` or ``main``, else the smallest part with all text that is
-    neither aside nor fixed."""
-    marked: list[tuple[int, int, list[str]]] = []
-
-    def visit(node: list, path: list[str]) -> None:
-        for child in node[CHILDREN]:
-            if not child[ASIDE] and _is_part(child):
-                if _tag(child) in ("article", "main"):
-                    marked.append((_chars(child), -len(path), [*path, child[NAME]]))
-                visit(child, [*path, child[NAME]])
-
-    visit(wrapper, [])
-    if marked and max(marked)[0]:
-        # Of nested ones with the same text, the outermost.
-        return max(marked)[2]
-    node, path = wrapper, []
+                inside = sum(chars[id(c)] for c in child[CHILDREN])
+                if inside > most and must_hold(child, inside):
+                    fullest, most = (at, child), inside
+    return fullest
+
+
+def article_place(wrapper: list) -> int:
+    """The place of the part that holds the article: the fullest ``article`` or
+    ``main``, else the smallest part with all text that is neither aside nor fixed."""
+    chars = _all_chars(wrapper)
+    marked, level = (0, 0), [(wrapper, 0)]
+    while level:
+        # Level by level: of nested ones with the same text, the outermost.
+        level = [(c, _below(place, c[NAME])) for node, place in level for c in node[CHILDREN] if not c[ASIDE] and _is_part(c)]
+        for node, place in level:
+            if _tag(node) in ("article", "main") and chars[id(node)] > marked[0]:
+                marked = chars[id(node)], place
+    if marked[0]:
+        return marked[1]
+    node, place = wrapper, 0
     while True:
-        full = [c for c in node[CHILDREN] if _chars(c)]
+        full = [c for c in node[CHILDREN] if chars[id(c)]]
         if len({c[NAME] for c in full}) != 1 or not _is_part(full[0]):
-            return path
-        path = [*path, full[0][NAME]]
-        if len(full) > 1:  # equal names: a page's path leads to all of them
-            return path
+            return place
+        place = _below(place, full[0][NAME])
+        if len(full) > 1:  # equal names: a page's place leads to all of them
+            return place
         node = full[0]
 
 
-def article_text(page: Element, path: list[str], settled: dict[tuple, bool] | None = None) -> str | None:
-    """The blocks under ``path``, one a line; None if the page has no such part.
+def article_text(page: Element, place: int, settled: dict[int, bool]) -> str | None:
+    """The blocks at ``place``, one a line; None if the page has no such part.
 
-    ``settled`` says of some parts, by their names from the page down, whether
-    they are asides.
+    ``settled`` says of some places whether they are asides.
     """
-    blocks: list[str] = []
-    found = [page]
-    for name in path:
-        found = [c for e in found for c in e.children if isinstance(c, Element) and c.name == name]
-
-    def read(element: Element, at: tuple) -> None:
-        for child in element.children:
-            if not isinstance(child, Element):
-                blocks.append(child[1])
-            else:
-                below = (*at, child.name) if settled else at
-                if not (settled.get(below, child.aside) if settled else child.aside):
-                    read(child, below)
-
-    for element in found:
-        read(element, tuple(path))
+    blocks, found = [], place == 0
+    todo: list[tuple] = [(page, 0, found)]
+    while todo:
+        part, at, inside = todo.pop()
+        if not isinstance(part, Element):
+            if inside:
+                blocks.append(part[1])
+            continue
+        for child in reversed(part.children):
+            below = _below(at, child.name) if isinstance(child, Element) else at
+            if below == at or not inside or not settled.get(below, child.aside):
+                found |= below == place
+                todo.append((child, below, inside or below == place))
     return "\n".join(blocks) if found else None
 
 
-def reading_plan(wrapper: list) -> str:
+def reading_plan(wrapper: list) -> tuple[int, dict[int, bool]]:
+    """Where the article is on a host's pages, and what is aside there."""
     settled = settle_asides(wrapper)
-    return json.dumps([article_path(wrapper), settled])
+    return article_place(wrapper), settled
 
 
 @lru_cache(maxsize=4096)
-def _plan(text: str) -> tuple[list[str], dict[tuple, bool]]:
-    path, settled = json.loads(text)
-    return path, {tuple(at): aside for at, aside in settled}
+def _stored_plan(text: str) -> tuple[int, dict[int, bool]]:
+    place, settled = json.loads(text)
+    return place, dict(settled)
+
+
+def wrapper_text(wrapper: list) -> str:
+    """``wrapper`` as JSON: its nodes one after another, each with its depth."""
+    rows, todo = [], [(0, wrapper)]
+    while todo:
+        depth, node = todo.pop()
+        rows.append([depth, *node[:CHILDREN], *node[CHILDREN + 1:]])
+        todo += [(depth + 1, child) for child in reversed(node[CHILDREN])]
+    return json.dumps(rows)
+
+
+def stored_wrapper(text: str) -> list:
+    above: list[list] = []
+    for depth, *node in json.loads(text):
+        node.insert(CHILDREN, [])
+        del above[depth:]
+        if above:
+            above[-1][CHILDREN].append(node)
+        above.append(node)
+    return above[0]
 
 
 def _texts(ids: list, urls: list, pages: list, plans: list) -> Iterator[tuple]:
     for page_id, url, page, plan in zip(ids, urls, pages, plans):
         root = parse(page or "")
-        path, settled = _plan(plan) if plan else ([], {})
-        text = article_text(root, path, settled) if plan else None
+        place, settled = _stored_plan(plan) if plan else (0, {})
+        text = article_text(root, place, settled) if plan else None
         if not text:  # the page fits no template of its host
-            path, own = _plan.__wrapped__(reading_plan(page_wrapper(root)))
-            text = article_text(root, path, own | settled)
+            place, own = reading_plan(page_wrapper(root))
+            text = article_text(root, place, own | settled)
         yield page_id, url, text or ""
 
 
@@ -362,7 +432,14 @@ def _task_wrappers(hosts: list, pages: list) -> Iterator[tuple]:
     known: dict = {}
     for host, page in zip(hosts, pages):
         known[host] = align_wrappers(known.get(host), page_wrapper(parse(page)))
-    return ((host, json.dumps(wrapper)) for host, wrapper in known.items())
+    return ((host, wrapper_text(wrapper)) for host, wrapper in known.items())
+
+
+def _combined(parts: Iterable[str]) -> list:
+    wrapper = None
+    for part in sorted(parts):
+        wrapper = align_wrappers(wrapper, stored_wrapper(part))
+    return wrapper
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -371,8 +448,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Blocks keep their order, one a line. Null, empty and textless pages give an
     empty text; pages without a url share one wrapper; repeated rows are read
-    each. Wrappers are combined within each task first, so a host with most of
-    the pages sends one row a batch.
+    each; markup may be nested to any depth. Wrappers are combined within each
+    task first and then in groups, so no task aligns all of a large host's.
 
     Returns page_id, url, text.
     """
@@ -382,12 +459,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def combine(key, rows):
         import pandas as pd
-        wrapper = None
-        for part in sorted(rows["wrapper"]):
-            wrapper = align_wrappers(wrapper, json.loads(part))
-        return pd.DataFrame({"of_host": [key[0]], "plan": [reading_plan(wrapper)]})
+        return pd.DataFrame({"host": [key[0]], "wrapper": [wrapper_text(_combined(rows["wrapper"]))]})
+
+    def plan(key, rows):
+        import pandas as pd
+        place, settled = reading_plan(_combined(rows["wrapper"]))
+        return pd.DataFrame({"of_host": [key[0]], "plan": [json.dumps([place, list(settled.items())])]})
 
-    plans = written(partial.groupBy("host").applyInPandas(combine, "of_host string, plan string"), "host-wrappers")
+    groups = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(WRAPPER_GROUPS))).applyInPandas(combine, "host string, wrapper string")
+    plans = written(groups.groupBy("host").applyInPandas(plan, "of_host string, plan string"), "host-wrappers")
     joined = hosted.join(plans, hosted["host"] == plans["of_host"], "left")
     return map_rows(joined, ["page_id", "url", "html", "plan"], _texts, "page_id long, url string, text string")
 

@@ -1,6 +1,6 @@
 import re
 
-from gleaner.llm.html_text import CHILDREN, NAME, OPTIONAL, REPEATED, align_wrappers, extract_articles, page_articles, page_wrapper, parse
+from gleaner.llm.html_text import CHILDREN, NAME, OPTIONAL, REPEATED, align_wrappers, extract_articles, page_articles, page_wrapper, parse, stored_wrapper, wrapper_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -82,6 +82,31 @@ def test_comments_stay_out(spark):
     assert texts(spark, hosts) == [[story(n) for n in range(3)]] * 2
 
 
+def test_pages_nested_to_any_depth(spark):
+    plain = [f"<body><div class=top>Home</div><div><p>{story(n)}</p></div></body>" for n in range(3)]
+    deep = "<div>" * 100_000 + "<p>Deep " + "end.</section>" * 3
+    lines = "".join(f"<div>Line {n}" for n in range(20_000)) + "</section>" * 20_000
+    (*got, below, steps), = texts(spark, [[*plain, deep, lines]])
+    assert got == [story(n) for n in range(3)]
+    assert below == "Deep end.\nend.\nend." and steps == "\n".join(f"Line {n}" for n in range(20_000))
+
+
+def test_stray_quotes_open_no_value(spark):
+    pages = [f"<body><p align=center\">{story(n)}</p><p title='a > b' id=\"x>y\">It's \"{n}\" <a href=x'>so</a></p></body>" for n in range(2)]
+    assert texts(spark, [pages]) == [[f"{story(n)}\nIt's \"{n}\" so" for n in range(2)]]
+
+
+def test_parts_within_an_article(spark):
+    page = ("<body><article><p>{0}</p><div class=ad-slot>Buy {1}</div><p>As <math><mi>x</mi><annotation>x^{1}</annotation></math> is {1}.</p>"
+            "<div class='user-comments'>First {1}!</div></article></body>")
+    assert texts(spark, [[page.format(story(n), n) for n in range(5)]]) == [[f"{story(n)}\nAs x is {n}." for n in range(5)]]
+
+
+def test_stored_wrappers_come_back():
+    wrapper = page_wrapper(parse(page(1)))
+    assert stored_wrapper(wrapper_text(wrapper)) == wrapper
+
+
 def test_given_pages(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_articles(spark, sf001).collect():
