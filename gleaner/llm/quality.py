@@ -2,14 +2,14 @@
 
 Two classifiers see different sides of a document: one the content of its text,
 the other what is known about the page without reading it (language, source,
-length, lines). Each round, either labels the unlabelled documents it is surest
-about, and the other learns from them. Their calibrated views together score
-every document.
+length, lines). Each round, either looks through all unlabelled documents and
+labels those it is surest about, and the other learns from them. Their
+calibrated views together score every document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 from typing import NamedTuple
 
@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.logistic import fit_logistic, probability
-from gleaner.llm.tables import corpus_table, map_rows, written
+from gleaner.llm.tables import corpus_table, highest_scores, map_rows, written
 
 ROUNDS = 4
 # Pseudo-labels a view may add in a round, as a share of the labelled sample.
 ADDED = 0.05
+# How likely a pseudo-label must be.
+SURE = 0.95
 NAME_GROUPS = 16
 
 _LOWER = bytes(range(97, 123))
@@ -67,33 +69,31 @@ def _log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(features @ weights[:-1] + weights[-1], -12, 12)
 
 
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, more_text: np.ndarray, more_page: np.ndarray) -> QualityModel:
-    """Fit both views on the labelled rows and the pseudo-labelled further ones.
+# Given both views' weights and how many rows of each label to find, the features
+# of the rows that each view is surest about, by (view, label).
+Surest = Callable[[list[np.ndarray], dict[int, int]], dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]]
+
+
+def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, surest: Surest) -> QualityModel:
+    """Fit both views on the labelled rows and on those that ``surest`` finds.
 
     A fifth of the labelled rows only calibrates the views and weighs them.
     """
     apart = np.arange(len(label)) % 5 == 0
     if len(set(label[apart])) < 2 or len(set(label[~apart])) < 2:
         apart = np.zeros(len(label), dtype=bool)
-    sides = [(text, more_text), (page, more_page)]
-    known = [(own[~apart], label[~apart]) for own, _ in sides]
-    free = np.ones(len(more_text), dtype=bool)
-    each = max(1, int(ADDED * len(label)))
+    sides = [text, page]
+    known = [(own[~apart], label[~apart]) for own in sides]
+    # As many of a label as it is common.
+    many = {value: int(max(1, int(ADDED * len(label))) * np.mean(label == value)) for value in (0, 1)}
     for _ in range(ROUNDS):
-        models = [fit_logistic(*k) for k in known]
-        for teacher, learner in ((0, 1), (1, 0)):
-            p = probability(sides[teacher][1], models[teacher])
-            for sure, value in ((p, 1.0), (1 - p, 0.0)):
-                # As many of a label as it is common, and only sure ones.
-                many = int(each * np.mean(label == value))
-                taken = np.argsort(-np.where(free, sure, -1))[:many]
-                taken = taken[free[taken] & (sure[taken] > 0.95)]
-                free[taken] = False
-                rows, labels = known[learner]
-                known[learner] = (np.vstack([rows, sides[learner][1][taken]]), np.append(labels, np.full(len(taken), value)))
+        for (teacher, value), found in surest([fit_logistic(*k) for k in known], many).items():
+            learner = 1 - teacher
+            rows, labels = known[learner]
+            known[learner] = (np.vstack([rows, found[learner]]), np.append(labels, np.full(len(found[learner]), float(value))))
     models = [fit_logistic(*k) for k in known]
     rest = apart if apart.any() else ~apart
-    views = np.stack([_log_odds(own[rest], m) for (own, _), m in zip(sides, models)], axis=1)
+    views = np.stack([_log_odds(own[rest], m) for own, m in zip(sides, models)], axis=1)
     return QualityModel(*models, fit_logistic(views, label[rest]))
 
 
@@ -104,24 +104,56 @@ def quality_features(docs: DataFrame) -> DataFrame:
             data = (text or "").encode()
             yield doc_id, text_view(data), page_view(data, source, lang)
 
-    return written(map_rows(docs, ["doc_id", "text", "source", "lang"], views,
-                            "doc_id long, text_view array<double>, page_view array<double>"), "quality-features")
+    described = map_rows(docs, ["doc_id", "text", "source", "lang"], views, "doc_id long, text_view array<double>, page_view array<double>")
+    return written(described.withColumn("row", F.monotonically_increasing_id()), "quality-features")
+
+
+def _table(column: list, width: int) -> np.ndarray:
+    return np.array(list(column), dtype=float).reshape(-1, width)
+
+
+def _surest_of(unlabelled: DataFrame, widths: tuple[int, int]) -> Surest:
+    """Looks through all of ``unlabelled`` at every call; no row is found twice."""
+    taken: set[int] = set()
+
+    def surest(models: list[np.ndarray], many: dict[int, int]):
+        gone = frozenset(taken)
+
+        def best(rows: list, texts: list, pages: list) -> Iterator[tuple]:
+            free = np.array([row not in gone for row in rows])
+            for teacher, view in enumerate((texts, pages)):
+                p = probability(_table(view, widths[teacher]), models[teacher])
+                for value, sure in ((0, 1 - p), (1, p)):
+                    for n in np.argsort(-np.where(free, sure, 0), kind="stable")[:many[value]]:
+                        if free[n] and sure[n] > SURE:
+                            yield 2 * teacher + value, float(sure[n]), rows[n], texts[n], pages[n]
+
+        found = map_rows(unlabelled, ["row", "text_view", "page_view"], best,
+                         "kind int, score double, row long, text_view array<double>, page_view array<double>")
+        # At most ``many`` rows of each kind are left.
+        found = highest_scores(found, ["kind"], "row", max(many.values())).toPandas().sort_values(["kind", "rank"])
+        out = {}
+        for kind, own in found.groupby("kind"):
+            own = own[own["rank"] <= many[kind % 2]]
+            taken.update(own["row"].tolist())
+            out[divmod(kind, 2)] = _table(own["text_view"], widths[0]), _table(own["page_view"], widths[1])
+        return out
+
+    return surest
 
 
-def fit_quality(features: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_unlabelled: int = 20_000) -> QualityModel | None:
-    """Train on at most so many labelled and unlabelled documents, taken by a
-    hash of doc_id. None if the labels (doc_id, quality 0 or 1) don't hold both values."""
-    labelled = labels.select("doc_id", "quality").filter("doc_id is not null and quality is not null").dropDuplicates(["doc_id"])
-    rows = features.filter("doc_id is not null").join(labelled, "doc_id", "left")
-    take = lambda part, n: part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).toPandas()
-    known = take(rows.filter("quality is not null"), max_labelled)
+def fit_quality(features: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel | None:
+    """Train on at most ``max_labelled`` labelled documents, taken by a hash of
+    doc_id, and on all unlabelled ones. Of several labels of a doc_id the better
+    counts. None if the labels (doc_id, quality 0 or 1) don't hold both values."""
+    labelled = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = (features.join(labelled, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "row").limit(max_labelled)).toPandas()
     if known["quality"].nunique() < 2:
         return None
-    more = take(rows.filter("quality is null"), max_unlabelled)
-    table = lambda column, width: np.array(column.tolist(), dtype=float).reshape(-1, width)
     widths = len(known["text_view"][0]), len(known["page_view"][0])
-    return co_train(table(known["text_view"], widths[0]), table(known["page_view"], widths[1]), known["quality"].to_numpy(float),
-                    table(more["text_view"], widths[0]), table(more["page_view"], widths[1]))
+    unlabelled = written(features.join(labelled, "doc_id", "left_anti").select("row", "text_view", "page_view"), "quality-unlabelled")
+    return co_train(_table(known["text_view"], widths[0]), _table(known["page_view"], widths[1]), known["quality"].to_numpy(float),
+                    _surest_of(unlabelled, widths))
 
 
 def score_quality(features: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:

@@ -170,11 +170,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of ``docs`` (doc_id, text).
 
     Uses at most ``max_documents`` labelled documents, taken by a hash of
-    doc_id, and ``max_words`` of their clean words. Toxic words are those that
+    doc_id, and ``max_words`` of their clean words. A doc_id with several labels
+    is toxic if one says so. Toxic words are those that
     begin with a stem which only toxic documents have. None if no such stems or
     no clean words exist, as without labels.
     """
-    sample = (labels.select("doc_id", "toxic").filter("doc_id is not null and toxic is not null").dropDuplicates(["doc_id"])
+    sample = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     texts = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity-sample")
     words = texts.select("doc_id", "toxic", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))

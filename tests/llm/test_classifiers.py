@@ -63,11 +63,26 @@ def test_held_out_quality(spark, data_root):
     assert rows.accepted[rows.quality == 1].mean() > 0.99 and rows.accepted[rows.quality == 0].mean() < 0.05
 
 
-def test_views_teach_each_other():
+def test_views_teach_each_other(spark):
     rng = np.random.default_rng(4)
     label = (np.arange(3000) % 2).astype(float)
     text, page = (label[:, None] * 2 + rng.normal(size=(3000, 2)) for _ in range(2))
-    model = quality.co_train(text[:40], page[:40], label[:40], text[40:], page[40:])
+    pool = spark.createDataFrame([(i, text[i].tolist(), page[i].tolist()) for i in range(40, 3000)], "row long, text_view array<double>, page_view array<double>")
+    find, found = quality._surest_of(pool, (2, 2)), []
+
+    def surest(models, many):
+        found.append((models, many, find(models, many)))
+        return found[-1][2]
+
+    model = quality.co_train(text[:40], page[:40], label[:40], surest)
+    # The first call finds what sorting the whole pool gives.
+    models, many, first = found[0]
+    for (teacher, value), rows in first.items():
+        p = quality.probability((text, page)[teacher][40:], models[teacher])
+        order = np.argsort(-(p if value else 1 - p), kind="stable")[:many[value]] + 40
+        assert np.array_equal(rows[0], text[order]) and np.array_equal(rows[1], page[order])
+    taught = np.concatenate([rows[0] for *_, kinds in found[1:] for rows in kinds.values()])
+    assert len(np.unique(taught, axis=0)) >= len(taught) / 2
     alone = quality.fit_logistic(page[:40], label[:40])
     right = lambda weights: ((quality.probability(page[40:], weights) >= 0.5) == label[40:]).mean()
     assert right(model.page) >= right(alone) - 0.005 and right(model.page) > 0.9
