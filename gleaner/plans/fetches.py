@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.times import parse_local_datetime
 from gleaner.operators import profile
+from gleaner.operators.nested import flatten_json_text
 from gleaner.session import run_concurrently, work_dir
 from gleaner.sources.csv import csv_sink
+from gleaner.sources.json import json_record_files
 from gleaner.sources.responses import flatten_json_records, ingest_responses
 from gleaner.sources.tables import read_table, union_batches
 
@@ -50,10 +52,51 @@ def fetched_records(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return records, invalid, rejects.select("fetch_id", "status", "reason")
 
 
+def _report_invalid(invalid: DataFrame, path: str) -> None:
+    """Store the fetch_ids of unusable bodies under ``path`` and log their number."""
+    invalid.write.parquet(path)
+    n_invalid = invalid.sparkSession.read.schema(invalid.schema).parquet(path).count()
+    if n_invalid:
+        log.warning("%d response bodies are not valid JSON; their fetch_ids are in %s", n_invalid, path)
+
+
+def response_leaf_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the stored responses, whatever a service returned: one row
+    per leaf with its path, type and value as written, for responses of any
+    status. Bodies that are not valid JSON are stored and logged."""
+    path = work_dir(spark, "response-leaves")
+    flatten_json_text(fetches(spark, data_dir), "body", ["fetch_id"]).write.parquet(f"{path}/all")
+    leaves = spark.read.parquet(f"{path}/all")
+    _report_invalid(leaves.filter("type = 'invalid'").select("fetch_id"), f"{path}/invalid")
+    return leaves.filter("type != 'invalid'")
+
+
+def load_record_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of downloaded JSON record files into the table
+    ``out_dir/records``: one row per record with its file's name, its position
+    and a column for every key that occurs, null where a record lacks it.
+
+    Logs the total number of records and the files that cannot be read. Returns
+    file_name, readable and n_records per file.
+    """
+    json_record_files(spark, folder).write.parquet(f"{out_dir}/files")
+    files = spark.read.parquet(f"{out_dir}/files")
+    keys = [r.key for r in files.select(F.explode("keys").alias("key")).distinct().orderBy("key").collect()]
+    records, _ = flatten_json_records(files.filter("readable"), "text", keys, ["file_name"])
+    records.write.parquet(f"{out_dir}/records")
+    total = files.agg(F.coalesce(F.sum("n_records"), F.lit(0))).first()[0]
+    log.warning("loaded %d records into %s/records", total, out_dir)
+    for row in files.filter("not readable").select("file_name").orderBy("file_name").toLocalIterator():
+        log.warning("not readable: %s", row.file_name)
+    return files.select("file_name", "readable", "n_records")
+
+
 def fetch_records_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ragged JSON records of accepted responses as one table: one row per
-    record, one text column per record key, null where a key is absent."""
-    records, _, _ = fetched_records(fetches(spark, data_dir))
+    record, one text column per record key, null where a key is absent. Bodies
+    that are no JSON records are stored and logged."""
+    records, invalid, _ = fetched_records(fetches(spark, data_dir))
+    _report_invalid(invalid, work_dir(spark, "invalid-bodies"))
     return records
 
 

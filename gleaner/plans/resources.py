@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import collapse_whitespace, truncate_marked
 from gleaner.operators import columns, nested
+from gleaner.operators.edits import list_edits
 from gleaner.operators.reconcile import diff_records, enrich_by_key, nest_children
+from gleaner.operators.word_index import Search, search_words, write_word_index
+from gleaner.session import work_dir
 from gleaner.sources.tables import read_table
 
 CURRENT_SNAPSHOT = "2026-12-08"
@@ -335,3 +338,30 @@ SELECT resource_id, snapshot_date,
        array_to_string(list_sort(list_transform(coalesce(labels, []), lambda l: l.key)), ',') AS label_keys
 FROM resources
 """
+
+
+def resource_element_edits(spark: SparkSession, data_dir: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """What changed inside each resource between two snapshots: per list, and for
+    the description per line, the fewest removals and additions."""
+    def lists(day: str, side: str) -> DataFrame:
+        once = snapshot(spark, data_dir, day).dropDuplicates(["resource_id"])
+        # Elements are compared, and shown, as JSON texts.
+        as_json = lambda values: F.coalesce(F.transform(values, lambda v: F.regexp_extract(
+            F.to_json(F.array(v), {"ignoreNullFields": "false"}), r"(?s)\A\[(.*)\]\z", 1)), F.array().cast("array<string>"))
+        fields = {name: F.col(name) for name in ("zones", "quotas", "labels", "members")} | {"description": F.split("description", "\n")}
+        named = F.array(*[F.struct(F.lit(name).alias("field"), as_json(values).alias(side)) for name, values in fields.items()])
+        return once.select("resource_id", F.inline(named))
+
+    both = lists(before, "old").join(lists(after, "new"), ["resource_id", "field"])
+    return list_edits(both, ["resource_id", "field"], "old", "new")
+
+
+DEFAULT_SEARCHES = [Search(1, all=["prod"], any=["payments", "web"], none=["gold"]), Search(2, all=["running", "north"])]
+
+
+def resource_word_search(spark: SparkSession, data_dir: str, searches: list[Search] = DEFAULT_SEARCHES) -> DataFrame:
+    """Resources that hold the words searched for in any field, and in which
+    fields. Builds the word index first; keep it to search again."""
+    path = work_dir(spark, "resource-words")
+    write_word_index(resources(spark, data_dir), KEYS, path)
+    return search_words(spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/rows"), KEYS, searches)

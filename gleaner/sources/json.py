@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleaner.functions.json_text import json_records
+from gleaner.sources.tables import zero_byte_files
+
 
 def json_records_scan(spark: SparkSession, path: str,
                       schema: T.StructType | str | None = None,
@@ -21,6 +27,38 @@ def json_records_scan(spark: SparkSession, path: str,
     return reader.json(path)
 
 
+def json_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in ``folder`` (any Hadoop URI) as a row: ``file_name``,
+    whether it is ``readable``, ``n_records``, the records' ``keys`` and, if
+    readable, its ``text``.
+
+    A readable file is one valid JSON text in UTF-8: an object, or an array of
+    objects that may be empty. All others, also files of zero bytes, are listed
+    and never stop the run.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for file_name, content in zip(*(column.to_pylist() for column in batch.columns)):
+                try:
+                    text = content.decode()
+                    rows.append((file_name, True, *json_records(text), text))
+                except ValueError:
+                    rows.append((file_name, False, None, None, None))
+            types = [pa.string(), pa.bool_(), pa.int64(), pa.list_(pa.string()), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)],
+                                             names=["file_name", "readable", "n_records", "keys", "text"])
+
+    schema = "file_name string, readable boolean, n_records bigint, keys array<string>, text string"
+    read = files.select(name.alias("file_name"), "content").mapInArrow(described, schema)
+    # File scans skip files of zero bytes.
+    empty = [(path.rsplit("/", 1)[-1], False, None, None, None) for path, *_ in zero_byte_files(spark, folder, recursive=False)]
+    return read.union(spark.createDataFrame(empty, schema)) if empty else read
+
+
 def records_to_table(df: DataFrame, col: str, fields: list[str] | None = None,
                      keep: list[str] | None = None) -> DataFrame:
     """Turn a column of JSON object text into columns, one per key.

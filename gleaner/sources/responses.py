@@ -39,6 +39,13 @@ def triage_flags(df: DataFrame, status: str = "status", ok: int = 200) -> DataFr
             F.concat(F.lit("status "), F.coalesce(F.col(status).cast("string"), F.lit("missing")))))
 
 
+# Marks a number that was put in quotes; a character for private use.
+_MARK = "\ue000"
+# Everything up to the next number outside of strings.
+_BEFORE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?[0-9][0-9.eE+-]*+)"
+
+
 def record_array_schema(fields: list[str]) -> T.ArrayType:
     """Array of records whose listed keys are all read as text."""
     return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
@@ -56,14 +63,21 @@ def flatten_json_records(df: DataFrame, body: str, fields: list[str],
     lists the ``keep`` columns of bodies that are null or not such JSON.
     The parse runs once per row inside the JVM; no Python is involved.
     """
+    text = F.regexp_replace(F.col(body), r"\A[ \t\n\r]+", "")
     # As a member of an object the whole body must be one value: nothing may follow it.
-    one = F.when(F.ltrim(F.col(body)).startswith("{"), F.concat(F.lit("["), F.col(body), F.lit("]"))).otherwise(F.col(body))
-    whole = F.from_json(F.concat(F.lit('{"r":'), one, F.lit("}")), T.StructType([T.StructField("r", record_array_schema(fields))]),
-                        {"allowSingleQuotes": "false"})
-    parsed = df.select(*keep, whole["r"].alias("_records"))
+    one = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    whole = F.concat(F.lit('{"r":'), one, F.lit("}"))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = lambda column, schema: F.from_json(column, T.StructType([T.StructField("r", schema)]), options)["r"]
+    # Spark reprints numbers (1.50 as 1.5), so they are read as marked strings.
+    # What is no number only shows before.
+    is_valid = read(whole, record_array_schema(fields)).isNotNull()
+    quoted = F.regexp_replace(whole, _BEFORE_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
+    parsed = df.select(*keep, F.when(is_valid, read(quoted, record_array_schema(fields))).alias("_records"))
+    as_written = lambda value: F.regexp_replace(F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1"), f"\\A{_MARK}", "")
     invalid = parsed.filter(F.col("_records").isNull()).select(*keep)
     records = (parsed.filter(F.col("_records").isNotNull())
                .select(*keep, F.posexplode("_records").alias("record_index", "_r"))
                .select(*keep, F.col("record_index").cast("int").alias("record_index"),
-                       *[F.col("_r")[f].alias(f) for f in fields]))
+                       *[as_written(F.col("_r")[f]).alias(f) for f in fields]))
     return records, invalid

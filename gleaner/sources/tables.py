@@ -43,7 +43,7 @@ def file_manifest(spark: SparkSession, path: str, algorithms: Sequence[str] = ("
                         *[digest(F.col("content"), alg).alias(alg.lower()) for alg in algorithms])
     # File scans skip zero-byte files; they come from the listing instead, with
     # the digests of empty content.
-    empty = _zero_byte_files(spark, path, recursive)
+    empty = zero_byte_files(spark, path, recursive)
     if not empty:
         return read
     rows = spark.createDataFrame(empty, "path string, size bigint, mtime timestamp")
@@ -51,7 +51,7 @@ def file_manifest(spark: SparkSession, path: str, algorithms: Sequence[str] = ("
         "path", "size", "mtime", *[digest(F.lit(""), alg).alias(alg.lower()) for alg in algorithms]))
 
 
-def _zero_byte_files(spark: SparkSession, path: str, recursive: bool) -> list[tuple]:
+def zero_byte_files(spark: SparkSession, path: str, recursive: bool) -> list[tuple]:
     """(path, 0, mtime) of the zero-byte files under ``path`` (metadata only)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -234,6 +234,17 @@ def test_bodies_must_be_one_json_value(spark):
     assert sorted(r.k for r in invalid.collect()) == list(range(2, len(bodies)))
 
 
+def test_bodies_keep_what_they_say(spark):
+    from gleaner.sources.responses import flatten_json_records
+    # Made-up bodies; the long one has 300,000 characters.
+    long = r'x-1 \" 2' * 33_000
+    bodies = ['\r\n\t {"a":1.50,"b":{"k 7":[1e3,-0.10,"2","a\\"3"],"n":null}}', '[{"a":NaN}]', '[{"a":007}]', '[{"a":-12E+2,"b":"5"},{"b":"-5 6"}]', f'[{{"a":"{long}","b":2.0}}]']
+    records, invalid = flatten_json_records(spark.createDataFrame(list(enumerate(bodies)), "k int, body string"), "body", ["a", "b"], ["k"])
+    assert sorted(map(tuple, records.collect())) == [
+        (0, 0, "1.50", '{"k 7":[1e3,-0.10,"2","a\\"3"],"n":null}'), (3, 0, "-12E+2", "5"), (3, 1, None, "-5 6"), (4, 0, long.replace("\\", ""), "2.0")]
+    assert sorted(r.k for r in invalid.collect()) == [1, 2]
+
+
 def test_times_end_with_the_text(spark):
     from gleaner.functions.times import is_blank, parse_local_datetime, parse_rfc3339
     df = spark.createDataFrame([("2018-01-01\n", "2018-01-01T00:00:00Z\n", "\u00a0")], "a string, b string, c string")
