@@ -2,19 +2,19 @@
 
 Each profile is one aggregate over the table (not one action per column), and
 reshaping to one row per column happens on the tiny aggregated row. Exact
-percentiles sort the values across the cluster instead of buffering a group's
-values in one task.
+percentiles count around each wanted rank instead of buffering or sorting a
+group's values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleaner.operators.ordering import indexed_with_sizes
+from gleaner.session import work_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -107,10 +107,9 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
     Returns ``by``, ``count_name`` (the number of values) and one column per
     ``p``. Without ``extra_aggs`` only groups with at least one value appear;
     with them, every group of ``df`` appears with those aggregates too (and
-    null percentiles where it has no values). The values are range-sorted
-    across the cluster and numbered
-    (:func:`ordered_index`), and only the two neighbouring values of each
-    requested position are joined back, so no task ever holds a whole group.
+    null percentiles where it has no values). No values are sorted or
+    shuffled but the few near each requested position, so no task ever holds a
+    whole group.
     """
     by = list(by)
     if not ps or any(not 0.0 <= float(p) <= 1.0 for p in ps):
@@ -119,7 +118,7 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
     clean = F.col(value).cast("double")
     base = df.withColumn("_pv", F.when(~F.isnan(clean), clean))
     vals = base.select(*by, "_pv").filter(F.col("_pv").isNotNull())
-    result = _sorted_percentiles(vals, ps, by, names, count_name)
+    result = _bracketed_percentiles(vals, ps, by, names, count_name)
     if not extra_aggs:
         return result
     extra = base.groupBy(*by).agg(*extra_aggs)
@@ -132,46 +131,52 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequen
                          *[c for c in extra.columns if c not in by])
 
 
-def _sorted_percentiles(vals: DataFrame, ps: Sequence[float], by: list[str], names: list[str],
-                        count_name: str) -> DataFrame:
-    """Percentiles of non-null ``_pv`` per group from a distributed sort."""
-    indexed, sizes = indexed_with_sizes(vals, [F.col("_pv").asc()], by, out="_pidx")
-    counts = sizes.withColumnRenamed("_size", "_pn")
-    wanted = counts.select(*by, "_pn", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("_pk"), (F.lit(float(p)) * (F.col("_pn") - 1)).alias("_ph"))
-        for k, p in enumerate(ps)])).alias("_w")).select(
-        *by, "_pn", "_w._pk", "_w._ph",
-        F.floor("_w._ph").cast("bigint").alias("_plo"), F.ceil("_w._ph").cast("bigint").alias("_phi"))
-    ranks = wanted.select(*by, "_pk", F.explode(F.array_distinct(F.array("_plo", "_phi"))).alias("_pi"))
-    # Two rows per group and percentile: small next to the values.
-    ranks = ranks.select(*[F.col(b).alias(f"_r_{b}") for b in by], "_pk", "_pi")
-    cond = F.col("_pidx") == F.col("_pi")
-    for b in by:
-        cond = cond & F.col(b).eqNullSafe(F.col(f"_r_{b}"))
-    hits = indexed.join(F.broadcast(ranks) if _small(counts) else ranks, cond, "inner")
-    at = hits.groupBy(*by, "_pk").agg(F.min_by("_pv", "_pidx").alias("_vlo"),
-                                      F.max_by("_pv", "_pidx").alias("_vhi"))
-    at = at.select(*[F.col(b).alias(f"_a_{b}") for b in by], F.col("_pk").alias("_ak"), "_vlo", "_vhi")
-    cond2 = F.col("_pk") == F.col("_ak")
-    for b in by:
-        cond2 = cond2 & F.col(b).eqNullSafe(F.col(f"_a_{b}"))
-    interp = wanted.join(at, cond2, "inner").select(
-        *by, "_pn", "_pk",
-        # Equal neighbours need no step between them, which infinities don't have.
-        F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo"))
-        .otherwise(F.col("_vlo") + (F.col("_ph") - F.col("_plo")) * (F.col("_vhi") - F.col("_vlo"))).alias("_pval"))
-    return interp.groupBy(*by).agg(
-        F.first("_pn").cast("bigint").alias(count_name),
-        *[F.max(F.when(F.col("_pk") == k, F.col("_pval"))).alias(nm) for k, nm in enumerate(names)])
-
+# Steps of the quantile grid that brackets each wanted rank, and the sketch's
+# accuracy, whose rank error is far below a step.
+_GRID = 200
+_ACCURACY = 10_000
 
-# Group counts above which the rank table is joined by shuffle, not broadcast.
-_BROADCAST_GROUPS = 50_000
 
+def _bracketed_percentiles(vals: DataFrame, ps: Sequence[float], by: list[str], names: list[str],
+                           count_name: str) -> DataFrame:
+    """Percentiles of non-null ``_pv`` per group in two passes.
 
-def _small(counts: DataFrame) -> bool:
-    """Size check for broadcasting the per-group rank table."""
-    return counts.limit(_BROADCAST_GROUPS + 1).count() <= _BROADCAST_GROUPS
+    The first sketches every group's quantiles, which gives each wanted rank two
+    values that must enclose it. The second counts the values below and sends
+    on, counted too, only the few in between; the exact value is among them.
+    """
+    grid = F.percentile_approx("_pv", [i / _GRID for i in range(_GRID + 1)], _ACCURACY)
+    sketched = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_pn"), grid.alias("_grid"))
+    ranks = F.array(*[F.struct(F.lit(k).alias("k"), (F.lit(float(p)) * (F.col("_pn") - 1)).alias("h")) for k, p in enumerate(ps)])
+    step = lambda rank: (rank + 1) * _GRID / F.col("_pn")
+    brackets = F.transform(ranks, lambda r: F.struct(
+        r["k"].alias("k"), r["h"].alias("h"),
+        F.get("_grid", F.greatest(F.floor(step(F.floor(r["h"]))) - 1, F.lit(0)).cast("int")).alias("low"),
+        F.get("_grid", F.least(F.ceil(step(F.ceil(r["h"]))) + 1, F.lit(_GRID)).cast("int")).alias("high")))
+    wanted = sketched.select(*[F.col(b).alias(f"_w_{b}") for b in by], "_pn", brackets.alias("_brackets"))
+    # One row per group, stored: the join knows its size and broadcasts it if small.
+    path = work_dir(vals.sparkSession, "quantile-brackets")
+    wanted.write.parquet(path)
+    wanted = vals.sparkSession.read.schema(wanted.schema).parquet(path)
+    same_group = F.lit(True)
+    for b in by:
+        same_group = same_group & F.col(b).eqNullSafe(F.col(f"_w_{b}"))
+    near = vals.join(wanted, same_group).select(
+        *by, "_pn", "_pv", F.explode("_brackets").alias("_b")).filter(F.col("_pv") <= F.col("_b.high"))
+    group = [*by, "_pn", "_pk", "_ph"]
+    # All values below a bracket count as one, null.
+    counted = near.groupBy(*by, "_pn", F.col("_b.k").alias("_pk"), F.col("_b.h").alias("_ph"),
+                           F.when(F.col("_pv") >= F.col("_b.low"), F.col("_pv")).alias("_pv")).count()
+    upto = F.sum("count").over(Window.partitionBy(*group).orderBy(F.asc_nulls_first("_pv")))
+    reached = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_pv")))
+    at = counted.withColumn("_upto", upto).groupBy(*group).agg(
+        reached(F.floor("_ph")).alias("_vlo"), reached(F.ceil("_ph")).alias("_vhi"))
+    # Equal neighbours need no step between them, which infinities don't have.
+    value = F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(
+        F.col("_vlo") + (F.col("_ph") - F.floor("_ph")) * (F.col("_vhi") - F.col("_vlo")))
+    return at.withColumn("_pval", value).groupBy(*by).agg(
+        F.first("_pn").cast("bigint").alias(count_name),
+        *[F.max(F.when(F.col("_pk") == k, F.col("_pval"))).alias(nm) for k, nm in enumerate(names)])
 
 
 def approx_percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),

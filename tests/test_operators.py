@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -378,3 +379,15 @@ def test_deep_pages_match_top_k_pages(spark, data_root, monkeypatch):
     deep = [sorted(map(repr, page_rows(df, ["country", "year"], p, 37).collect())) for p in range(0, 12)]
     assert shallow == deep
     assert sum(len(p) for p in deep) == df.count()
+
+
+def test_percentiles_of_groups_of_all_sizes(spark):
+    rng = np.random.default_rng(8)
+    sizes = [1, 2, 3, 4, 5, 7, 10, 99, 200, 201, 1000, 30_000]
+    values = {n: np.where(rng.random(n) < 0.3, 5.0, rng.lognormal(size=n) * (-1) ** (n % 2)) for n in sizes}
+    df = spark.createDataFrame([(n, float(v)) for n, own in values.items() for v in own], "n long, v double").repartition(6)
+    ps = [0.0, 0.001, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = profile.exact_percentiles(df, "v", ps, ["n"], count_name="size").collect()
+    assert len(got) == len(sizes)
+    for row in got:
+        assert row.n == row["size"] and list(row)[2:] == pytest.approx(np.percentile(values[row.n], [100 * p for p in ps]), rel=1e-12)
