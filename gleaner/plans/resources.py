@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import collapse_whitespace, truncate_marked
+from gleaner.functions.times import parse_rfc3339
 from gleaner.operators import columns, nested
 from gleaner.operators.edits import list_edits
 from gleaner.operators.reconcile import diff_records, enrich_by_key, nest_children
@@ -365,3 +366,40 @@ def resource_word_search(spark: SparkSession, data_dir: str, searches: list[Sear
     path = work_dir(spark, "resource-words")
     write_word_index(resources(spark, data_dir), KEYS, path)
     return search_words(spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/rows"), KEYS, searches)
+
+
+def access_review(spark: SparkSession, data_dir: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Per principal: the resources and projects it can reach now, access gained
+    and lost since the snapshot before, access it never used, and when it was
+    last active."""
+    def access(day: str, is_now: bool) -> DataFrame:
+        once = snapshot(spark, data_dir, day).select("resource_id", "name", "project", F.explode("members").alias("principal"))
+        return once.filter("principal is not null").withColumn("is_now", F.lit(is_now))
+
+    now = lambda column: F.max(F.when(F.col("is_now"), F.col(column))).alias(column)
+    held = (access(before, False).union(access(after, True)).groupBy("principal", "resource_id")
+            .agg(F.max("is_now").alias("has"), F.max(~F.col("is_now")).alias("had"), now("name"), now("project")))
+    done = read_table(spark, data_dir, "operations").select("principal", F.col("target").alias("name"), "start_time")
+    used = done.select("principal", "name").distinct().withColumn("is_used", F.lit(True))
+    active = done.groupBy("principal").agg(F.max(parse_rfc3339(F.col("start_time"))).alias("last_active"))
+    return (held.join(used, ["principal", "name"], "left").groupBy("principal")
+            .agg(F.count_if("has").alias("n_resources"), F.count_distinct("project").alias("n_projects"),
+                 F.count_if(F.col("has") & ~F.col("had")).alias("n_gained"), F.count_if(F.col("had") & ~F.col("has")).alias("n_lost"),
+                 F.count_if(F.col("has") & F.col("is_used").isNull()).alias("n_unused"))
+            .join(active, "principal", "left"))
+
+
+ACCESS_REVIEW_SQL = f"""
+WITH a AS (SELECT DISTINCT snapshot_date, resource_id, name, project, unnest(members) AS principal FROM resources),
+     n AS (SELECT * FROM a WHERE snapshot_date = DATE '2026-12-08' AND principal IS NOT NULL),
+     b AS (SELECT * FROM a WHERE snapshot_date = DATE '2026-12-01' AND principal IS NOT NULL),
+     o AS (SELECT principal, target, {_DUCK_CREATED.replace("create_time", "start_time")} AS t FROM operations)
+SELECT p.principal, (SELECT count(*) FROM n WHERE n.principal = p.principal) AS n_resources,
+       (SELECT count(DISTINCT project) FROM n WHERE n.principal = p.principal) AS n_projects,
+       (SELECT count(*) FROM n ANTI JOIN b USING (principal, resource_id) WHERE n.principal = p.principal) AS n_gained,
+       (SELECT count(*) FROM b ANTI JOIN n USING (principal, resource_id) WHERE b.principal = p.principal) AS n_lost,
+       (SELECT count(*) FROM n WHERE n.principal = p.principal
+        AND NOT EXISTS (SELECT 1 FROM o WHERE o.principal = n.principal AND o.target = n.name)) AS n_unused,
+       (SELECT max(t) FROM o WHERE o.principal = p.principal) AS last_active
+FROM (SELECT principal FROM n UNION SELECT principal FROM b) p
+"""

@@ -22,6 +22,7 @@ CASES = [
     (rs.resource_member_update, rs.MEMBER_UPDATE_SQL),
     (rs.resource_label_update, rs.LABEL_UPDATE_SQL),
     (rs.resource_array_summary, rs.ARRAY_SUMMARY_SQL),
+    (rs.access_review, rs.ACCESS_REVIEW_SQL),
     (fo.folder_ancestry, fo.ANCESTRY_SQL),
     (fo.folder_subtree_counts, fo.SUBTREE_COUNTS_SQL),
 ]
