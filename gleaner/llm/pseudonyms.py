@@ -8,12 +8,17 @@ documents, so they stay linked, and whoever holds the key can undo them.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.tables import corpus_table
 
 ROUNDS = 6
+# So many keyed letters at least, that no two mailboxes of a domain share a name.
+MAILBOX_LETTERS = 20
+KEY_SETTING = "spark.gleaner.pseudonymKey"
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])"
@@ -97,7 +102,7 @@ def pseudonym(value: Column, secret: str) -> Column:
     # A mailbox has no fixed set of values to permute: its name becomes keyed letters.
     name = F.substring_index(value, "@", 1)
     letters = F.translate(F.sha2(F.concat_ws("|", F.lit(secret), F.lower(value)), 256), "0123456789abcdef", "bcdfghjklmnpqrst")
-    email = F.concat(F.substring(letters, F.lit(1), F.greatest(F.length(name), F.lit(8))), F.lit("@"), F.substring_index(value, "@", -1))
+    email = F.concat(F.substring(letters, F.lit(1), F.greatest(F.length(name), F.lit(MAILBOX_LETTERS))), F.lit("@"), F.substring_index(value, "@", -1))
 
     return (F.when(value.contains("@"), email)
             .when(value.startswith("+"), _in_layout(value, phone))
@@ -127,7 +132,15 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
                     F.size(F.filter(F.arrays_zip("found", "new"), lambda p: p["found"] != p["new"])).alias("n_values")))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key in ``spark.gleaner.pseudonymKey``. Without one, a random key is
+    made and kept there, so that values stay linked within the session; set your
+    own to link them across sessions or to undo pseudonyms later."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole document table under the key in ``spark.gleaner.pseudonymKey``."""
-    secret = spark.conf.get("spark.gleaner.pseudonymKey", "gleaner")
-    return pseudonymise(corpus_table(spark, data_dir, "documents"), secret)
+    """The whole document table under the session's key."""
+    return pseudonymise(corpus_table(spark, data_dir, "documents"), session_key(spark))

@@ -1,7 +1,7 @@
 import datetime
 import re
 
-from gleaner.llm.pseudonyms import document_pseudonyms, pseudonymise
+from gleaner.llm.pseudonyms import KEY_SETTING, document_pseudonyms, pseudonymise, session_key
 
 SCHEMA = "doc_id long, text string, found string"
 # Made-up personal data for the test; the card number is a public test number.
@@ -70,3 +70,21 @@ def test_given_documents(spark, sf001):
         for value in personal.findall(old[r.doc_id] or ""):
             assert (value in r.text) == (value.isdigit() and not luhn(value))
         assert r.n_values or r.text == old[r.doc_id]
+
+
+def test_keys_are_never_public(spark):
+    before = spark.conf.get(KEY_SETTING, None)
+    spark.conf.unset(KEY_SETTING)
+    first = session_key(spark)
+    assert len(first) == 64 and session_key(spark) == first
+    spark.conf.unset(KEY_SETTING)
+    assert session_key(spark) != first
+    spark.conf.set(KEY_SETTING, "own")
+    assert session_key(spark) == "own"
+    spark.conf.set(KEY_SETTING, before) if before else spark.conf.unset(KEY_SETTING)
+
+
+def test_many_short_mailboxes_stay_apart(spark):
+    # Made-up addresses.
+    got = run(spark, [(n, f"m{n}@mail.example.com", None) for n in range(20_000)])
+    assert len({r.text for r in got.values()}) == 20_000 and all(len(r.text.split("@")[0]) == 20 for r in got.values())
