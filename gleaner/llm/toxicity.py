@@ -2,15 +2,15 @@
 
 Two words are similar when they share letter triples in order, also with gaps:
 every gap costs a factor, so ``idiot`` stays close to ``id-i0iot``. A support
-vector machine over this kernel separates words of toxic sentences from words
-of clean ones. It is trained on Nystroem features (similarities to landmark
-words), which makes it a weighted sum of landmarks, and that sum folds into one
-weight per letter triple. Scoring a text is then a table lookup per triple.
+vector machine over this kernel learns from labelled texts which of their sentences,
+and there which words, make them toxic. It is trained on Nystroem features
+(similarities to landmark words), which makes it a weighted sum of landmarks,
+and that sum folds into one weight per letter triple. Scoring a text is then a
+table lookup per triple.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -28,8 +28,10 @@ SPAN = 6
 # Longer runs without white space count as several words.
 LONGEST_WORD = 24
 PIECE_CHARS = 1 << 20
-# Toxic documents that a stem must explain by itself.
-LEAST_DOCUMENTS = 4
+# Toxic texts that must hold a word before it can speak for them.
+LEAST_TEXTS = 3
+# It must speak for a share of toxic texts so many times the share of clean texts that hold it.
+CLEAN_USES = 10
 OTHER_SIGN = 63
 _OFFSETS = [(a, b, DECAY ** (b + 1)) for b in range(2, SPAN) for a in range(1, b)]
 
@@ -97,30 +99,86 @@ def triple_weights(word: str) -> np.ndarray:
     return out / _length_norm(np.array([len(codes)]))[0]
 
 
-def fit_words(toxic: list[str], clean: list[str], landmarks: int = 120) -> tuple[np.ndarray, float]:
-    """The support vector machine: weights of letter triples, and the bias."""
-    words = [*toxic, *clean]
-    chosen = [*toxic[:landmarks // 2], *clean[:landmarks // 2]]
-    tables = np.array([triple_weights(w) for w in chosen])
-    codes = _encode("\n\n".join(words))
-    similar = np.stack([word_similarities(codes, t)[1] for t in tables], axis=1)
-    among = (tables @ tables.T).astype(np.float64)
-    values, vectors = np.linalg.eigh(among)
-    usable = values > 1e-4 * values.max()
-    root = vectors[:, usable] / np.sqrt(values[usable])
-    features = np.hstack([similar @ root, np.ones((len(words), 1))])
-    label = np.where(np.arange(len(words)) < len(toxic), 1.0, -1.0)
-    cost = np.where(label > 0, len(words) / max(1, len(toxic)) / 4, 1.0)
-    penalty = np.full(features.shape[1], 1.0)
+class LabelledTexts(NamedTuple):
+    """Labelled texts as sets of words.
+
+    ``clean`` counts the clean texts that hold each of ``words``; each item of
+    ``toxic`` lists the places in ``words`` of one toxic text's words.
+    """
+    words: list[str]
+    clean: np.ndarray
+    toxic: list[np.ndarray]
+    clean_texts: int
+
+
+def _separate(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Weights of the support vector machine, the bias last. A row may stand
+    on both sides, with the costs ``toxic`` and ``clean``."""
+    rows = np.concatenate([np.flatnonzero(toxic), np.flatnonzero(clean)])
+    label = np.where(np.arange(len(rows)) < np.count_nonzero(toxic), 1.0, -1.0)
+    cost = np.concatenate([toxic[toxic > 0], clean[clean > 0]])
+    sides = np.hstack([features[rows], np.ones((len(rows), 1))])
+    penalty = np.full(sides.shape[1], 1.0)
     penalty[-1] = 1e-3
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(sides.shape[1])
     for _ in range(30):  # Newton steps on the squared hinge loss
-        inside = label * (features @ weights) < 1
-        own = features[inside] * cost[inside, None]
-        new = np.linalg.solve(np.diag(penalty) + features[inside].T @ own, own.T @ label[inside])
-        if np.allclose(new, weights, atol=1e-7):
+        inside = label * (sides @ weights) < 1
+        own = sides[inside] * cost[inside, None]
+        new = np.linalg.solve(np.diag(penalty) + sides[inside].T @ own, own.T @ label[inside])
+        if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
+    return weights
+
+
+def witnesses(toxic: list[np.ndarray], margins: np.ndarray, size: int) -> np.ndarray:
+    """For how many toxic texts each word speaks: a text's most toxic word does,
+    and the next one if it is toxic too."""
+    found = np.zeros(size)
+    for places in toxic:
+        first, *others = places[np.argsort(-margins[places], kind="stable")[:2]]
+        found[first] += 1
+        found[[o for o in others if margins[o] > 0]] += 1
+    return found
+
+
+def fit_texts(texts: LabelledTexts, landmarks: int = 120, turns: int = 3) -> tuple[np.ndarray, float]:
+    """The support vector machine: weights of letter triples, and the bias.
+
+    A sentence is as toxic as its most toxic word, and a text as its most toxic
+    sentence; no label says which word that is. So all words of toxic texts start as
+    toxic, and as clean as often as clean texts hold them. Each further turn
+    takes only the words that the last machine finds most toxic in each toxic
+    text, unless clean texts hold them too often.
+    """
+    words, clean, size = texts.words, texts.clean.astype(float), len(texts.words)
+    codes, columns = _encode("\n\n".join(words)), {}
+    held = np.bincount(np.concatenate(texts.toxic), minlength=size)
+    share = texts.clean_texts / len(texts.toxic)
+    toxic_cost, clean_cost = held * share, clean
+    leading = (held * share - clean) / np.sqrt(held * share + clean + 1)
+    spread = np.linspace(0, size - 1, landmarks // 4).astype(int)
+    hardest = spread
+    for turn in range(turns):
+        best = [k for k in np.argsort(-leading, kind="stable")[:landmarks // 2] if leading[k] > 0]
+        chosen = list(dict.fromkeys([*map(int, best), *map(int, hardest), *map(int, spread)]))
+        tables = np.array([triple_weights(words[k]) for k in chosen])
+        for k, table in zip(chosen, tables):
+            if k not in columns:
+                columns[k] = word_similarities(codes, table)[1]
+        values, vectors = np.linalg.eigh((tables @ tables.T).astype(np.float64))
+        usable = values > 1e-4 * values.max()
+        root = vectors[:, usable] / np.sqrt(values[usable])
+        features = np.stack([columns[k] for k in chosen], axis=1) @ root
+        weights = _separate(features, toxic_cost, clean_cost)
+        margins = features @ weights[:-1] + weights[-1]
+        speaking = witnesses(texts.toxic, margins, size)
+        leading = np.where(speaking * share > CLEAN_USES * clean, speaking, 0)
+        if not leading.any():
+            break
+        clean_cost = np.where(leading > 0, clean, np.minimum(clean, 3))
+        toxic_cost = leading * clean_cost.sum() / leading.sum() / 8
+        hardest = np.argsort(-np.where((leading == 0) & (clean > 0), margins, -np.inf), kind="stable")[:landmarks // 4]
     return (root @ weights[:-1]).astype(np.float32) @ tables, float(weights[-1])
 
 
@@ -147,60 +205,49 @@ def document_features(text: str | None, triples: np.ndarray, bias: float) -> tup
     return min(most, 3.0), float(np.log1p(toxic))
 
 
-def telling_stems(stems: list[tuple[str, list[int]]], least: int) -> list[str]:
-    """Few word beginnings that explain the toxic documents: always the one
-    found in most documents not yet explained three times, while it is in ``least``.
-
-    Words that are merely copied along with insults explain nothing further.
-    """
-    left = [(stem, set(docs)) for stem, docs in stems]
-    chosen, explained = [], Counter()
-    while left:
-        stem, docs = max(left, key=lambda s: len(s[1]))
-        if len(docs) < least:
-            break
-        chosen.append(stem)
-        explained.update(docs)
-        done = {d for d in docs if explained[d] >= 3}
-        left = [(s, d - done) for s, d in left if not s.startswith(stem) and not stem.startswith(s)]
-    return chosen
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_words: int = 30_000) -> ToxicityModel | None:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of ``docs`` (doc_id, text).
 
     Uses at most ``max_documents`` labelled documents, taken by a hash of
-    doc_id, and ``max_words`` of their clean words. A doc_id with several labels
-    is toxic if one says so. Toxic words are those that
-    begin with a stem which only toxic documents have. None if no such stems or
-    no clean words exist, as without labels.
+    doc_id, ``max_words`` of their clean words and as many words of toxic ones. A doc_id with several labels
+    is toxic if one says so. Near copies count as one text. Words found in fewer than three toxic texts
+    can't speak for one. None if there are no such words or no clean ones, as without labels.
     """
     sample = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     texts = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity-sample")
-    words = texts.select("doc_id", "toxic", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))
-    beginnings = F.array_distinct(F.flatten(F.transform(
-        F.filter("words", lambda w: F.length(w) >= 4),
-        lambda w: F.transform(F.sequence(F.lit(4), F.least(F.length(w), F.lit(12))), lambda n: F.substring(w, F.lit(1), n)))))
-    stems = (words.select("doc_id", "toxic", F.explode(beginnings).alias("stem")).groupBy("stem")
-             .agg(F.collect_list(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("docs"), F.sum(1 - F.col("toxic")).alias("clean"))
-             .filter((F.size("docs") >= LEAST_DOCUMENTS) & (F.size("docs") >= 50 * F.col("clean")))
-             .orderBy(F.desc(F.size("docs")), F.desc(F.length("stem")), "stem").limit(max_words // 10))
-    chosen = telling_stems([(r.stem, r.docs) for r in stems.collect()], LEAST_DOCUMENTS)
-    single = written(words.select("toxic", F.explode("words").alias("word")).filter("length(word) between 3 and 24")
-                     .groupBy("word").agg(F.min("toxic").alias("toxic")), "toxicity-words")
-    begins = F.exists(F.array(*map(F.lit, chosen)), lambda s: F.col("word").startswith(s)) if chosen else F.lit(False)
-    by_hash = [F.xxhash64("word"), "word"]
-    members = [r.word for r in single.filter(begins & (F.col("toxic") == 1)).orderBy(*by_hash).limit(max_words // 10).collect()]
-    toxic = [*chosen, *(w for w in members if w not in set(chosen))]
-    clean = [r.word for r in single.filter("toxic = 0").orderBy(*by_hash).limit(max_words).collect()]
-    if not toxic or not clean:
+    split = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w).between(3, LONGEST_WORD))
+    least = [F.array_min(F.transform("words", lambda w, seed=seed: F.xxhash64(F.lit(seed), w))) for seed in range(3)]
+    single = (texts.select("toxic", split.alias("words")).filter("size(words) > 0")
+              .groupBy("toxic", F.xxhash64(*least).alias("text_key")).agg(F.min("words").alias("words")))
+    single = written(single, "toxicity-texts")
+    known = written(single.select("toxic", "text_key", F.explode("words").alias("word")).groupBy("word")
+                    .agg(F.collect_list(F.when(F.col("toxic") == 1, F.col("text_key"))).alias("toxic_texts"),
+                         F.sum(1 - F.col("toxic")).alias("clean")), "toxicity-words")
+    telling = (known.filter(F.size("toxic_texts") >= LEAST_TEXTS)
+               .orderBy(F.desc(F.size("toxic_texts")), "word").limit(max_words).collect())
+    only_clean = known.filter((F.size("toxic_texts") < LEAST_TEXTS) & (F.col("clean") > 0)).select("word", "clean")
+    clean = only_clean.orderBy(F.xxhash64("word"), "word").limit(max_words).collect()
+    clean_texts = single.filter("toxic = 0").count()
+    if not telling or not clean_texts:
         return None
-    triples, bias = fit_words(toxic, clean)
+    places: dict[int, list[int]] = {}
+    for place, row in enumerate(telling):
+        for key in row.toxic_texts:
+            places.setdefault(key, []).append(place)
+    toxic = [np.array(p) for p in places.values()]
+
+    def fitted(others: list) -> tuple[np.ndarray, float]:
+        rows = [*telling, *others]
+        return fit_texts(LabelledTexts([r.word for r in rows], np.array([r.clean for r in rows]), toxic, clean_texts))
+
+    triples, bias = fitted(clean)
     # Once more with the clean words that the first machine finds hardest.
-    hard = map_rows(single.filter("toxic = 0"), ["word"], lambda ws: zip(ws, _margins(ws, triples, bias).tolist()), "word string, margin double")
-    hardest = [r.word for r in hard.orderBy(F.desc("margin"), "word").limit(max_words // 5).collect()]
-    triples, bias = fit_words(toxic, [*hardest, *sorted(set(clean).difference(hardest))])
+    hard = map_rows(only_clean, ["word", "clean"], lambda ws, ns: zip(ws, ns, _margins(ws, triples, bias).tolist()),
+                    "word string, clean long, margin double")
+    hardest = hard.orderBy(F.desc("margin"), "word").limit(max_words // 5).collect()
+    listed = {r.word for r in hardest}
+    triples, bias = fitted([*hardest, *(r for r in clean if r.word not in listed)])
     seen = map_rows(texts, ["text", "toxic"],
                     lambda ts, ys: ((*document_features(t, triples, bias), int(y)) for t, y in zip(ts, ys)),
                     "most double, many double, toxic int").toPandas().to_numpy()

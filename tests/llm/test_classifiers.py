@@ -30,6 +30,37 @@ def test_kernel_prefers_gapped_copies():
     assert near("b l o r g n a k") > 0.3
 
 
+def test_kernel_against_plain_sums():
+    def triples(word):
+        found = {}
+        for i in range(len(word)):
+            for j in range(i + 1, len(word)):
+                for k in range(j + 1, min(len(word), i + toxicity.SPAN)):
+                    key = word[i] + word[j] + word[k]
+                    found[key] = found.get(key, 0) + toxicity.DECAY ** (k - i + 1)
+        return found
+
+    words = ["blorgnak", "blrgnak", "fizzwump", "grotlin", "norgblak"]
+    for one in words:
+        got = toxicity.word_similarities(toxicity._encode(" and ".join(words)), toxicity.triple_weights(one))[1][::2]
+        plain = [sum(w * triples(other).get(t, 0) for t, w in triples(one).items()) for other in words]
+        size = [toxicity._length_norm(np.array([len(w)]))[0] for w in words]
+        assert np.allclose(got, np.array(plain) / size / size[words.index(one)], rtol=1e-4)
+
+
+def test_words_that_speak_for_toxic_texts():
+    found = toxicity.witnesses([np.array([0, 1, 2]), np.array([1, 3]), np.array([2])], np.array([-1.0, 0.5, 0.9, -0.2]), 4)
+    assert found.tolist() == [0, 2, 2, 0]
+
+
+def test_toxicity_without_documents_and_with_repeated_ones(spark):
+    rows = sentences(200, 3)
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.drop("text"))
+    assert score_toxicity(docs.limit(0), model).count() == 0 and score_toxicity(docs, model).count() == 250
+    assert fit_toxicity(docs.limit(0), docs.limit(0)) is None
+
+
 def test_toxicity_of_unseen_documents(spark):
     rows = sentences(600, 1)
     docs = spark.createDataFrame(rows + [(900, None, 0), (901, "", 0), (902, "tare BLOR-GNAK miso grotlins.", 0), (903, "ta " * 500_000, 0)],
@@ -52,7 +83,7 @@ def test_held_out_toxicity(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     scored = toxicity.document_toxicity(spark, data_dir).filter("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
     rows = scored.select("toxic", "predicted").toPandas()
-    assert (rows.predicted[rows.toxic == 1]).mean() > 0.75 and (rows.predicted[rows.toxic == 0]).mean() < 0.01
+    assert (rows.predicted[rows.toxic == 1]).mean() > 0.8 and (rows.predicted[rows.toxic == 0]).mean() < 0.01
 
 
 def test_held_out_quality(spark, data_root):
