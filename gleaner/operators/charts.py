@@ -143,10 +143,21 @@ def nearest_points(df: DataFrame, probes: DataFrame, x: str, y: str, keys: Seque
             .select(probe_key, *[F.col(f"_b.{k}").alias(k) for k in keys], F.col("_b.distance").alias("distance")))
 
 
+def toggle_where(df: DataFrame, current: Column, clicked: Column, keys: Sequence[str]) -> DataFrame:
+    """Shift-click toggle of rows of one table: the keys that have rows meeting
+    ``current`` or rows meeting ``clicked``, but not both, each once.
+
+    One scan and one aggregate per key; a null condition counts as not met.
+    """
+    met = df.select(*keys, F.coalesce(current, F.lit(False)).alias("_current"), F.coalesce(clicked, F.lit(False)).alias("_clicked"))
+    return (met.filter("_current or _clicked").groupBy(*keys)
+            .agg(F.bool_or("_current").alias("_current"), F.bool_or("_clicked").alias("_clicked"))
+            .filter("_current != _clicked").select(*keys))
+
+
 def toggle_selection(current: DataFrame, clicked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shift-click toggle: keys in exactly one of the two sets (symmetric
-    difference), each once. Two anti-joins and a union; no cross product."""
-    keys = list(keys)
-    s = current.select(*keys).distinct()
-    c = clicked.select(*keys).distinct()
-    return s.join(c, keys, "left_anti").unionByName(c.join(s, keys, "left_anti"))
+    """Shift-click toggle: keys in exactly one of the two tables (symmetric
+    difference), each once; each table is read once."""
+    both = (current.select(*keys, F.lit(True).alias("_selected"))
+            .unionByName(clicked.select(*keys, F.lit(False).alias("_selected"))))
+    return toggle_where(both, F.col("_selected"), ~F.col("_selected"), keys)

@@ -222,11 +222,11 @@ def html_extract_fields(pages: DataFrame, html: str, card: str, fields: dict[str
                           + [T.StructField(f, T.ArrayType(T.StringType()) if sel.endswith("[]") else T.StringType())
                              for f, sel in fields.items()])
     slim = pages.select(*[F.col(k) for k in keep], F.col(html).alias("_html"))
-    # Parsing is CPU-bound Python: when the scan yields fewer tasks than there
-    # are cores (a few large files), spread the pages round-robin first. Large
-    # inputs already arrive in many splits and skip this shuffle.
+    # Parsing is CPU-bound Python: with fewer files than cores, spread the pages
+    # round-robin first. Large inputs have many files and skip this shuffle.
+    # Listing the files runs no job.
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if slim.rdd.getNumPartitions() < cores:
+    if len(pages.inputFiles()) < cores:
         slim = slim.repartition(cores)
     fn = _card_batches_for(list(keep), to_arrow_schema(schema), card, dict(fields), dict(attrs), dict(flags))
     return slim.mapInArrow(fn, schema)

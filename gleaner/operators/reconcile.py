@@ -94,28 +94,26 @@ def diff_records(before: DataFrame, after: DataFrame, key: str, columns: Sequenc
     A key only in ``after`` gives one 'added' row, only in ``before`` one
     'removed' row (field and values null). For keys in both, one 'changed' row
     per column whose values differ, nulls compared as values; ``old_value`` and
-    ``new_value`` are JSON texts. One full outer join, then an explode of the
-    changed fields only.
+    ``new_value`` are JSON texts. Each snapshot is read once and both meet in one
+    full outer join; only changed fields are written as JSON.
     """
     b = _side(before, "b_", [key], columns)
     a = _side(after, "a_", [key], columns)
     j = b.join(a, key, "full_outer")
-    in_b = F.col("b_present").isNotNull()
-    in_a = F.col("a_present").isNotNull()
-    changes = F.filter(F.array(*[
-        F.struct(F.lit(c).alias("field"),
-                 (~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))).alias("differs"),
-                 json_value(F.col(f"b_{c}")).alias("old_value"),
-                 json_value(F.col(f"a_{c}")).alias("new_value"))
-        for c in columns]), lambda e: e["differs"])
-    changed = j.filter(in_b & in_a).select(key, F.explode(changes).alias("_c")).select(
-        key, "_c.field", "_c.old_value", "_c.new_value", F.lit("changed").alias("change"))
-    null = F.lit(None).cast("string")
-    added = j.filter(in_a & ~in_b).select(key, null.alias("field"), null.alias("old_value"),
-                                          null.alias("new_value"), F.lit("added").alias("change"))
-    removed = j.filter(in_b & ~in_a).select(key, null.alias("field"), null.alias("old_value"),
-                                            null.alias("new_value"), F.lit("removed").alias("change"))
-    return changed.unionByName(added).unionByName(removed)
+
+    def change(kind: str, field: Column, old: Column, new: Column) -> Column:
+        return F.struct(field.cast("string").alias("field"), old.cast("string").alias("old_value"),
+                        new.cast("string").alias("new_value"), F.lit(kind).alias("change"))
+
+    null = F.lit(None)
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")),
+               change("changed", F.lit(c), json_value(F.col(f"b_{c}")), json_value(F.col(f"a_{c}"))))
+        for c in columns]))
+    changes = (F.when(F.col("b_present").isNull(), F.array(change("added", null, null, null)))
+               .when(F.col("a_present").isNull(), F.array(change("removed", null, null, null)))
+               .otherwise(changed))
+    return j.select(key, F.inline(changes))
 
 
 def nest_children(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str,

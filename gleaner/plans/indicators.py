@@ -198,9 +198,9 @@ def indicator_selection_toggle(spark: SparkSession, data_dir: str, year: int = 2
     selection is life expectancy >= ``min_life_exp``, the clicked set GDP per
     head >= ``min_gdp``, both in ``year``; the result is their symmetric difference."""
     df = indicators(spark, data_dir).filter(F.col("year") == F.lit(year))
-    current = df.filter(charts.usable(F.col("lifeExp")) & (F.col("lifeExp") >= min_life_exp))
-    clicked = df.filter(charts.usable(F.col("gdpPercap")) & (F.col("gdpPercap") >= min_gdp))
-    return charts.toggle_selection(current, clicked, ["country", "year"])
+    current = charts.usable(F.col("lifeExp")) & (F.col("lifeExp") >= min_life_exp)
+    clicked = charts.usable(F.col("gdpPercap")) & (F.col("gdpPercap") >= min_gdp)
+    return charts.toggle_where(df, current, clicked, ["country", "year"])
 
 
 SELECTION_TOGGLE_SQL = """

@@ -50,11 +50,15 @@ def scrape_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict:
     return {"cards": saved, "rejects": rejected, "n_cards": n_cards}
 
 
-def startup_card_scrape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def startup_card_scrape(spark: SparkSession, data_dir: str, out_dir: str | None = None, location: str | None = None) -> DataFrame:
     """The scraper job end to end: one row per startup card with its name,
-    saved as CSV; rejected pages and the card count are reported."""
+    saved as CSV; rejected pages and the card count are reported. ``location``
+    limits the job to the directory pages of one location."""
     out_dir = out_dir or work_dir(spark, "startup-cards")
-    return scrape_job(spark, listing_pages(spark, data_dir), out_dir)["cards"]
+    pages = listing_pages(spark, data_dir)
+    if location is not None:
+        pages = pages.filter(F.col("location") == location)
+    return scrape_job(spark, pages, out_dir)["cards"]
 
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,18 @@ def json_record_files(spark: SparkSession, folder: str) -> DataFrame:
     return read.union(spark.createDataFrame(empty, schema)) if empty else read
 
 
+@F.pandas_udf(T.LongType())
+def count_records(texts: pd.Series) -> pd.Series:
+    """How many records each text holds: the items of an array of objects, or 1
+    for an object. Null for null and for texts that are no JSON records."""
+    def count(text: str | None) -> int | None:
+        try:
+            return None if text is None else json_records(text)[0]
+        except ValueError:
+            return None
+    return pd.Series([count(text) for text in texts], dtype="Int64")
+
+
 def records_to_table(df: DataFrame, col: str, fields: list[str] | None = None,
                      keep: list[str] | None = None) -> DataFrame:
     """Turn a column of JSON object text into columns, one per key.
