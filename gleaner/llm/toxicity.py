@@ -96,7 +96,7 @@ def triple_weights(word: str) -> np.ndarray:
             triple = codes[i], codes[i + a], codes[i + b]
             if OTHER_SIGN not in triple:
                 out[triple[0] << 12 | triple[1] << 6 | triple[2]] += factor
-    return out / _length_norm(np.array([len(codes)]))[0]
+    return out / np.float32(_length_norm(np.array([len(codes)]))[0])
 
 
 class LabelledTexts(NamedTuple):
@@ -162,14 +162,14 @@ def fit_texts(texts: LabelledTexts, landmarks: int = 120, turns: int = 3) -> tup
     for turn in range(turns):
         best = [k for k in np.argsort(-leading, kind="stable")[:landmarks // 2] if leading[k] > 0]
         chosen = list(dict.fromkeys([*map(int, best), *map(int, hardest), *map(int, spread)]))
-        tables = np.array([triple_weights(words[k]) for k in chosen])
-        for k, table in zip(chosen, tables):
+        for k in chosen:
             if k not in columns:
-                columns[k] = word_similarities(codes, table)[1]
-        values, vectors = np.linalg.eigh((tables @ tables.T).astype(np.float64))
+                columns[k] = word_similarities(codes, triple_weights(words[k]))[1].astype(np.float32)
+        similar = np.stack([columns[k] for k in chosen], axis=1)
+        values, vectors = np.linalg.eigh(similar[chosen].astype(np.float64))
         usable = values > 1e-4 * values.max()
         root = vectors[:, usable] / np.sqrt(values[usable])
-        features = np.stack([columns[k] for k in chosen], axis=1) @ root
+        features = similar @ root
         weights = _separate(features, toxic_cost, clean_cost)
         margins = features @ weights[:-1] + weights[-1]
         speaking = witnesses(texts.toxic, margins, size)
@@ -179,7 +179,10 @@ def fit_texts(texts: LabelledTexts, landmarks: int = 120, turns: int = 3) -> tup
         clean_cost = np.where(leading > 0, clean, np.minimum(clean, 3))
         toxic_cost = leading * clean_cost.sum() / leading.sum() / 8
         hardest = np.argsort(-np.where((leading == 0) & (clean > 0), margins, -np.inf), kind="stable")[:landmarks // 4]
-    return (root @ weights[:-1]).astype(np.float32) @ tables, float(weights[-1])
+    triples = np.zeros(1 << 18, dtype=np.float32)
+    for k, weight in zip(chosen, root @ weights[:-1]):  # one landmark's table at a time
+        triples += np.float32(weight) * triple_weights(words[k])
+    return triples, float(weights[-1])
 
 
 def _margins(words: list[str], triples: np.ndarray, bias: float) -> np.ndarray:
