@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleaner.plans.fetches import RECORD_FIELDS, fetched_records
 from gleaner.session import work_dir
-from gleaner.streaming.common import file_stream, foreach_batch, read_batches, run_available, table_schema, write_batch
+from gleaner.streaming.common import file_stream, foreach_batch, read_batches, run_available, table_files, table_schema, write_batch
 
 RECORD_SCHEMA = "fetch_id bigint, record_index int, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
 SIDE_SCHEMA = "fetch_id bigint, status int, reason string"
@@ -35,5 +35,5 @@ def stream_fetch_records(spark: SparkSession, source: str, records_table: str, s
 def fetch_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored-response table read as a stream into a records table."""
     out_dir = out_dir or work_dir(spark, "fetch-records-stream")
-    return stream_fetch_records(spark, data_dir, f"{out_dir}/records", f"{out_dir}/side",
-                                f"{out_dir}/_checkpoint", glob="registration_fetches.parquet")
+    source, glob = table_files(spark, data_dir, "registration_fetches")
+    return stream_fetch_records(spark, source, f"{out_dir}/records", f"{out_dir}/side", f"{out_dir}/_checkpoint", glob)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gleaner.plans import fetches as fx
 from gleaner.plans import logs
 from gleaner.plans import pages as pg
+from gleaner.sources.tables import read_table
 from gleaner.streaming import fetches as sfx
 from gleaner.streaming import logs as slogs
 from gleaner.streaming import pages as spg
@@ -112,6 +113,16 @@ def test_registered_streams_match_batch(spark, data_root, job, batch, folder):
     assert sorted(job(spark, data_dir).collect()) == sorted(batch(spark, data_dir).collect())
 
 
+@pytest.mark.parametrize("job,table", [
+    (sfx.fetch_stream_ingest, "registration_fetches"),
+])
+def test_streams_read_tables_of_several_files(spark, data_root, scratch_dir, job, table):
+    data_dir = f"{data_root}/odd"
+    read_table(spark, data_dir, table).repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    want = sorted(job(spark, data_dir).collect())
+    assert want and sorted(job(spark, scratch_dir).collect()) == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_error_windows_match_sql(spark, data_root, folder):
     from tests.oracle import assert_same
