@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleaner.operators.markup import extract_cards
 from gleaner.plans.pages import ok_pages
 from gleaner.session import work_dir
-from gleaner.streaming.common import file_stream, foreach_batch, read_batches, run_available, table_schema, write_batch
+from gleaner.streaming.common import file_stream, foreach_batch, read_batches, run_available, table_files, table_schema, write_batch
 
 CARD_SCHEMA = "page_id bigint, card_index int, name string"
 REJECT_SCHEMA = "page_id bigint, url string, status int, reason string"
@@ -33,5 +33,5 @@ def stream_cards(spark: SparkSession, source: str, cards_table: str, rejects_tab
 def page_stream_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored-page table read as a stream into a cards table."""
     out_dir = out_dir or work_dir(spark, "page-cards-stream")
-    return stream_cards(spark, data_dir, f"{out_dir}/cards", f"{out_dir}/rejects",
-                        f"{out_dir}/_checkpoint", glob="listing_pages.parquet")
+    source, glob = table_files(spark, data_dir, "listing_pages")
+    return stream_cards(spark, source, f"{out_dir}/cards", f"{out_dir}/rejects", f"{out_dir}/_checkpoint", glob)

@@ -117,6 +117,7 @@ def test_registered_streams_match_batch(spark, data_root, job, batch, folder):
     (sfx.fetch_stream_ingest, "registration_fetches"),
     (slogs.log_stream_error_windows, "log_entries"),
     (slogs.log_stream_format, "log_entries"),
+    (spg.page_stream_extract, "listing_pages"),
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, scratch_dir, job, table):
     data_dir = f"{data_root}/odd"
