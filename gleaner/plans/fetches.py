@@ -79,7 +79,14 @@ def load_record_files(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     Logs the total number of records and the files that cannot be read. Returns
     file_name, readable and n_records per file.
     """
-    json_record_files(spark, folder).write.parquet(f"{out_dir}/files")
+    # Record files are small: with Spark's usual cost of opening a file, a task takes 32 at most.
+    cost = "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(cost)
+    spark.conf.set(cost, "64k")
+    try:
+        json_record_files(spark, folder).write.parquet(f"{out_dir}/files")
+    finally:
+        spark.conf.set(cost, usual)
     files = spark.read.parquet(f"{out_dir}/files")
     keys = [r.key for r in files.select(F.explode("keys").alias("key")).distinct().orderBy("key").collect()]
     records, _ = flatten_json_records(files.filter("readable"), "text", keys, ["file_name"])

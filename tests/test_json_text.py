@@ -67,6 +67,21 @@ def test_given_responses(spark, sf001):
     assert sorted(map(tuple, response_leaf_flatten(spark, sf001).collect()), key=str) == sorted(want, key=str)
 
 
+def test_many_small_record_files_take_few_tasks(spark, scratch_dir):
+    import os
+    os.makedirs(f"{scratch_dir}/in")
+    for i in range(1000):
+        with open(f"{scratch_dir}/in/{i}.json", "w") as file:
+            file.write("[{}]" if i % 100 else "")
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    files = load_record_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert (files.count(), files.filter("readable").count()) == (1000, 990)
+    parts = [name for name in os.listdir(f"{scratch_dir}/out/files") if name.endswith(".parquet")]
+    # The empty files come from the listing, in tasks of their own.
+    assert len(parts) <= 2 * spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
 def test_record_files(spark, scratch_dir):
     files = {"1.json": b'[{"a":"x","b":2.50},\n{"c":null}, {}]', "2.json": b'{"a":"y"}', "3.json": b"[]", "4.json": b"", "5.json": b'[{"a":', "6.json": b'["a"]',
              "7.json": b'[{"a":"\xff"}]', "8.json": b"[{}] []"}
