@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from gleaner.plans import fetches as fx
 from gleaner.plans import logs
 from gleaner.plans import pages as pg
-from gleaner.sources.tables import read_table
 from gleaner.streaming import fetches as sfx
 from gleaner.streaming import logs as slogs
 from gleaner.streaming import pages as spg
@@ -113,17 +112,33 @@ def test_registered_streams_match_batch(spark, data_root, job, batch, folder):
     assert sorted(job(spark, data_dir).collect()) == sorted(batch(spark, data_dir).collect())
 
 
-@pytest.mark.parametrize("job,table", [
-    (sfx.fetch_stream_ingest, "registration_fetches"),
-    (slogs.log_stream_error_windows, "log_entries"),
-    (slogs.log_stream_format, "log_entries"),
-    (spg.page_stream_extract, "listing_pages"),
+# Made-up rows for the tables that the streams read.
+MADE = {
+    "registration_fetches": ["id AS fetch_id", "200 AS status", """'[{"city":"A"},{}]' AS body"""],
+    "listing_pages": ["id AS page_id", "'u' AS url", "200 AS status",
+                      """'<div class="startup-card"><h4 class="startup-name">Acme</h4></div>' AS html"""],
+    "log_entries": ["string(id) AS insert_id", "'projects/p/logs/runtime%2Frequests' AS log_name", "'s' AS service",
+                    "timestamp'2026-11-01 10:00:00' AS timestamp", "timestamp'2026-11-01 10:00:01' AS receive_timestamp",
+                    "string(null) AS text_payload",
+                    "named_struct('request_method', 'GET', 'status', 500, 'request_url', '/x') AS http_request"],
+}
+
+
+@pytest.mark.parametrize("job,table,n_rows", [
+    (sfx.fetch_stream_ingest, "registration_fetches", 12),
+    (slogs.log_stream_error_windows, "log_entries", 1),
+    (slogs.log_stream_format, "log_entries", 6),
+    (spg.page_stream_extract, "listing_pages", 6),
 ])
-def test_streams_read_tables_of_several_files(spark, data_root, scratch_dir, job, table):
-    data_dir = f"{data_root}/odd"
-    read_table(spark, data_dir, table).repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
-    want = sorted(job(spark, data_dir).collect())
-    assert want and sorted(job(spark, scratch_dir).collect()) == want
+def test_streams_read_tables_of_one_or_several_files(spark, scratch_dir, job, table, n_rows):
+    rows = spark.range(6).selectExpr(*MADE[table])
+    rows.repartition(3).write.parquet(f"{scratch_dir}/several/{table}.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/written")
+    part, = [name for name in os.listdir(f"{scratch_dir}/written") if name.endswith(".parquet")]
+    os.makedirs(f"{scratch_dir}/one")
+    os.link(f"{scratch_dir}/written/{part}", f"{scratch_dir}/one/{table}.parquet")
+    several = sorted(job(spark, f"{scratch_dir}/several").collect())
+    assert len(several) == n_rows and several == sorted(job(spark, f"{scratch_dir}/one").collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
